@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circlens.functions.time import ts_lit
@@ -23,24 +23,14 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Rows at each key's latest ``ts``, ties included; NULL times are dropped.
 
-    The maximum is a map-side-combined aggregate, and the rows are matched
-    back on ``(keys, ts)``.  Unlike a window partitioned by the key alone, a
-    key with a very large share of the rows is spread over many tasks.
+    The maximum is a map-side-combined aggregate, matched back to the rows on
+    the key.  Both sides are hash-partitioned on the key, so the match adds
+    no shuffle; unlike a window, a sort-merge join lets adaptive execution
+    split a key that holds a very large share of the rows.
     """
     rows = df.filter(F.col(ts).isNotNull())
-    latest = rows.groupBy(*keys).agg(F.max(ts).alias(ts))
-    return rows.join(latest, [*keys, ts], "left_semi")
-
-
-def top_rank_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Window form of :func:`latest_per_key` for inputs already partitioned by key."""
-    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
-    return (
-        df.filter(F.col(ts).isNotNull())
-        .withColumn("_rank", F.rank().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    latest = rows.groupBy(*keys).agg(F.max(ts).alias("_latest"))
+    return rows.join(latest, list(keys)).filter(F.col(ts) == F.col("_latest")).drop("_latest")
 
 
 def code_list_filter(df: DataFrame, lists: Mapping[str, Sequence | None]) -> DataFrame:
