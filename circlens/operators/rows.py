@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circlens.functions.time import ts_lit
@@ -66,3 +66,25 @@ def date_range_filter(df: DataFrame, ranges: Mapping[str, tuple[Bound, Bound]])
         for term in terms:
             cond = term if cond is None else cond & term
     return df if cond is None else df.filter(cond)
+
+
+def number_rows(df: DataFrame, split_cols: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Number rows 1, 2, ... in input order without a single-task sort.
+
+    ``split_cols`` identify an input split in order (for files: path, then
+    block start, from the scan's ``_metadata``).  Each split is numbered
+    locally by its increasing row id; split offsets come from a running sum
+    over the per-split counts (one row per split), so no task ever holds
+    more than one split.
+    """
+    cols = list(split_cols)
+    pos = df.withColumn("_pos", F.monotonically_increasing_id())
+    counts = pos.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*cols).orderBy("_pos"))
+    return (
+        pos.join(F.broadcast(offsets), cols)
+        .withColumn(name, (F.col("_offset") + local).cast("bigint"))
+        .drop("_pos", "_offset", *cols)
+    )
