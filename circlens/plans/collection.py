@@ -240,6 +240,20 @@ FROM c
 """
 
 
+def weeding_flag_summary(copies: DataFrame, flags: DataFrame) -> DataFrame:
+    """Copies per owning branch and advisory flag (NULL flag: nothing to flag)."""
+    return flags.join(copies.select("item", "owningbranch"), "item").groupBy("owningbranch", "flag").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+
+
+WEEDING_FLAG_SUMMARY_SQL = f"""
+WITH f AS ({WEEDING_FLAGS_SQL})
+SELECT c.owningbranch, f.flag, COUNT(*) AS copies FROM f JOIN copies c ON f.item = c.item
+GROUP BY c.owningbranch, f.flag
+"""
+
+
 def collection_check(copies: DataFrame, bibs: DataFrame, txlog: DataFrame, codes: CodeTables,
                      as_of: dt.datetime = DEFAULT_AS_OF,
                      dates: dict[str, tuple[Bound, Bound]] | None = None,
@@ -365,6 +379,12 @@ def weeding_flags_query(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return weeding_flags(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, params)
 
 
+def weeding_flag_summary_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                               params: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return weeding_flag_summary(t.copies, weeding_flags(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, params))
+
+
 def collection_check_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                            dates=None, code_lists=None, weeding: WeedingParams = WeedingParams(),
                            flags: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from circlens.config import ACTIVE_HOLD_CODE, DEFAULT_AS_OF, HoldRules
 from circlens.functions.codes import format_min_ratio, is_holdable
-from circlens.functions.time import ts_lit, whole_days
+from circlens.functions.time import elapsed_days, ts_lit, whole_days
 from circlens.operators.dimensions import CodeTables
 from circlens.sources.sinks import read_snapshots, write_snapshot
 from circlens.sources.tables import Tables
@@ -435,6 +435,38 @@ SELECT COALESCE(w.branch, o.branch) AS branch, COALESCE(w.active_holds, 0) AS ac
 FROM w FULL OUTER JOIN o ON w.branch = o.branch
 """
 
+def hold_queue_age(title_holds: DataFrame, bibs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How long each title's active holds have waited at ``as_of``.
+
+    Queue length, the oldest hold's placement time, its whole days of
+    waiting, and the mean wait in fractional days.  Titles missing from the
+    catalogue are kept with a NULL title so deleted records stay visible.
+    """
+    now = ts_lit(as_of)
+    active = title_holds.filter(F.col("transcode") == F.lit(ACTIVE_HOLD_CODE))
+    per_title = active.groupBy("bid").agg(
+        F.count(F.lit(1)).alias("holds"),
+        F.min("placed").alias("oldest_placed"),
+        F.avg(elapsed_days(F.col("placed"), now)).alias("avg_wait_days"),
+    )
+    return per_title.join(bibs.select("bid", "title"), "bid", "left").select(
+        "bid", "title", "holds", "oldest_placed",
+        whole_days(F.col("oldest_placed"), now).alias("max_wait_days"), "avg_wait_days",
+    )
+
+
+HOLD_QUEUE_AGE_SQL = """
+WITH h AS (SELECT bid, COUNT(*) AS holds, MIN(placed) AS oldest_placed,
+             AVG((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(placed)) / 86400000000.0) AS avg_wait_days
+           FROM title_holds WHERE transcode = 'R*' GROUP BY bid)
+SELECT h.bid, b.title, h.holds, h.oldest_placed,
+  CAST(floor((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(h.oldest_placed)) / 86400000000.0) AS BIGINT)
+    AS max_wait_days,
+  h.avg_wait_days
+FROM h LEFT JOIN bibs b ON h.bid = b.bid
+"""
+
+
 # -------------------------------------------------------------- snapshots ---
 
 
@@ -533,6 +565,11 @@ def high_holds_placeholder_query(spark: SparkSession, data_dir: str) -> DataFram
     return high_holds_placeholder(t.bibs, t.title_holds, t.copies, t.order_lines, CodeTables(t.codes))
 
 
+def hold_queue_age_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return hold_queue_age(t.title_holds, t.bibs, as_of)
+
+
 def branch_hold_pressure_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return branch_hold_pressure(t.title_holds, t.copies)
