@@ -20,6 +20,24 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
+    """Distinct non-NULL ``col`` values per group, in two shuffles that stay balanced.
+
+    ``count_distinct`` inside ``groupBy`` shuffles on the group keys only, so
+    one busy group (a branch, a format) puts all its distinct values in one
+    task.  Here the values are de-duplicated on ``(keys, col)`` first, which
+    spreads a busy group over many tasks, and then counted with a map-side
+    combined count.  Groups whose values are all NULL are absent.
+    """
+    return (
+        df.filter(F.col(col).isNotNull())
+        .select(*keys, col)
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias(alias))
+    )
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Rows at each key's latest ``ts``, ties included; NULL times are dropped.
 

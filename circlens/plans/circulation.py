@@ -6,10 +6,14 @@ three habits that keep them cheap at scale:
 * filters on ``transactiontype`` and ``systemtimestamp`` are plain literal
   comparisons, so they reach the Parquet scan (and date partitions of the
   ingested log);
-* exact distinct counts use a single distinct aggregate, which Spark plans as
-  a map-side partial aggregate plus one shuffle on the group keys;
-* repeated rows (same ``txid``) are removed by a distinct count on ``txid`` or
-  one ``dropDuplicates`` on the pruned columns, never by a global sort.
+* repeated rows (same ``txid``) are dropped with one ``dropDuplicates`` on
+  ``txid`` over the pruned columns; ``txid`` is near-unique, so that shuffle
+  is even, and every later count is map-side combined, so a busy copy,
+  branch or patron never sends all its rows to one task;
+* distinct counts over groups that can be very busy (a branch-month, a
+  format) de-duplicate on (group, value) before counting; the hourly trend
+  counts distinct patrons directly, as one branch-hour holds only the
+  people who came in.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from circlens.functions.time import (
     as_date, date_lit, elapsed_micros, month_start, ts_lit, weekday,
 )
 from circlens.operators.dimensions import CodeTables
-from circlens.operators.rows import once_per_key
+from circlens.operators.rows import count_distinct_by, once_per_key
 from circlens.sources.tables import Tables
 
 TS = "systemtimestamp"
@@ -285,16 +289,25 @@ def _dated_branch_rows(txlog: DataFrame) -> DataFrame:
 
 
 def monthly_branch_circulation(txlog: DataFrame) -> DataFrame:
-    """Checkouts, renewals, check-ins and distinct borrowers per month and branch."""
+    """Checkouts, renewals, check-ins and distinct borrowers per month and branch.
+
+    Transactions are de-duplicated on ``txid`` (an even shuffle), the counts
+    are map-side combined per month and branch, and distinct borrowers are
+    counted in two balanced steps so a busy branch is not one task.
+    """
     rows = once_per_key(
         _dated_branch_rows(txlog).select("txid", TS, "envbranch", "transactiontype", "patronid"), "txid"
-    )
+    ).select(month_start(F.col(TS)).alias("month"), F.col("envbranch").alias("branch"), "transactiontype", "patronid")
     kind = F.col("transactiontype")
-    return rows.groupBy(month_start(F.col(TS)).alias("month"), F.col("envbranch").alias("branch")).agg(
+    counts = rows.groupBy("month", "branch").agg(
         F.count_if(kind == F.lit(CHECKOUT)).alias("checkouts"),
         F.count_if(kind == F.lit(RENEWAL)).alias("renewals"),
         F.count_if(kind == F.lit(CHECKIN)).alias("checkins"),
-        F.count_distinct(F.when(kind == F.lit(CHECKOUT), F.col("patronid"))).alias("patrons"),
+    )
+    borrowers = count_distinct_by(rows.filter(kind == F.lit(CHECKOUT)), ["month", "branch"], "patronid", "patrons")
+    return counts.join(borrowers, ["month", "branch"], "left").select(
+        "month", "branch", "checkouts", "renewals", "checkins",
+        F.coalesce(F.col("patrons"), F.lit(0)).alias("patrons"),
     )
 
 
@@ -325,11 +338,18 @@ def approx_patrons_per_branch_month(txlog: DataFrame, rsd: float = 0.02) -> Data
 
 
 def daily_checkout_percentiles(txlog: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of each branch's daily checkouts."""
-    daily = (
-        txlog.filter((F.col("transactiontype") == F.lit(CHECKOUT)) & F.col("envbranch").isNotNull() & F.col(TS).isNotNull())
-        .groupBy(F.col("envbranch").alias("branch"), F.to_date(TS).alias("date"))
-        .agg(F.count_distinct("txid").alias("n"))
+    """Approximate median and 90th percentile of each branch's daily checkouts.
+
+    Checkouts are de-duplicated on ``txid`` first, so daily counts are plain
+    map-side combined counts even for a branch with most of the traffic.
+    """
+    checkouts = once_per_key(
+        txlog.filter((F.col("transactiontype") == F.lit(CHECKOUT)) & F.col("envbranch").isNotNull()
+                     & F.col(TS).isNotNull()).select("txid", "envbranch", TS),
+        "txid",
+    )
+    daily = checkouts.groupBy(F.col("envbranch").alias("branch"), F.to_date(TS).alias("date")).agg(
+        F.count(F.lit(1)).alias("n")
     )
     q = F.percentile_approx("n", [0.5, 0.9], accuracy)
     return daily.groupBy("branch").agg(F.count(F.lit(1)).alias("days"), q.alias("q")).select(
@@ -340,25 +360,34 @@ def daily_checkout_percentiles(txlog: DataFrame, accuracy: int = 10_000) -> Data
 def _checkouts_per_item(txlog: DataFrame, start=None, end=None, by_month: bool = False) -> DataFrame:
     """Checkouts counted once per ``txid``, pre-aggregated per copy (and month).
 
-    Rows sharing a ``txid`` share the copy and month, so a distinct count
-    inside the group is exact, and the hot copies collapse map-side before
-    the shuffle.
+    De-duplicating on ``txid`` spreads rows evenly; the per-copy count is
+    then map-side combined, so a heavily borrowed copy never lands in one
+    task with all of its rows.
     """
     rows = txlog.filter((F.col("transactiontype") == F.lit(CHECKOUT)) & _window(start, end) & F.col("item").isNotNull())
+    rows = once_per_key(rows.select("txid", "item", TS), "txid")
     keys = [F.col("item")] + ([month_start(F.col(TS)).alias("month")] if by_month else [])
-    return rows.groupBy(*keys).agg(F.count_distinct("txid").alias("n"))
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def checkouts_by_format_month(txlog: DataFrame, copies: DataFrame, bibs: DataFrame, codes: CodeTables) -> DataFrame:
-    """Checkouts and distinct titles per month and material format."""
+    """Checkouts and distinct titles per month and material format.
+
+    Formats are few, so distinct titles per format are counted in two
+    balanced steps rather than one task per format.
+    """
     per_item = _checkouts_per_item(txlog, by_month=True)
     titled = (
         per_item.join(copies.select("item", "bid"), "item")
         .join(bibs.select("bid", "format"), "bid")
         .join(codes.formats(), "format", "left")
+        .select("month", F.col("format_name").alias("format"), "bid", "n")
     )
-    return titled.groupBy("month", F.col("format_name").alias("format")).agg(
-        F.sum("n").alias("checkouts"), F.count_distinct("bid").alias("titles")
+    checkouts = titled.groupBy("month", "format").agg(F.sum("n").alias("checkouts"))
+    titles = count_distinct_by(titled, ["month", "format"], "bid", "titles")
+    return checkouts.join(titles, [checkouts["month"] == titles["month"],
+                                   checkouts["format"].eqNullSafe(titles["format"])], "left").select(
+        checkouts["month"], checkouts["format"], "checkouts", F.coalesce(F.col("titles"), F.lit(0)).alias("titles")
     )
 
 
@@ -481,17 +510,18 @@ FROM copies c LEFT JOIN l ON c.item = l.item
 
 def transit_routes(txlog: DataFrame, copies: DataFrame, start: dt.datetime | None = None,
                    end: dt.datetime | None = None) -> DataFrame:
-    """Transit discharges from the sending branch to each copy's owning branch."""
-    per_item = (
-        txlog.filter(
-            F.col("transactiontype").isin(*TRANSIT_TYPES)
-            & _window(start, end)
-            & F.col("envbranch").isNotNull()
-            & F.col("item").isNotNull()
-        )
-        .groupBy("item", "envbranch")
-        .agg(F.count_distinct("txid").alias("n"))
-    )
+    """Transit discharges from the sending branch to each copy's owning branch.
+
+    Events are de-duplicated on ``txid``, then pre-aggregated per copy and
+    sender (map-side combined) before the join with the copies.
+    """
+    events = txlog.filter(
+        F.col("transactiontype").isin(*TRANSIT_TYPES)
+        & _window(start, end)
+        & F.col("envbranch").isNotNull()
+        & F.col("item").isNotNull()
+    ).select("txid", "item", "envbranch")
+    per_item = once_per_key(events, "txid").groupBy("item", "envbranch").agg(F.count(F.lit(1)).alias("n"))
     owned = copies.filter(F.col("owningbranch").isNotNull()).select("item", "owningbranch")
     return (
         per_item.join(owned, "item")
