@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlens import config
-from circlens.config import DEFAULT_AS_OF, TURNOVER_HIGH, TURNOVER_LOW, WeedingFlagParams, WeedingParams
+from circlens.config import DEFAULT_AS_OF, WeedingFlagParams, WeedingParams
+from circlens.functions.bands import flag_category, turnover_band
 from circlens.functions.time import elapsed_days, ts_lit
 from circlens.operators.dimensions import CodeTables
 from circlens.operators.rows import Bound, code_list_filter, date_range_filter
@@ -287,7 +288,7 @@ def collection_check(copies: DataFrame, bibs: DataFrame, txlog: DataFrame, codes
         F.col("creationdate").alias("created"), F.col("editdate").alias("edited"),
         "statusdate", F.col("inhousecirc").alias("in_house_use"),
         weeding_flag(as_of, flags).alias("flag"),
-    )
+    ).withColumn("flag_category", flag_category(F.col("flag"), F.col("status")))
 
 
 def write_report(report: DataFrame, path: str, params: dict, as_of: dt.datetime) -> None:
@@ -309,7 +310,7 @@ def location_turnover(copies: DataFrame, codes: CodeTables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.sum("circhistory").alias("circs"))
     )
     turnover = (F.col("circs") / F.col("copies")).cast("double")
-    band = F.when(turnover >= TURNOVER_HIGH, "high").when(turnover < TURNOVER_LOW, "low").otherwise("normal")
+    band = turnover_band(turnover)
     return per.join(codes.locations("location", name="name"), "location", "left").select(
         "location", "name", "copies", "circs", turnover.alias("turnover"), band.alias("band")
     )

@@ -154,3 +154,17 @@ def test_code_and_date_filters(spark):
     assert got == {"a", "b"}
     got = {r["item"] for r in collection.copies_by_dates(cps, statusdate=(dt.datetime(2000, 1, 1), None)).collect()}
     assert got == set()
+
+
+def test_flag_and_turnover_bands(spark):
+    from circlens.functions.bands import flag_category, stock_band, turnover_band
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame(
+        [("Never circulated", "On shelf", 1.0, "Understocked"), (None, "Search for missing", 0.59, "fine"),
+         (None, "On shelf", 0.6, None), ("Heavily circulated", "Lost", None, "overstocked")],
+        "flag string, status string, turnover double, level string",
+    )
+    out = [tuple(r) for r in df.select(flag_category(F.col("flag"), F.col("status")), turnover_band(F.col("turnover")),
+                                       stock_band(F.col("level"))).collect()]
+    assert out == [("zero_circs", "high", "understocked"), ("missing", "low", None), (None, "normal", None),
+                   ("worn", None, "overstocked")]
