@@ -11,9 +11,17 @@ def blank_to_null(col: Column) -> Column:
     return F.when(col != F.lit(""), col)
 
 
+EDGE_WHITESPACE = r"^\s+|\s+$"
+
+
+def strip_ws(col: Column) -> Column:
+    """Surrounding white space (spaces, tabs, line breaks) removed."""
+    return F.regexp_replace(col, EDGE_WHITESPACE, "")
+
+
 def trimmed_or_null(col: Column) -> Column:
-    """Surrounding spaces removed, and then ``''`` becomes NULL."""
-    return blank_to_null(F.trim(col))
+    """Surrounding white space removed, and then ``''`` becomes NULL."""
+    return blank_to_null(strip_ws(col))
 
 
 def clean_isbn(col: Column) -> Column:

@@ -16,22 +16,16 @@ from pyspark.sql import functions as F
 from circlens import config
 from circlens.config import DEFAULT_AS_OF, WeedingFlagParams, WeedingParams
 from circlens.functions.bands import flag_category, turnover_band
+from circlens.functions.text import strip_ws
 from circlens.functions.time import elapsed_days, ts_lit
 from circlens.operators.dimensions import CodeTables
 from circlens.operators.rows import Bound, code_list_filter, date_range_filter
 from circlens.plans.circulation import last_checkout_per_copy
 from circlens.sources.tables import Tables
 
-WS_EDGES = r"^[ \t\r\n]+|[ \t\r\n]+$"
-
-
-def _strip(col: Column) -> Column:
-    return F.regexp_replace(col, WS_EDGES, "")
-
-
 def publication_year(publishingdate: Column) -> Column:
     """Year from free-text publication data: exactly four ASCII digits after trimming."""
-    text = _strip(publishingdate)
+    text = strip_ws(publishingdate)
     return F.when(text.rlike("^[0-9]{4}$"), text.cast("int"))
 
 
@@ -42,8 +36,8 @@ def publication_years(bibs: DataFrame) -> DataFrame:
 
 
 PUB_YEAR_SQL = (
-    "CASE WHEN regexp_matches(regexp_replace({c}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'), '^[0-9]{{4}}$') "
-    "THEN CAST(regexp_replace({c}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS INTEGER) END"
+    "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[0-9]{{4}}$') "
+    "THEN CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS INTEGER) END"
 )
 
 PUBLICATION_YEARS_SQL = f"""

@@ -48,8 +48,8 @@ def clean_transactions(txlog: DataFrame) -> DataFrame:
 
 
 CLEAN_TRANSACTIONS_SQL = """
-SELECT DISTINCT txid, NULLIF(trim(item), '') AS item, NULLIF(trim(patronid), '') AS patronid, transactiontype,
-  systemtimestamp, envbranch, upper(NULLIF(trim(envcode), '')) AS envcode, CAST(systemtimestamp AS DATE) AS event_date
+SELECT DISTINCT txid, NULLIF(regexp_replace(item, '^\\s+|\\s+$', '', 'g'), '') AS item, NULLIF(regexp_replace(patronid, '^\\s+|\\s+$', '', 'g'), '') AS patronid, transactiontype,
+  systemtimestamp, envbranch, upper(NULLIF(regexp_replace(envcode, '^\\s+|\\s+$', '', 'g'), '')) AS envcode, CAST(systemtimestamp AS DATE) AS event_date
 FROM txlog
 WHERE systemtimestamp IS NOT NULL AND transactiontype IN ('CH', 'RN', 'CI', 'DC', 'DN', 'DS', 'FP', 'HP')
 """

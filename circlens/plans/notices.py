@@ -30,7 +30,7 @@ def patron_salutations(patrons: DataFrame) -> DataFrame:
 
 
 PATRON_SALUTATIONS_SQL = """
-WITH n AS (SELECT patronid, lower(COALESCE(NULLIF(trim(firstname), ''), NULLIF(trim(lastname), ''))) AS s FROM patrons)
+WITH n AS (SELECT patronid, lower(COALESCE(NULLIF(regexp_replace(firstname, '^\\s+|\\s+$', '', 'g'), ''), NULLIF(regexp_replace(lastname, '^\\s+|\\s+$', '', 'g'), ''))) AS s FROM patrons)
 SELECT patronid,
   CASE WHEN s IS NOT NULL THEN
     array_to_string(list_transform(string_split(s, ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') END AS salutation
@@ -89,7 +89,7 @@ def letter_return_addresses(notices: DataFrame, codes: CodeTables, addr: ReturnA
 
 LETTER_RETURN_ADDRESSES_SQL = """
 WITH b AS (SELECT number, name, street, city, zip FROM codes WHERE kind = 'branch'),
-j AS (SELECT n.noticeid, b.*, NULLIF(trim(b.street), '') IS NOT NULL AS ok
+j AS (SELECT n.noticeid, b.*, NULLIF(regexp_replace(b.street, '^\\s+|\\s+$', '', 'g'), '') IS NOT NULL AS ok
       FROM notices n LEFT JOIN b ON n.noticebranch = b.number)
 SELECT noticeid,
   CASE WHEN ok THEN name ELSE 'Library Administration' END AS return_name,
