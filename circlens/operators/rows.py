@@ -15,8 +15,11 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
     """Keep one row per key, for extracts where rows sharing a key are copies.
 
     One shuffle on the key; select only the needed columns before calling it
-    so the shuffle carries as little as possible.
+    so the shuffle carries as little as possible.  A key column marked unique
+    in its metadata (the ingested transaction table) needs no shuffle.
     """
+    if len(keys) == 1 and keys[0] in df.columns and df.schema[keys[0]].metadata.get("circlens.unique"):
+        return df
     return df.dropDuplicates(list(keys))
 
 

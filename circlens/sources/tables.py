@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from circlens import schemas
 
@@ -25,6 +26,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+UNIQUE_KEY = "circlens.unique"
+
+
+def read_clean_txlog(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """The ingested transaction table, optionally limited to ``[start, end)`` event dates.
+
+    The date bounds prune ``event_date`` partitions, so a daily report reads
+    one folder instead of the whole log.  ``txid`` carries a metadata mark
+    saying it is already unique, which lets the reports skip their
+    de-duplication shuffle.
+    """
+    df = spark.read.schema(schemas.CLEAN_TXLOG).parquet(path)
+    if start is not None:
+        df = df.filter(F.col("event_date") >= F.lit(str(start)[:10]).cast("date"))
+    if end is not None:
+        df = df.filter(F.col("event_date") < F.lit(str(end)[:10]).cast("date"))
+    return df.withColumn("txid", F.col("txid").alias("txid", metadata={UNIQUE_KEY: True}))
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, dir).copies`` reads ``copies.parquet``."""
 

@@ -113,3 +113,21 @@ def test_conform_casts_database_columns(spark):
     assert df.schema == schemas.COPIES
     row = df.head()
     assert (row["bid"], row["item"], float(row["price"]), row["status"]) == (1, "I1", 5.5, None)
+
+
+def test_reports_on_the_ingested_table_skip_deduplication(spark, scratch, sf001, capsys):
+    from circlens.sources.tables import read_clean_txlog
+    clean, bad = os.path.join(scratch, "clean"), os.path.join(scratch, "bad")
+    ingest.run_ingest_txlog(spark, os.path.join(sf001, "txlog.parquet"), clean, bad)
+    tx = read_clean_txlog(spark, clean)
+    assert spark_rows(circulation.monthly_branch_circulation(tx)) == \
+        spark_rows(circulation.monthly_branch_circulation(read_table(spark, sf001, "txlog")))
+    circulation.monthly_branch_circulation(tx).explain()
+    plan_clean = capsys.readouterr().out
+    circulation.monthly_branch_circulation(read_table(spark, sf001, "txlog")).explain()
+    plan_raw = capsys.readouterr().out
+    assert plan_clean.count("Exchange") < plan_raw.count("Exchange")
+    june = read_clean_txlog(spark, clean, "2024-06-01", "2024-07-01")
+    june.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
+    assert june.agg(F.min("event_date")).head()[0] == dt.date(2024, 6, 1)
