@@ -96,7 +96,9 @@ def number_rows(df: DataFrame, split_cols: Sequence[str], name: str = "row_no")
     block start, from the scan's ``_metadata``).  Each split is numbered
     locally by its increasing row id; split offsets come from a running sum
     over the per-split counts (one row per split), so no task ever holds
-    more than one split.
+    more than one split.  The offsets grow with the number of splits, so
+    their join is left to Spark's size-based planning rather than forced
+    to a broadcast.
     """
     cols = list(split_cols)
     pos = df.withColumn("_pos", F.monotonically_increasing_id())
@@ -105,7 +107,7 @@ def number_rows(df: DataFrame, split_cols: Sequence[str], name: str = "row_no")
     offsets = counts.select(*cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy(*cols).orderBy("_pos"))
     return (
-        pos.join(F.broadcast(offsets), cols)
+        pos.join(offsets, cols)
         .withColumn(name, (F.col("_offset") + local).cast("bigint"))
         .drop("_pos", "_offset", *cols)
     )
