@@ -98,7 +98,7 @@ def run(spark, args) -> None:
     elif args.job == "circ-trends-backfill":
         circulation.run_circ_trends_backfill(spark, args.data, args.history)
     elif args.job == "high-holds":
-        seq = holds.write_snapshot(holds.high_holds_query(spark, args.data), args.snapshots, as_of.date())
+        seq = holds.run_high_holds(spark, args.data, args.snapshots, as_of.date())
         print(f"snapshot {as_of.date()} #{seq}")
     elif args.job == "high-holds-changes":
         holds.high_holds_changes_from_snapshots(spark, args.snapshots).show(1000, truncate=False)

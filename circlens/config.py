@@ -8,7 +8,7 @@ override them in one place instead of editing report code.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Default reporting clock: the extracts run up to the end of June 2024.
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0)
@@ -186,12 +186,3 @@ TURNOVER_LOW = 0.6
 
 # Dimension tables are joined by broadcast only up to this many rows.
 MAX_BROADCAST_ROWS = 100_000
-
-
-@dataclass(frozen=True)
-class ReportDefaults:
-    """Defaults shared by the scheduled reports."""
-
-    as_of: dt.datetime = DEFAULT_AS_OF
-    fund_prefix: str = DEFAULT_FUND_PREFIX
-    extra: dict = field(default_factory=dict)

@@ -34,15 +34,6 @@ def date_lit(value: dt.date | dt.datetime | str) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def as_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
-    """Normalise a parameter to a naive ``datetime``."""
-    if isinstance(value, dt.datetime):
-        return value
-    if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(value)
-
-
 def as_date(value: dt.datetime | dt.date | str) -> dt.date:
     """Normalise a parameter to a ``date``."""
     if isinstance(value, dt.datetime):

@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from circlens.config import MAX_BROADCAST_ROWS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 class CodeTables:
     """Typed lookups carved out of the ``codes`` table.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -126,7 +125,3 @@ TABLES: dict[str, StructType] = {
     "codes": CODES,
     "budget_ledger": BUDGET_LEDGER,
 }
-
-__all__ = [
-    "TABLES", "MONEY", "TOTAL", "TS", "BooleanType", "CLEAN_TXLOG", "ALERTS",
-] + [name.upper() for name in TABLES]
