@@ -1,4 +1,4 @@
-"""Category columns that replace the colour coding of the original spreadsheets.
+"""Category columns in place of the cell colours of spreadsheet reports.
 
 Each rule returns a short category name instead of a cell colour, so any
 front end can colour by it and reports can filter or count by it.
