@@ -57,6 +57,7 @@ TREND_EXCLUDED_BRANCHES: tuple[int, ...] = (42, 2, 11, 13, 14)
 CHECKOUT = "CH"
 RENEWAL = "RN"
 CHECKIN = "CI"
+HOLD_PICKUP = "HP"
 # Transaction types written to the log; anything else is quarantined on ingest.
 TRANSACTION_TYPES: tuple[str, ...] = ("CH", "RN", "CI", "DC", "DN", "DS", "FP", "HP")
 # Discharge types recorded when a copy is sent in transit.

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from circlens.config import (
-    CHECKIN, CHECKOUT, DEFAULT_AS_OF, RENEWAL, TRANSIT_TYPES, TREND_EXCLUDED_BRANCHES,
+    CHECKIN, CHECKOUT, DEFAULT_AS_OF, HOLD_PICKUP, RENEWAL, TRANSIT_TYPES, TREND_EXCLUDED_BRANCHES,
 )
 from circlens.functions.time import (
     as_date, date_lit, elapsed_micros, month_start, ts_lit, weekday,
@@ -539,6 +539,74 @@ GROUP BY 1, 2
 """
 
 
+def hold_pickups_by_branch_month(title_holds: DataFrame, txlog: DataFrame) -> DataFrame:
+    """Title holds placed for pickup at each branch against hold pickups there, per month.
+
+    Holds are counted by the month they were placed and their pickup branch;
+    pickups are ``HP`` transactions, once per ``txid``, by month and branch.
+    A branch-month with only one side shows 0 for the other.
+    """
+    placed = (
+        title_holds.filter(F.col("placed").isNotNull() & F.col("pickupbranch").isNotNull())
+        .groupBy(month_start(F.col("placed")).alias("month"), F.col("pickupbranch").alias("branch"))
+        .agg(F.count(F.lit(1)).alias("holds_placed"))
+    )
+    pickups = once_per_key(
+        txlog.filter((F.col("transactiontype") == F.lit(HOLD_PICKUP)) & F.col(TS).isNotNull()
+                     & F.col("envbranch").isNotNull()).select("txid", TS, "envbranch"),
+        "txid",
+    ).groupBy(month_start(F.col(TS)).alias("month"), F.col("envbranch").alias("branch")).agg(
+        F.count(F.lit(1)).alias("pickups")
+    )
+    return placed.join(pickups, ["month", "branch"], "full").select(
+        "month", "branch",
+        F.coalesce(F.col("holds_placed"), F.lit(0)).alias("holds_placed"),
+        F.coalesce(F.col("pickups"), F.lit(0)).alias("pickups"),
+    )
+
+
+HOLD_PICKUPS_BY_BRANCH_MONTH_SQL = """
+WITH p AS (SELECT CAST(date_trunc('month', placed) AS DATE) AS month, pickupbranch AS branch, COUNT(*) AS holds_placed
+           FROM title_holds WHERE placed IS NOT NULL AND pickupbranch IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT CAST(date_trunc('month', systemtimestamp) AS DATE) AS month, envbranch AS branch, COUNT(*) AS pickups
+      FROM (SELECT DISTINCT txid, systemtimestamp, envbranch FROM txlog
+            WHERE transactiontype = 'HP' AND systemtimestamp IS NOT NULL AND envbranch IS NOT NULL) GROUP BY 1, 2)
+SELECT COALESCE(p.month, u.month) AS month, COALESCE(p.branch, u.branch) AS branch,
+  COALESCE(p.holds_placed, 0) AS holds_placed, COALESCE(u.pickups, 0) AS pickups
+FROM p FULL OUTER JOIN u ON p.month = u.month AND p.branch = u.branch
+"""
+
+
+def checkout_ownership_flow(txlog: DataFrame, copies: DataFrame) -> DataFrame:
+    """Checkouts per borrowing branch and owning branch of the copy.
+
+    Shows how much of a branch's borrowing comes from other branches'
+    shelves.  Checkouts are de-duplicated on ``txid`` and pre-aggregated per
+    copy and branch before the join with the copies.
+    """
+    rows = txlog.filter(
+        (F.col("transactiontype") == F.lit(CHECKOUT)) & F.col(TS).isNotNull()
+        & F.col("envbranch").isNotNull() & F.col("item").isNotNull()
+    ).select("txid", "item", "envbranch")
+    per_item = once_per_key(rows, "txid").groupBy("item", "envbranch").agg(F.count(F.lit(1)).alias("n"))
+    owned = copies.filter(F.col("owningbranch").isNotNull()).select("item", "owningbranch")
+    return (
+        per_item.join(owned, "item")
+        .groupBy(F.col("envbranch").alias("borrowing_branch"), F.col("owningbranch").alias("owning_branch"))
+        .agg(F.sum("n").alias("checkouts"), F.count(F.lit(1)).alias("copies"))
+    )
+
+
+CHECKOUT_OWNERSHIP_FLOW_SQL = """
+WITH r AS (SELECT DISTINCT txid, item, envbranch FROM txlog
+           WHERE transactiontype = 'CH' AND systemtimestamp IS NOT NULL AND envbranch IS NOT NULL AND item IS NOT NULL)
+SELECT r.envbranch AS borrowing_branch, c.owningbranch AS owning_branch, COUNT(*) AS checkouts,
+  COUNT(DISTINCT r.item) AS copies
+FROM r JOIN copies c ON r.item = c.item WHERE c.owningbranch IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def late_arrival_audit(txlog: DataFrame, lag: dt.timedelta = dt.timedelta(days=1),
                        bucket_width: int = 1 << 20) -> DataFrame:
     """Rows that arrived after newer events, counted per event date.
@@ -652,5 +720,15 @@ def transit_routes_query(spark: SparkSession, data_dir: str, start: dt.datetime
     return transit_routes(t.txlog, t.copies, start, end)
 
 
+def hold_pickups_by_branch_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return hold_pickups_by_branch_month(t.title_holds, t.txlog)
+
+
+def checkout_ownership_flow_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return checkout_ownership_flow(t.txlog, t.copies)
+
+
 def late_arrival_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrival_audit(Tables(spark, data_dir).txlog)
