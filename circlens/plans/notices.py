@@ -255,6 +255,7 @@ def patron_notices(notices: DataFrame, patrons: DataFrame, copies: DataFrame, bi
         F.concat_ws(" ", first["return_city"], first["return_zip"]),
         F.lit(""), long_date_text(ts_lit(as_of)), F.lit(""),
         full_name, trimmed_or_null(F.col("p.street1")), city_line, F.lit(""),
+        F.concat(F.lit("Card number: "), F.col("patronid")), F.lit(""),
         greeting, F.lit(""), intro, F.lit(""),
         F.array_join(F.transform("entries", lambda e: e["line"]), "\n"),
         F.lit(""), outro,

@@ -105,6 +105,15 @@ def test_letters_written_in_print_order(spark, scratch, sf001):
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     letters = [x for x in text.split("\n\f\n") if x.strip()]
     assert len(letters) == notices.patron_notices_query(spark, sf001).count()
+    order = {intro: pos for pos, intro in enumerate(notices.INTRO.values())}
+
+    def key(letter):
+        section = next(pos for intro, pos in order.items() if intro in letter)
+        card = next(line for line in letter.splitlines() if line.startswith("Card number: "))
+        return section, card.removeprefix("Card number: ")
+
+    keys = [key(x) for x in letters]
+    assert keys == sorted(keys) and len(set(keys)) == len(keys)
 
 
 def test_conform_casts_database_columns(spark):
