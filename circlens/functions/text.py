@@ -11,12 +11,14 @@ def blank_to_null(col: Column) -> Column:
     return F.when(col != F.lit(""), col)
 
 
-EDGE_WHITESPACE = r"^\s+|\s+$"
+# The characters regular expressions call white space: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def strip_ws(col: Column) -> Column:
-    """Surrounding white space (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(col, EDGE_WHITESPACE, "")
+    """Surrounding white space (spaces, tabs, line breaks) removed, without a regex."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def trimmed_or_null(col: Column) -> Column:
