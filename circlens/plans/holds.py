@@ -24,7 +24,7 @@ from circlens.sources.tables import Tables
 RULES = HoldRules()
 
 
-def _holdable(df: DataFrame, rules: HoldRules) -> Column:
+def _holdable(rules: HoldRules) -> Column:
     return is_holdable(F.col("media"), F.col("owningbranch"), F.col("status"), rules)
 
 
@@ -93,7 +93,7 @@ AND (status IN ('C','CT','H','HT','I','IT','IH','S','ST') OR (status = 'SP' AND
 
 def holdable_copies(copies: DataFrame, rules: HoldRules = RULES) -> DataFrame:
     """Copies that can fill a hold."""
-    return copies.filter(_holdable(copies, rules)).select("item", "bid", "status", "owningbranch")
+    return copies.filter(_holdable(rules)).select("item", "bid", "status", "owningbranch")
 
 
 HOLDABLE_COPIES_SQL = f"""
@@ -209,7 +209,7 @@ WHERE starts_with(c.item, 'B') AND c.status IN ('R','RC','RF')
 def _copy_supply(copies: DataFrame, rules: HoldRules) -> DataFrame:
     """One pass over copies: holdable count and newest creation time per title."""
     return copies.groupBy("bid").agg(
-        F.count_if(_holdable(copies, rules)).alias("holdable"),
+        F.count_if(_holdable(rules)).alias("holdable"),
         F.max("creationdate").alias("newest"),
         F.count(F.lit(1)).alias("n_copies"),
         _placeholder_only(rules).alias("only_placeholder"),
