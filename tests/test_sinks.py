@@ -140,3 +140,34 @@ def test_reports_on_the_ingested_table_skip_deduplication(spark, scratch, sf001,
     june.explain()
     assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
     assert june.agg(F.min("event_date")).head()[0] == dt.date(2024, 6, 1)
+
+
+def _parts_in_order(spark, path):
+    """Rows of a written dataset, part file by part file in name order."""
+    rows = []
+    for root, _, files in sorted(os.walk(path)):
+        for name in sorted(f for f in files if f.startswith("part-") and f.endswith(".parquet")):
+            rows.extend(spark.read.parquet(os.path.join(root, name)).collect())
+    return rows
+
+
+def test_isbn_check_written_in_list_order(spark, scratch, sf001):
+    from circlens.plans import isbn
+    out = os.path.join(scratch, "isbn")
+    isbn.run_isbn_check(spark, sf001, out, dt.date(2024, 7, 1))
+    rows = _parts_in_order(spark, out)
+    assert [r["row_no"] for r in rows] == sorted(r["row_no"] for r in rows)
+    assert len(rows) == read_table(spark, sf001, "isbn_checklist").count()
+    assert {str(r["run_date"]) for r in rows} == {"2024-07-01"}
+
+
+def test_tab_lists_are_sorted_for_shelf_walking(spark, scratch, sf001):
+    from circlens.plans import transit
+    out = os.path.join(scratch, "tabs")
+    transit.run_long_in_transit(spark, sf001, out)
+    for tab in os.listdir(out):
+        if not tab.startswith("tab="):
+            continue
+        rows = _parts_in_order(spark, os.path.join(out, tab))
+        keys = [(r["location"], r["call_number"] or "") for r in rows]
+        assert keys == sorted(keys), tab
