@@ -90,3 +90,40 @@ def test_hourly_windows_batch_form(spark):
     got = sorted((r["window_start"], r["window_end"], r["transactions"]) for r in out)
     assert got == [(dt.datetime(2024, 6, 1, 23), dt.datetime(2024, 6, 2, 0), 1),
                    (dt.datetime(2024, 6, 2, 0), dt.datetime(2024, 6, 2, 1), 1)]
+
+
+def test_stream_over_real_log_in_arrival_order_stays_within_bounds(spark, scratch, sf001):
+    """The log split by txid range arrives file by file; counts must respect the on-time bound."""
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from circlens.config import TREND_EXCLUDED_BRANCHES
+    from circlens.sources.tables import read_table
+
+    tx = read_table(spark, sf001, "txlog")
+    lo, hi = tx.agg(F.min("txid"), F.max("txid")).head()
+    width = (hi - lo) // 6 + 1
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    for k in range(6):
+        chunk = tx.filter((F.col("txid") >= lo + k * width) & (F.col("txid") < lo + (k + 1) * width))
+        chunk.orderBy("txid").coalesce(1).write.parquet(os.path.join(landing, f"c{k}"))
+        time.sleep(1.1)
+    q = trends_stream.start_circ_trends_stream(spark, os.path.join(landing, "*"), out, ckpt, delay="1 day",
+                                               max_files_per_trigger=1, available_now=True)
+    q.awaitTermination()
+    got = {(r["window_start"], r["branch"]): r["transactions"] for r in trends_stream.current_windows(spark, out).collect()}
+
+    pdf = tx.select("txid", "patronid", "transactiontype", "systemtimestamp", "envbranch").toPandas()
+    pdf = pdf.drop_duplicates("txid").sort_values("txid")
+    prior_high = pdf["systemtimestamp"].cummax().shift(1)
+    pdf["on_time"] = prior_high.isna() | (pdf["systemtimestamp"] >= prior_high - pd.Timedelta(days=1))
+    counted = pdf[(pdf["transactiontype"] == "CH") & pdf["systemtimestamp"].notna() & pdf["envbranch"].notna()
+                  & ~pdf["envbranch"].isin(TREND_EXCLUDED_BRANCHES)].copy()
+    counted["window_start"] = counted["systemtimestamp"].dt.floor("h")
+    upper = counted.groupby(["window_start", "envbranch"])["patronid"].nunique()
+    lower = counted[counted["on_time"]].groupby(["window_start", "envbranch"])["patronid"].nunique()
+    for (start, branch), n_all in upper.items():
+        n_on_time = lower.get((start, branch), 0)
+        n = got.get((start.to_pydatetime(), int(branch)), 0)
+        assert n_on_time <= n <= n_all, (start, branch, n_on_time, n, n_all)
+    assert set(got) <= {(s.to_pydatetime(), int(b)) for s, b in upper.index}
