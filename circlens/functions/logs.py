@@ -15,10 +15,30 @@ def log_kind(subject: Column) -> Column:
     )
 
 
-def first_number(body: Column, pattern: str, group: int) -> Column:
-    """Digits captured by the first match of ``pattern``, as a number; NULL without a match."""
+def first_digits(body: Column, pattern: str, group: int) -> Column:
+    """Digits captured by the first match of ``pattern``, without leading zeros; NULL without a match.
+
+    Kept as text so counts of any length compare exactly.
+    """
     text = F.regexp_extract(body, pattern, group)
-    return F.when(text != F.lit(""), text).try_cast("bigint")
+    return F.when(text != F.lit(""), F.regexp_replace(text, "^0+(?=[0-9])", ""))
+
+
+def first_number(body: Column, pattern: str, group: int) -> Column:
+    """The first captured count as a number; NULL without a match or beyond ``bigint``."""
+    return first_digits(body, pattern, group).try_cast("bigint")
+
+
+def digits_above(digits: Column, limit: int) -> Column:
+    """``digits > limit`` for a digit string of any length (no leading zeros)."""
+    bound = str(limit)
+    return (F.length(digits) > len(bound)) | ((F.length(digits) == len(bound)) & (digits > F.lit(bound)))
+
+
+def digits_below(digits: Column, limit: int) -> Column:
+    """``digits < limit`` for a digit string of any length (no leading zeros)."""
+    bound = str(limit)
+    return (F.length(digits) < len(bound)) | ((F.length(digits) == len(bound)) & (digits < F.lit(bound)))
 
 
 def contains_ignore_case(body: Column, marker: str) -> Column:
@@ -37,20 +57,29 @@ def log_metric_columns(body: Column, rules: LogRules = LogRules()) -> dict[str,
     }
 
 
+def count_digit_columns(body: Column, rules: LogRules = LogRules()) -> dict[str, Column]:
+    """The counts of one log body as exact digit strings, for the checks."""
+    return {
+        "sent_digits": first_digits(body, rules.sent_pattern, 1),
+        "total_digits": first_digits(body, rules.sent_pattern, 2),
+        "bounce_digits": first_digits(body, rules.bounce_pattern, 1),
+    }
+
+
 def notice_checks(sent: Column, total: Column, relay: Column, rules: LogRules = LogRules()) -> dict[str, Column]:
-    """Failure and volume flags of a notice run."""
+    """Failure and volume flags of a notice run, from the sent and total digit strings."""
     counts_agree = sent.isNotNull() & total.isNotNull() & (sent == total)
     return {
         "failure": ~counts_agree | ~relay,
-        "high_volume": counts_agree & (sent > F.lit(rules.high_volume)),
-        "low_volume": counts_agree & (sent < F.lit(rules.low_volume)),
+        "high_volume": counts_agree & digits_above(sent, rules.high_volume),
+        "low_volume": counts_agree & digits_below(sent, rules.low_volume),
     }
 
 
 def bounce_checks(bounces: Column, shutdown: Column, done: Column, rules: LogRules = LogRules()) -> dict[str, Column]:
-    """Completeness and volume flags of a bounce run."""
+    """Completeness and volume flags of a bounce run, from the bounce-count digit string."""
     return {
         "incomplete": ~(shutdown & done) | bounces.isNull(),
-        "high_bounce": F.coalesce(bounces > F.lit(rules.high_bounce), F.lit(False)),
-        "low_bounce": F.coalesce(bounces < F.lit(rules.low_bounce), F.lit(False)),
+        "high_bounce": F.coalesce(digits_above(bounces, rules.high_bounce), F.lit(False)),
+        "low_bounce": F.coalesce(digits_below(bounces, rules.low_bounce), F.lit(False)),
     }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from circlens import config
 from circlens.config import DEFAULT_AS_OF, LogRules
-from circlens.functions.logs import bounce_checks, log_kind, log_metric_columns, notice_checks
+from circlens.functions.logs import bounce_checks, count_digit_columns, log_kind, log_metric_columns, notice_checks
 from circlens.functions.time import ts_lit
 from circlens.operators.rows import once_per_key
 from circlens.sources.tables import Tables
@@ -35,10 +35,18 @@ SELECT DISTINCT message_id, thread_id, subject, body, ts FROM mail_log WHERE lab
 
 def log_metrics(mail_log: DataFrame, rules: LogRules = RULES) -> DataFrame:
     """Kind, counts and completion markers of every message (all labels)."""
-    df = once_per_key(mail_log.select("message_id", "thread_id", "subject", "body"), "message_id")
-    return df.select(
+    return _parsed(once_per_key(mail_log.select("message_id", "thread_id", "subject", "body"), "message_id"), rules).select(
+        "message_id", "thread_id", "kind", "sent", "total", "bounces", "relay", "shutdown", "done"
+    )
+
+
+def _parsed(messages: DataFrame, rules: LogRules) -> DataFrame:
+    """Kind, counts (as numbers and as exact digit strings) and markers of each message."""
+    body = F.col("body")
+    return messages.select(
         "message_id", "thread_id", log_kind(F.col("subject")).alias("kind"),
-        *[c.alias(n) for n, c in log_metric_columns(F.col("body"), rules).items()],
+        *[c.alias(n) for n, c in log_metric_columns(body, rules).items()],
+        *[c.alias(n) for n, c in count_digit_columns(body, rules).items()],
     )
 
 
@@ -62,8 +70,9 @@ FROM m
 
 def notice_run_checks(mail_log: DataFrame, rules: LogRules = RULES) -> DataFrame:
     """Failure and volume checks for every notice-run message."""
-    m = log_metrics(mail_log, rules).filter(F.col("kind") == "notice")
-    checks = notice_checks(F.col("sent"), F.col("total"), F.col("relay"), rules)
+    msgs = once_per_key(mail_log.select("message_id", "thread_id", "subject", "body"), "message_id")
+    m = _parsed(msgs, rules).filter(F.col("kind") == "notice")
+    checks = notice_checks(F.col("sent_digits"), F.col("total_digits"), F.col("relay"), rules)
     return m.select("message_id", *[c.alias(n) for n, c in checks.items()])
 
 
@@ -78,8 +87,9 @@ FROM a
 
 def bounce_run_checks(mail_log: DataFrame, rules: LogRules = RULES) -> DataFrame:
     """Completeness and volume checks for every bounce-run message."""
-    m = log_metrics(mail_log, rules).filter(F.col("kind") == "bounce")
-    checks = bounce_checks(F.col("bounces"), F.col("shutdown"), F.col("done"), rules)
+    msgs = once_per_key(mail_log.select("message_id", "thread_id", "subject", "body"), "message_id")
+    m = _parsed(msgs, rules).filter(F.col("kind") == "bounce")
+    checks = bounce_checks(F.col("bounce_digits"), F.col("shutdown"), F.col("done"), rules)
     return m.select("message_id", *[c.alias(n) for n, c in checks.items()])
 
 
@@ -122,8 +132,8 @@ SELECT * FROM r WHERE rank <= 4
 def alert_labels(rules: LogRules = RULES):
     """Array of alert labels raised by one message, from its kind, counts and markers."""
     kind = F.col("kind")
-    n = notice_checks(F.col("sent"), F.col("total"), F.col("relay"), rules)
-    b = bounce_checks(F.col("bounces"), F.col("shutdown"), F.col("done"), rules)
+    n = notice_checks(F.col("sent_digits"), F.col("total_digits"), F.col("relay"), rules)
+    b = bounce_checks(F.col("bounce_digits"), F.col("shutdown"), F.col("done"), rules)
     is_notice, is_bounce = kind == "notice", kind == "bounce"
     return F.array_compact(F.array(
         F.when(is_notice & n["failure"], F.lit(config.ALERT_NOTICE_FAILURE)),
@@ -137,11 +147,7 @@ def alert_labels(rules: LogRules = RULES):
 
 def message_alerts(messages: DataFrame, rules: LogRules = RULES) -> DataFrame:
     """One row per (message, raised alert) for already de-duplicated messages."""
-    parsed = messages.select(
-        "message_id", "thread_id", log_kind(F.col("subject")).alias("kind"),
-        *[c.alias(n) for n, c in log_metric_columns(F.col("body"), rules).items()],
-    )
-    return parsed.select("message_id", "thread_id", F.explode(alert_labels(rules)).alias("label"))
+    return _parsed(messages, rules).select("message_id", "thread_id", F.explode(alert_labels(rules)).alias("label"))
 
 
 def log_monitor(mail_log: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, rules: LogRules = RULES) -> DataFrame:

@@ -114,12 +114,15 @@ def test_notice_checks(spark):
             _msg(3, "notice run", f"Sent 300 out of 300\n{RELAY}"), _msg(4, "notice run", f"Sent 301 out of 301\n{RELAY}"),
             _msg(5, "notice run", f"Sent 99 out of 100\n{RELAY}"), _msg(6, "notice run", "Sent 10 out of 10"),
             _msg(7, "notice run", f"no counts {RELAY}"), _msg(8, "Notice run", "x"),
-            _msg(9, "notice run", f"Sent 0012345 out of 12345\n{RELAY}")]
+            _msg(9, "notice run", f"Sent 0012345 out of 12345\n{RELAY}"),
+            _msg(10, "notice run", f"Sent 123456789012345678901234 out of 123456789012345678901234\n{RELAY}"),
+            _msg(11, "notice run", f"Sent 123456789012345678901234 out of 123456789012345678901235\n{RELAY}")]
     out = {r["message_id"]: (r["failure"], r["high_volume"], r["low_volume"]) for r in
            monitoring.notice_run_checks(table(spark, "mail_log", rows)).collect()}
     assert out == {1: (False, False, True), 2: (False, False, False), 3: (False, False, False),
                    4: (False, True, False), 5: (True, False, False), 6: (True, False, True),
-                   7: (True, False, False), 9: (False, True, False)}
+                   7: (True, False, False), 9: (False, True, False), 10: (False, True, False),
+                   11: (True, False, False)}
 
 
 def test_bounce_checks(spark):
