@@ -89,3 +89,19 @@ def test_row_numbers_are_consecutive_in_order(spark, n, parts):
     df = spark.range(n, numPartitions=parts).withColumn("split", (F.col("id") / 37).cast("int"))
     out = number_rows(df, ["split"]).collect()
     assert sorted((r["row_no"], r["id"]) for r in out) == [(i + 1, i) for i in range(n)]
+
+
+def test_branch_maps_add_up_to_the_all_branch_map(spark, sf001):
+    start, end = dt.date(2024, 4, 1), dt.date(2024, 4, 30)
+    trends = circulation.trends_for_dates(read_table(spark, sf001, "txlog"), start, end)
+    everyone = {(r["hour"], r["day"]): r["total"] for r in circulation.circ_heat_map(trends, start, end).collect()}
+    branches = [r["branch"] for r in trends.select("branch").distinct().collect()]
+    summed: dict = {}
+    for b in branches:
+        for r in circulation.circ_heat_map(trends, start, end, b).collect():
+            summed[(r["hour"], r["day"])] = summed.get((r["hour"], r["day"]), 0) + r["total"]
+    assert summed == everyone
+    per_branch = circulation.branch_heat_maps(trends, start, end)
+    one = branches[0]
+    assert {(r["hour"], r["day"]): r["total"] for r in per_branch.filter(F.col("branch") == one).collect()} == \
+        {(r["hour"], r["day"]): r["total"] for r in circulation.circ_heat_map(trends, start, end, one).collect()}
