@@ -8,13 +8,16 @@ schema so a snapshot written from it matches the Parquet extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 
 def read_view(spark: SparkSession, url: str, view: str, schema: StructType, partition_column: str | None = None,
-              num_partitions: int = 64, fetchsize: int = 10_000, properties: dict | None = None) -> DataFrame:
+              num_partitions: int = 64, fetchsize: int = 10_000, properties: dict | None = None,
+              ts_decoder: Callable[[Column], Column] | None = None) -> DataFrame:
     """Read ``view`` over JDBC, split into ranges of ``partition_column`` when given."""
     props = {"fetchsize": str(fetchsize), **(properties or {})}
     if partition_column is None:
@@ -31,15 +34,30 @@ def read_view(spark: SparkSession, url: str, view: str, schema: StructType, part
                 url, view, column=partition_column, lowerBound=int(lo), upperBound=int(hi) + 1,
                 numPartitions=num_partitions, properties=props,
             )
-    return conform(df, schema)
+    return conform(df, schema, ts_decoder)
+
 
+def conform(df: DataFrame, schema: StructType, ts_decoder: Callable[[Column], Column] | None = None,
+            blanks_to_null: bool = True) -> DataFrame:
+    """Type a raw view to the declared schema.
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast the declared columns, in declared order; lower-case names match."""
+    Columns are matched by name ignoring case and returned in declared
+    order; missing ones are NULL.  Text that does not parse becomes NULL
+    (``try_cast``) instead of failing the job, ``''`` becomes NULL when
+    ``blanks_to_null``, and timestamp columns go through ``ts_decoder`` when
+    the source stores times in its own encoding (default: a plain cast).
+    """
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema.fields:
         src = by_lower.get(field.name.lower())
-        col = F.col(src) if src is not None else F.lit(None)
-        cols.append(col.cast(field.dataType).alias(field.name))
+        if src is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        col = F.col(src)
+        if blanks_to_null and isinstance(df.schema[src].dataType, StringType):
+            col = F.when(col != F.lit(""), col)
+        if isinstance(field.dataType, (TimestampNTZType, TimestampType)) and ts_decoder is not None:
+            col = ts_decoder(col)
+        cols.append(col.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)

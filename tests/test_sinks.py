@@ -116,12 +116,21 @@ def test_letters_written_in_print_order(spark, scratch, sf001):
     assert keys == sorted(keys) and len(set(keys)) == len(keys)
 
 
-def test_conform_casts_database_columns(spark):
-    raw = spark.createDataFrame([(1, "I1", "5.5")], "BID long, ITEM string, PRICE string")
-    df = conform(raw, schemas.COPIES)
+def test_conform_types_raw_views(spark):
+    raw = spark.createDataFrame(
+        [(1, "I1", "5.5", "", "1719792000"), (2, "I2", "n/a", "S", None)],
+        "BID long, ITEM string, PRICE string, STATUS string, CREATIONDATE string",
+    )
+    def decode(col):
+        # Made-up encoding for the test: seconds since 1970 stored as text.
+        return F.timestamp_seconds(col.try_cast("bigint"))
+
+    df = conform(raw, schemas.COPIES, ts_decoder=decode)
     assert df.schema == schemas.COPIES
-    row = df.head()
-    assert (row["bid"], row["item"], float(row["price"]), row["status"]) == (1, "I1", 5.5, None)
+    first, second = sorted(df.collect(), key=lambda r: r["bid"])
+    assert (first["item"], float(first["price"]), first["status"]) == ("I1", 5.5, None)
+    assert second["price"] is None and second["status"] == "S" and second["creationdate"] is None
+    assert first["creationdate"] is not None
 
 
 def test_reports_on_the_ingested_table_skip_deduplication(spark, scratch, sf001, capsys):
