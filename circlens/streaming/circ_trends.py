@@ -77,7 +77,6 @@ def start_circ_trends_stream(spark: SparkSession, source: str, output: str, chec
         windows.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id))
         .option("checkpointLocation", checkpoint)
-        .queryName(f"circ_trends_{os.path.basename(output.rstrip('/'))}")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
