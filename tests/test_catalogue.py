@@ -16,6 +16,7 @@ AS_OF = dt.datetime(2024, 7, 1)
 
 
 def _bib(bid, tags, **kw):
+    """A made-up title with made-up catalogue tags (ISBNs and the like) for the tests."""
     return {"bid": bid, "title": f"T{bid}", "bibtype": 0, "acqtype": 0,
             "tags": [{"tagid": bid * 10 + i, "tagnumber": n, "worddata": w} for i, (n, w) in enumerate(tags)], **kw}
 

@@ -88,6 +88,7 @@ def _line(lineid, vendor, status, price=None, cost=None, copies=1, fund="2024ADU
 
 
 def _ledger(spark):
+    # Made-up budget sheet for the test.
     return table(spark, "budget_ledger", [
         {"vendorcode": "BT", "name": "Wholesaler", "budget1": 60, "budget2": 40, "spent": 1, "encumbered": 40},
         {"vendorcode": "OLD", "name": "Closed", "budget1": 10, "spent": 3, "balance": 7, "encumbered": 2},
