@@ -125,11 +125,13 @@ def append_daily(trends: DataFrame, history_path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the dates present in
     ``trends``: a rerun of a day replaces it, other days are untouched, and
-    an empty window writes no partition.
+    an empty window writes no partition.  Each date's file lists branches,
+    then hours, in order.
     """
     (
         trends.withColumn("year", F.year("date"))
         .repartition("year", "date")
+        .sortWithinPartitions("year", "date", "branch", "hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "date")

@@ -500,9 +500,15 @@ def high_holds_changes_from_snapshots(spark: SparkSession, snapshots_path: str)
 
 def run_high_holds(spark: SparkSession, data_dir: str, snapshots_path: str,
                    run_date: dt.date | None = None) -> int:
-    """On-demand job: compute the report and keep it as a new dated snapshot."""
+    """On-demand job: compute the report and keep it as a new dated snapshot.
+
+    Rows are written by format, then ratio (ties by ``bid``), the order staff
+    read the list in; the range-partitioned sort keeps that order across the
+    snapshot's files.
+    """
     day = run_date or DEFAULT_AS_OF.date()
-    return write_snapshot(high_holds_query(spark, data_dir), snapshots_path, day)
+    report = high_holds_query(spark, data_dir).orderBy(F.col("format").asc_nulls_last(), "ratio", "bid")
+    return write_snapshot(report, snapshots_path, day)
 
 
 # ------------------------------------------------------------- loaders ---

@@ -214,7 +214,8 @@ def run_vendor_spending(spark: SparkSession, data_dir: str, ledger_history: str,
 
     The input ledger is only read; the result goes to ``ledger_history``.
     """
-    return write_version(vendor_spending_query(spark, data_dir, fund_prefix, as_of), ledger_history)
+    ledger = vendor_spending_query(spark, data_dir, fund_prefix, as_of).orderBy("vendorcode")
+    return write_version(ledger, ledger_history)
 
 
 def open_orders_aging_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -180,3 +180,22 @@ def test_tab_lists_are_sorted_for_shelf_walking(spark, scratch, sf001):
         rows = _parts_in_order(spark, os.path.join(out, tab))
         keys = [(r["location"], r["call_number"] or "") for r in rows]
         assert keys == sorted(keys), tab
+
+
+def test_high_holds_snapshot_is_written_by_format_then_ratio(spark, scratch, sf01):
+    from circlens.plans import holds
+    path = os.path.join(scratch, "snaps")
+    assert holds.run_high_holds(spark, sf01, path, dt.date(2024, 7, 1)) == 1
+    rows = _parts_in_order(spark, path)
+    keys = [(r["format"] is None, r["format"] or "", r["ratio"], r["bid"]) for r in rows]
+    assert len(rows) > 10 and keys == sorted(keys)
+
+
+def test_history_files_list_branches_then_hours(spark, scratch, sf001):
+    history = os.path.join(scratch, "history")
+    circulation.run_circ_trends_backfill(spark, sf001, history)
+    year = os.path.join(history, "year=2024")
+    for day in sorted(os.listdir(year))[:20]:
+        rows = _parts_in_order(spark, os.path.join(year, day))
+        keys = [(r["branch"], r["hour"]) for r in rows]
+        assert keys == sorted(keys), day
