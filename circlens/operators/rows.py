@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circlens.functions.time import ts_lit
+from circlens.schemas import UNIQUE_KEY
 
 
 def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
@@ -18,7 +19,7 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
     so the shuffle carries as little as possible.  A key column marked unique
     in its metadata (the ingested transaction table) needs no shuffle.
     """
-    if len(keys) == 1 and keys[0] in df.columns and df.schema[keys[0]].metadata.get("circlens.unique"):
+    if len(keys) == 1 and keys[0] in df.columns and df.schema[keys[0]].metadata.get(UNIQUE_KEY):
         return df
     return df.dropDuplicates(list(keys))
 

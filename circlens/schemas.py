@@ -19,6 +19,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# Column metadata key marking a column whose values are known to be unique.
+UNIQUE_KEY = "circlens.unique"
+
 MONEY = DecimalType(12, 2)
 TOTAL = DecimalType(18, 2)
 TS = TimestampNTZType()

@@ -26,9 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-UNIQUE_KEY = "circlens.unique"
-
-
 def read_clean_txlog(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """The ingested transaction table, optionally limited to ``[start, end)`` event dates.
 
@@ -42,7 +39,7 @@ def read_clean_txlog(spark: SparkSession, path: str, start=None, end=None) -> Da
         df = df.filter(F.col("event_date") >= F.lit(str(start)[:10]).cast("date"))
     if end is not None:
         df = df.filter(F.col("event_date") < F.lit(str(end)[:10]).cast("date"))
-    return df.withColumn("txid", F.col("txid").alias("txid", metadata={UNIQUE_KEY: True}))
+    return df.withColumn("txid", F.col("txid").alias("txid", metadata={schemas.UNIQUE_KEY: True}))
 
 
 class Tables:
