@@ -13,33 +13,19 @@ from circlens.schemas import UNIQUE_KEY
 
 
 def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per key, for extracts where rows sharing a key are copies.
-
-    One shuffle on the key; select only the needed columns before calling it
-    so the shuffle carries as little as possible.  A key column marked unique
-    in its metadata (the ingested transaction table) needs no shuffle.
+    """Keep one row per key, for extracts where rows sharing a key are identical copies.
+
+    Because the copies are identical, a ``distinct`` over the selected
+    columns does it: one shuffle, planned as a hash aggregate (a
+    ``dropDuplicates`` on the key alone keeps the first of each string
+    column and falls back to a sort).  Select only the needed columns before
+    calling it so the shuffle carries as little as possible.  A key column
+    marked unique in its metadata (the ingested transaction table) needs no
+    shuffle at all.
     """
     if len(keys) == 1 and keys[0] in df.columns and df.schema[keys[0]].metadata.get(UNIQUE_KEY):
         return df
-    return df.dropDuplicates(list(keys))
-
-
-def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
-    """Distinct non-NULL ``col`` values per group, in two shuffles that stay balanced.
-
-    ``count_distinct`` inside ``groupBy`` shuffles on the group keys only, so
-    one busy group (a branch, a format) puts all its distinct values in one
-    task.  Here the values are de-duplicated on ``(keys, col)`` first, which
-    spreads a busy group over many tasks, and then counted with a map-side
-    combined count.  Groups whose values are all NULL are absent.
-    """
-    return (
-        df.filter(F.col(col).isNotNull())
-        .select(*keys, col)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias(alias))
-    )
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:

@@ -11,9 +11,10 @@ three habits that keep them cheap at scale:
   is even, and every later count is map-side combined, so a busy copy,
   branch or patron never sends all its rows to one task;
 * distinct counts over groups that can be very busy (a branch-month, a
-  format) de-duplicate on (group, value) before counting; the hourly trend
-  counts distinct patrons directly, as one branch-hour holds only the
-  people who came in.
+  format) aggregate per (group, value) first and then count rows per
+  group, in the same pass as the other counts; the hourly trend counts
+  distinct patrons directly, as one branch-hour holds only the people who
+  came in.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from circlens.functions.time import (
     as_date, date_lit, elapsed_micros, month_start, ts_lit, weekday,
 )
 from circlens.operators.dimensions import CodeTables
-from circlens.operators.rows import count_distinct_by, once_per_key
+from circlens.operators.rows import once_per_key
 from circlens.sources.tables import Tables
 
 TS = "systemtimestamp"
@@ -293,23 +294,28 @@ def _dated_branch_rows(txlog: DataFrame) -> DataFrame:
 def monthly_branch_circulation(txlog: DataFrame) -> DataFrame:
     """Checkouts, renewals, check-ins and distinct borrowers per month and branch.
 
-    Transactions are de-duplicated on ``txid`` (an even shuffle), the counts
-    are map-side combined per month and branch, and distinct borrowers are
-    counted in two balanced steps so a busy branch is not one task.
+    One pass over the log: transactions are de-duplicated on ``txid`` (an
+    even shuffle), counted per month, branch and patron (map-side combined,
+    so a shared card collapses before the shuffle), and those per-patron
+    counts are summed per month and branch, where each patron with a
+    checkout is one row, so distinct borrowers are a plain count.
     """
     rows = once_per_key(
         _dated_branch_rows(txlog).select("txid", TS, "envbranch", "transactiontype", "patronid"), "txid"
-    ).select(month_start(F.col(TS)).alias("month"), F.col("envbranch").alias("branch"), "transactiontype", "patronid")
+    )
     kind = F.col("transactiontype")
-    counts = rows.groupBy("month", "branch").agg(
+    per_patron = rows.groupBy(
+        month_start(F.col(TS)).alias("month"), F.col("envbranch").alias("branch"), "patronid"
+    ).agg(
         F.count_if(kind == F.lit(CHECKOUT)).alias("checkouts"),
         F.count_if(kind == F.lit(RENEWAL)).alias("renewals"),
         F.count_if(kind == F.lit(CHECKIN)).alias("checkins"),
     )
-    borrowers = count_distinct_by(rows.filter(kind == F.lit(CHECKOUT)), ["month", "branch"], "patronid", "patrons")
-    return counts.join(borrowers, ["month", "branch"], "left").select(
-        "month", "branch", "checkouts", "renewals", "checkins",
-        F.coalesce(F.col("patrons"), F.lit(0)).alias("patrons"),
+    return per_patron.groupBy("month", "branch").agg(
+        F.sum("checkouts").alias("checkouts"),
+        F.sum("renewals").alias("renewals"),
+        F.sum("checkins").alias("checkins"),
+        F.count_if(F.col("patronid").isNotNull() & (F.col("checkouts") > 0)).alias("patrons"),
     )
 
 
@@ -375,21 +381,20 @@ def _checkouts_per_item(txlog: DataFrame, start=None, end=None, by_month: bool =
 def checkouts_by_format_month(txlog: DataFrame, copies: DataFrame, bibs: DataFrame, codes: CodeTables) -> DataFrame:
     """Checkouts and distinct titles per month and material format.
 
-    Formats are few, so distinct titles per format are counted in two
-    balanced steps rather than one task per format.
+    Formats are few, so titles are counted in two steps: checkouts per
+    month, format and title first (spread over many tasks), then one row per
+    title counted per month and format.
     """
     per_item = _checkouts_per_item(txlog, by_month=True)
-    titled = (
+    per_title = (
         per_item.join(copies.select("item", "bid"), "item")
         .join(bibs.select("bid", "format"), "bid")
         .join(codes.formats(), "format", "left")
-        .select("month", F.col("format_name").alias("format"), "bid", "n")
+        .groupBy("month", F.col("format_name").alias("format"), "bid")
+        .agg(F.sum("n").alias("n"))
     )
-    checkouts = titled.groupBy("month", "format").agg(F.sum("n").alias("checkouts"))
-    titles = count_distinct_by(titled, ["month", "format"], "bid", "titles")
-    return checkouts.join(titles, [checkouts["month"] == titles["month"],
-                                   checkouts["format"].eqNullSafe(titles["format"])], "left").select(
-        checkouts["month"], checkouts["format"], "checkouts", F.coalesce(F.col("titles"), F.lit(0)).alias("titles")
+    return per_title.groupBy("month", "format").agg(
+        F.sum("n").alias("checkouts"), F.count(F.lit(1)).alias("titles")
     )
 
 

@@ -18,7 +18,6 @@ from circlens.functions.text import (
 )
 from circlens.functions.time import ts_lit
 from circlens.operators.dimensions import CodeTables
-from circlens.operators.rows import count_distinct_by
 from circlens.sources.tables import Tables
 
 RULES = NoticeRules()
@@ -282,15 +281,18 @@ def write_letters(letters: DataFrame, path: str) -> None:
 
 
 def notice_volume_daily(notices: DataFrame) -> DataFrame:
-    """Queued notices and distinct patrons per day, notice type and channel."""
+    """Queued notices and distinct patrons per day, notice type and channel.
+
+    Counted per patron first, then per day, type and channel, so a busy day
+    spreads over many tasks and distinct patrons are a plain count.
+    """
     channel = F.upper(F.regexp_replace(F.col("noticedeliverytype"), r"\s", ""))
-    keyed = notices.select(F.to_date("noticedate").alias("date"), "noticetype", channel.alias("channel"), "patronid")
     keys = ["date", "noticetype", "channel"]
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("notices"))
-    patrons = count_distinct_by(keyed, keys, "patronid", "patrons")
-    cond = [counts[k].eqNullSafe(patrons[k]) for k in keys]
-    return counts.join(patrons, cond, "left").select(
-        *[counts[k] for k in keys], "notices", F.coalesce(F.col("patrons"), F.lit(0)).alias("patrons")
+    per_patron = notices.groupBy(
+        F.to_date("noticedate").alias("date"), "noticetype", channel.alias("channel"), "patronid"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_patron.groupBy(*keys).agg(
+        F.sum("n").alias("notices"), F.count_if(F.col("patronid").isNotNull()).alias("patrons")
     )
 
 

@@ -73,3 +73,28 @@ def test_daily_percentiles_within_bound(spark, sf001):
             assert value in days
             assert sum(1 for n in days if n <= value) / len(days) >= q - 0.01
             assert sum(1 for n in days if n < value) / len(days) <= q + 0.01
+
+
+LARGE_PLAN_EXCHANGES = [
+    ("transit_candidates", transit.transit_candidates_query, 8),
+    ("long_in_transit", transit.long_in_transit_query, 11),
+    ("high_holds", holds.high_holds_query, 5),
+    ("monthly_branch_circulation", circulation.monthly_branch_circulation_query, 3),
+    ("circ_trends", circulation.circ_trends_query, 2),
+]
+
+
+@pytest.mark.parametrize("name,query,most", LARGE_PLAN_EXCHANGES, ids=[p[0] for p in LARGE_PLAN_EXCHANGES])
+def test_shuffles_without_broadcasts_stay_few(spark, sf001, capsys, name, query, most):
+    """With broadcasts off, as for tables too big to broadcast, the shuffle count stays bounded."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = query(spark, sf001)
+        df.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    shuffles = plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
+    assert shuffles <= most, f"{name}: {shuffles} shuffles"
