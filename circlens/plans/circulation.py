@@ -160,14 +160,6 @@ def run_circ_trends_backfill(spark: SparkSession, data_dir: str, history_path: s
 
 # -------------------------------------------------------------- heat maps ---
 
-def _grid_cells() -> Column:
-    """All 168 (hour, day) cells as an array of structs."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(167)),
-        lambda i: F.struct((i / 7).cast("int").alias("hour"), (i % 7 + 1).cast("int").alias("day")),
-    )
-
-
 def _trend_rows(trends: DataFrame, start: dt.date | None, end: dt.date | None, branch: int | None) -> DataFrame:
     df = trends
     if start is not None:
@@ -179,47 +171,50 @@ def _trend_rows(trends: DataFrame, start: dt.date | None, end: dt.date | None, b
     return df
 
 
-def _linear_intensity(total: Column, w: Window) -> Column:
-    lo, hi = F.min(total).over(w), F.max(total).over(w)
-    return F.when(hi > lo, (total - lo) / (hi - lo)).otherwise(F.lit(0.0)).cast("double")
+def _dense_grids(trends: DataFrame, keys: list[str]) -> DataFrame:
+    """One 168-cell hour x weekday grid per group of ``keys`` (one grid when empty).
+
+    The cell sums of a group (at most 168) are gathered into a map in the
+    same aggregate, the dense grid is read out of it cell by cell, and the
+    minimum and maximum come from that array, so there is neither a join
+    against a generated grid nor a window.
+    """
+    sums = trends.groupBy(*keys, "hour", "day").agg(F.sum("transactions").alias("total"))
+    cell = F.col("hour") * 7 + F.col("day") - 1
+    grids = sums.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(cell.alias("cell"), F.col("total")))).alias("cells")
+    )
+    totals = F.transform(
+        F.sequence(F.lit(0), F.lit(167)),
+        lambda i: F.coalesce(F.try_element_at(F.col("cells"), i), F.lit(0)).cast("bigint"),
+    )
+    grids = grids.select(*keys, totals.alias("totals")).select(
+        *keys, "totals", F.array_min("totals").alias("lo"), F.array_max("totals").alias("hi")
+    )
+    exploded = grids.select(*keys, "lo", "hi", F.posexplode("totals").alias("pos", "total"))
+    intensity = F.when(F.col("hi") > F.col("lo"), (F.col("total") - F.col("lo")) / (F.col("hi") - F.col("lo")))
+    return exploded.select(
+        *keys,
+        (F.col("pos") / 7).cast("int").alias("hour"),
+        (F.col("pos") % 7 + 1).cast("int").alias("day"),
+        "total",
+        F.coalesce(intensity, F.lit(0.0)).cast("double").alias("intensity"),
+    )
 
 
 def circ_heat_map(trends: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
                   branch: int | None = None) -> DataFrame:
     """Hour x weekday busyness over an inclusive date range, with a 0-1 intensity.
 
-    The 168 cells come from one generated row exploded in place, the sums
-    from one aggregate; the min/max window runs over those 168 rows only.
+    Always 168 rows; cells without trend rows are 0, and a flat grid has
+    intensity 0 everywhere.
     """
-    sums = (
-        _trend_rows(trends, start, end, branch)
-        .groupBy("hour", "day")
-        .agg(F.sum("transactions").alias("total"))
-    )
-    spark = trends.sparkSession
-    grid = spark.range(1).select(F.explode(_grid_cells()).alias("c")).select("c.hour", "c.day")
-    df = grid.join(sums, ["hour", "day"], "left").withColumn(
-        "total", F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
-    )
-    return df.select("hour", "day", "total", _linear_intensity(F.col("total"), Window.partitionBy()).alias("intensity"))
+    return _dense_grids(_trend_rows(trends, start, end, branch), [])
 
 
 def branch_heat_maps(trends: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """One 168-cell heat map per branch, each scaled within its own cells."""
-    sums = (
-        _trend_rows(trends, start, end, None)
-        .groupBy("branch", "hour", "day")
-        .agg(F.sum("transactions").alias("total"))
-    )
-    branches = sums.select("branch").distinct()
-    grid = branches.select("branch", F.explode(_grid_cells()).alias("c")).select("branch", "c.hour", "c.day")
-    df = grid.join(sums, ["branch", "hour", "day"], "left").withColumn(
-        "total", F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
-    )
-    return df.select(
-        "branch", "hour", "day", "total",
-        _linear_intensity(F.col("total"), Window.partitionBy("branch")).alias("intensity"),
-    )
+    return _dense_grids(_trend_rows(trends, start, end, None), ["branch"])
 
 
 def heat_intensity_midpoint(heat_map: DataFrame, p: float = 0.5) -> DataFrame:
@@ -495,13 +490,18 @@ WHERE l.last_activity IS NULL OR l.last_activity < TIMESTAMP '2024-07-01 00:00:0
 """
 
 
-def last_checkout_per_copy(copies: DataFrame, txlog: DataFrame) -> DataFrame:
-    """Latest checkout of each copy, falling back to its status date."""
-    last = (
+def latest_checkouts(txlog: DataFrame) -> DataFrame:
+    """Latest checkout time per copy barcode in the log (a map-side-combined maximum)."""
+    return (
         txlog.filter((F.col("transactiontype") == F.lit(CHECKOUT)) & F.col("item").isNotNull())
         .groupBy("item")
         .agg(F.max(TS).alias("last_checkout"))
     )
+
+
+def last_checkout_per_copy(copies: DataFrame, txlog: DataFrame) -> DataFrame:
+    """Latest checkout of each copy, falling back to its status date."""
+    last = latest_checkouts(txlog)
     return copies.select("item", "statusdate").join(last, "item", "left").select(
         "item", "last_checkout", F.coalesce(F.col("last_checkout"), F.col("statusdate")).alias("last_activity")
     )
@@ -620,16 +620,20 @@ def late_arrival_audit(txlog: DataFrame, lag: dt.timedelta = dt.timedelta(days=1
 
     ``high`` is the running maximum event time over all earlier ``txid``s.  A
     single ordered window would put the whole log in one task, so the prefix
-    maximum is computed in two levels: ``txid`` ranges of ``bucket_width``
-    (each bucket holds at most that many distinct ids), an exclusive running
-    max inside each bucket, and an exclusive running max over the small
-    per-bucket maxima.
+    maximum is computed in two levels over ``txid`` ranges of
+    ``bucket_width`` (each bucket holds at most that many distinct ids): an
+    exclusive running maximum inside each bucket, and an exclusive running
+    maximum over the per-bucket maxima.  The per-bucket maxima come straight
+    from a two-column scan with a map-side-combined ``max`` (repeated rows
+    cannot change a maximum), so the log is de-duplicated and shuffled by
+    bucket only once.
     """
-    rows = once_per_key(txlog.filter(F.col(TS).isNotNull()).select("txid", TS), "txid")
-    rows = rows.withColumn("bucket", F.floor(F.col("txid") / F.lit(bucket_width)))
+    bucket = F.floor(F.col("txid") / F.lit(bucket_width))
+    dated = txlog.filter(F.col(TS).isNotNull()).select("txid", TS)
+    rows = once_per_key(dated, "txid").withColumn("bucket", bucket)
     inside = Window.partitionBy("bucket").orderBy("txid").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("local_high", F.max(TS).over(inside))
-    per_bucket = rows.groupBy("bucket").agg(F.max(TS).alias("bucket_high"))
+    per_bucket = dated.groupBy(bucket.alias("bucket")).agg(F.max(TS).alias("bucket_high"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("bucket", F.max("bucket_high").over(before).alias("carried_high"))
     high = F.greatest(F.col("local_high"), F.col("carried_high"))

@@ -20,7 +20,7 @@ from circlens.functions.text import strip_ws
 from circlens.functions.time import elapsed_days, ts_lit
 from circlens.operators.dimensions import CodeTables
 from circlens.operators.rows import Bound, code_list_filter, date_range_filter
-from circlens.plans.circulation import last_checkout_per_copy
+from circlens.plans.circulation import latest_checkouts
 from circlens.sources.tables import Tables
 
 def publication_year(publishingdate: Column) -> Column:
@@ -99,8 +99,11 @@ def copies_by_dates(copies: DataFrame, creationdate: tuple[Bound, Bound] = (None
 COPIES_BY_DATES_SQL = "SELECT item, creationdate, statusdate, editdate FROM copies"
 
 
-def _ordinary_copies(copies: DataFrame, bibs: DataFrame) -> DataFrame:
-    ordinary = bibs.filter((F.col("bibtype") == 0) & (F.col("acqtype") == 0)).select("bid", "publishingdate")
+def _ordinary_copies(copies: DataFrame, bibs: DataFrame, *title_cols: str) -> DataFrame:
+    """Copies of titles with bibtype 0 and acqtype 0, with the title columns asked for."""
+    ordinary = bibs.filter((F.col("bibtype") == 0) & (F.col("acqtype") == 0)).select(
+        "bid", "publishingdate", *title_cols
+    )
     return copies.join(ordinary, "bid")
 
 
@@ -186,9 +189,14 @@ def weeding_flag(as_of: dt.datetime, params: WeedingFlagParams = WeedingFlagPara
 
 
 def _flag_inputs(copies: DataFrame, bibs: DataFrame, txlog: DataFrame, codes: CodeTables,
-                 as_of: dt.datetime) -> DataFrame:
-    base = _ordinary_copies(copies, bibs)
-    last = last_checkout_per_copy(copies, txlog).select("item", "last_checkout")
+                 as_of: dt.datetime, *title_cols: str) -> DataFrame:
+    """Ordinary copies with status name, last activity, age and publication year.
+
+    The last checkout is aggregated from the log alone and joined once, so
+    the copies are read a single time.
+    """
+    base = _ordinary_copies(copies, bibs, *title_cols)
+    last = latest_checkouts(txlog)
     pub = publication_year(F.col("publishingdate"))
     return (
         base.join(last, "item", "left")
@@ -235,11 +243,12 @@ FROM c
 """
 
 
-def weeding_flag_summary(copies: DataFrame, flags: DataFrame) -> DataFrame:
+def weeding_flag_summary(copies: DataFrame, bibs: DataFrame, txlog: DataFrame, codes: CodeTables,
+                         as_of: dt.datetime = DEFAULT_AS_OF,
+                         params: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
     """Copies per owning branch and advisory flag (NULL flag: nothing to flag)."""
-    return flags.join(copies.select("item", "owningbranch"), "item").groupBy("owningbranch", "flag").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    df = _flag_inputs(copies, bibs, txlog, codes, as_of)
+    return df.groupBy("owningbranch", weeding_flag(as_of, params).alias("flag")).agg(F.count(F.lit(1)).alias("copies"))
 
 
 WEEDING_FLAG_SUMMARY_SQL = f"""
@@ -262,12 +271,10 @@ def collection_check(copies: DataFrame, bibs: DataFrame, txlog: DataFrame, codes
     """
     filtered = date_range_filter(copies, dates or {})
     filtered = code_list_filter(filtered, code_lists or {})
-    df = _flag_inputs(filtered, bibs, txlog, codes, as_of).withColumns(_ages(as_of))
+    df = _flag_inputs(filtered, bibs, txlog, codes, as_of, "author", "title", "isbn", "upc").withColumns(_ages(as_of))
     df = df.filter(weeding_predicate(weeding, as_of))
-    details = bibs.select("bid", "author", "title", "isbn", "upc")
     out = (
-        df.join(details, "bid")
-        .join(codes.branches("branch", branch_code="code"), "branch")
+        df.join(codes.branches("branch", branch_code="code"), "branch")
         .join(codes.locations("location", location_name="name"), "location")
         .join(codes.media("media", media_code="code"), "media")
         .filter(F.col("status_name").isNotNull())
@@ -377,7 +384,7 @@ def weeding_flags_query(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 def weeding_flag_summary_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                                params: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
     t = Tables(spark, data_dir)
-    return weeding_flag_summary(t.copies, weeding_flags(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, params))
+    return weeding_flag_summary(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, params)
 
 
 def collection_check_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
