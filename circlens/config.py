@@ -184,6 +184,3 @@ ORDER_AGE_OLDEST = "181+"
 # Location turnover bands.
 TURNOVER_HIGH = 1.0
 TURNOVER_LOW = 0.6
-
-# Dimension tables are joined by broadcast only up to this many rows.
-MAX_BROADCAST_ROWS = 100_000

@@ -1,9 +1,12 @@
 """Code dimensions: status, branch, location, media, format and vendor lookups.
 
-All code kinds share one small table, ``codes``.  Joins against it are
-broadcast, but only after its size has been checked at run time; above the
-limit the lookups fall back to ordinary shuffled joins so a grown code table
-can never overwhelm executors.
+All code kinds share one small table, ``codes``.  By default the lookups are
+plain joins and Spark's planner decides: it broadcasts a side only when its
+size from the file statistics is under ``spark.sql.autoBroadcastJoinThreshold``
+(and adaptive execution re-checks the real size at run time), otherwise it
+shuffles.  That check needs no extra job.  Callers that want the broadcast
+forced can pass ``max_rows``: the table is then counted once, up to that
+limit, and hinted only if it fits.
 """
 
 from __future__ import annotations
@@ -11,22 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circlens.config import MAX_BROADCAST_ROWS
-
 
 class CodeTables:
     """Typed lookups carved out of the ``codes`` table.
 
-    The size check runs once per instance; every lookup derived from it
-    inherits the decision.
+    ``max_rows`` switches on an explicit broadcast hint behind a row count;
+    without it, Spark's size-based join planning decides.
     """
 
-    def __init__(self, codes: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, codes: DataFrame, max_rows: int | None = None):
         self.codes = codes
-        self.small = codes.limit(max_rows + 1).count() <= max_rows
+        self.force = max_rows is not None and codes.limit(max_rows + 1).count() <= max_rows
 
     def _dim(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
+        return F.broadcast(df) if self.force else df
 
     def kind(self, kind: str) -> DataFrame:
         return self.codes.filter(F.col("kind") == F.lit(kind))

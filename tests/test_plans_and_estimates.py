@@ -46,6 +46,24 @@ def test_code_lookups_are_broadcast(spark, sf001, capsys):
     assert plan.count("BroadcastHashJoin") >= 5
 
 
+def test_code_lookups_fall_back_to_shuffles_above_the_size_limit(spark, sf001, capsys):
+    from circlens.operators.dimensions import CodeTables
+    from circlens.sources.tables import Tables
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        t = Tables(spark, sf001)
+        plain = _plan(collection.enrich_copies(t.copies, t.bibs, CodeTables(t.codes)), capsys)
+        forced = _plan(collection.enrich_copies(t.copies, t.bibs, CodeTables(t.codes, max_rows=1000)), capsys)
+        refused = _plan(collection.enrich_copies(t.copies, t.bibs, CodeTables(t.codes, max_rows=10)), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "BroadcastHashJoin" not in plain and "SortMergeJoin" in plain
+    assert forced.count("BroadcastHashJoin") >= 5
+    assert "BroadcastHashJoin" not in refused
+
+
 def test_approx_patrons_within_bound(spark, sf001):
     exact = {(r["month"], r["branch"]): r["patrons"] for r in
              circulation.monthly_branch_circulation_query(spark, sf001).collect()}
@@ -86,8 +104,11 @@ LARGE_PLAN_EXCHANGES = [
 
 @pytest.mark.parametrize("name,query,most", LARGE_PLAN_EXCHANGES, ids=[p[0] for p in LARGE_PLAN_EXCHANGES])
 def test_shuffles_without_broadcasts_stay_few(spark, sf001, capsys, name, query, most):
-    """With broadcasts off, as for tables too big to broadcast, the shuffle count stays bounded."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Only tables as small as the code table are broadcast, as on a cluster where every
+    other table is far too big; the shuffle count stays bounded."""
+    import os
+    limit = os.path.getsize(os.path.join(sf001, "codes.parquet")) + 1024
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(limit))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         df = query(spark, sf001)
