@@ -50,8 +50,8 @@ def enrich_copies(copies: DataFrame, bibs: DataFrame, codes: CodeTables) -> Data
     """Copies with title, status name, branch codes, location and media names.
 
     A copy whose title or any code is unknown is dropped (inner joins).  The
-    code lookups are broadcast after a size check, so the copy side is never
-    shuffled for them.
+    code lookups are small enough for Spark's planner to broadcast, so the
+    copy side is not shuffled for them.
     """
     return (
         copies.select("item", "bid", "status", F.col("branch").alias("branchnum"), "owningbranch",
