@@ -69,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--quarantine", required=True)
     job("normalize-copies", as_of=False).add_argument("--out", required=True)
+    p = job("compact-circ-trends", data=False, as_of=False)
+    p.add_argument("--out", required=True, help="output folder of stream-circ-trends")
+    p.add_argument("--compacted", required=True)
     for name in ("stream-circ-trends", "stream-log-alerts"):
         p = job(name, data=False, as_of=False)
         p.add_argument("--source", required=True, help="landing folder of arriving files")
@@ -129,6 +132,8 @@ def run(spark, args) -> None:
         q = trends_stream.start_circ_trends_stream(spark, args.source, args.out, args.checkpoint, args.delay,
                                                    available_now=args.once, processing_time=None if args.once else "1 minute")
         q.awaitTermination()
+    elif args.job == "compact-circ-trends":
+        print(f"compacted up to batch {trends_stream.compact_windows(spark, args.out, args.compacted)}")
     elif args.job == "stream-log-alerts":
         q = log_alerts.start_log_alert_stream(spark, args.source, args.out, args.checkpoint, available_now=args.once,
                                               processing_time=None if args.once else "5 minutes")

@@ -85,13 +85,37 @@ def start_circ_trends_stream(spark: SparkSession, source: str, output: str, chec
     return writer.start()
 
 
-def current_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The latest published value of every window."""
-    return latest_per_key_by_batch(read_batches(spark, output), WINDOW_KEYS).select(
+def current_windows(spark: SparkSession, output: str, compacted: str | None = None) -> DataFrame:
+    """The latest published value of every window.
+
+    With ``compacted`` (written by :func:`compact_windows`), only batches newer
+    than the compaction are read on top of it, so readers do not slow down
+    as the stream runs; older batch folders can then be retired by the
+    deployment's retention policy.
+    """
+    batches = read_batches(spark, output)
+    if compacted is not None:
+        base = spark.read.parquet(compacted)
+        upto = base.agg(F.max("batch_id")).head()[0]
+        if upto is not None:
+            batches = base.unionByName(batches.filter(F.col("batch_id") > F.lit(upto)))
+    return latest_per_key_by_batch(batches, WINDOW_KEYS).select(
         "window_start", "window_end", "branch", "transactions"
     )
 
 
+def compact_windows(spark: SparkSession, output: str, compacted: str) -> int:
+    """Write the current value of every window, tagged with the newest batch id, to ``compacted``.
+
+    Returns that batch id.  The stream's own folders are left as they are.
+    """
+    batches = read_batches(spark, output)
+    upto = batches.agg(F.max("batch_id")).head()[0]
+    current = latest_per_key_by_batch(batches.filter(F.col("batch_id") <= F.lit(upto)), WINDOW_KEYS)
+    current.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(compacted)
+    return int(upto)
+
+
 def stream_circ_trends_query(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
     """Run the stream over the transaction extract in ``data_dir`` to completion and return its windows."""
     folder = run_folder(spark, "stream_circ_trends")

@@ -56,6 +56,17 @@ def test_stream_counts_restart_and_late_rows(spark, scratch):
     _run_trends(spark, landing, out, ckpt)
     assert _windows(spark, out)[("2024-06-01 09:00:00", 3)] in (2, 3)
 
+    # Compaction: the compacted table plus newer batches give the same answer as all batches.
+    compacted = os.path.join(scratch, "compacted")
+    upto = trends_stream.compact_windows(spark, out, compacted)
+    _land(spark, landing, "f5", [_tx(9, "2024-06-01 14:30:00", "F")], "txlog")
+    _run_trends(spark, landing, out, ckpt)
+    full = {(str(r["window_start"]), r["branch"]): r["transactions"]
+            for r in trends_stream.current_windows(spark, out).collect()}
+    merged = {(str(r["window_start"]), r["branch"]): r["transactions"]
+              for r in trends_stream.current_windows(spark, out, compacted).collect()}
+    assert merged == full and full[("2024-06-01 14:00:00", 3)] == 2 and upto >= 0
+
 
 def _msg(mid, subject, body, ts="2024-06-30 08:00:00", label="email-logs"):
     # Made-up log message for the test.
