@@ -27,3 +27,23 @@ def test_jobs_write_their_outputs(spark, scratch, sf0001):
          "--idle-months", "12")
     df = spark.read.parquet(out)
     assert {r["parameters"] for r in df.select("parameters").distinct().collect()} <= {"idle_months=12.0, status=['S', 'C']"}
+
+
+def test_ingest_stream_and_compaction_commands(spark, scratch, sf0001):
+    table, bad = os.path.join(scratch, "txlog"), os.path.join(scratch, "bad")
+    _run(spark, "ingest-txlog", "--extract", os.path.join(sf0001, "txlog.parquet"), "--table", table,
+         "--quarantine", bad)
+    assert spark.read.parquet(table).count() > 0
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(os.path.join(sf0001, "txlog.parquet")).write.parquet(os.path.join(landing, "part1"))
+    out, ckpt, compacted = (os.path.join(scratch, n) for n in ("hourly", "ckpt", "compacted"))
+    _run(spark, "stream-circ-trends", "--source", os.path.join(landing, "*"), "--out", out, "--checkpoint", ckpt,
+         "--once")
+    _run(spark, "compact-circ-trends", "--out", out, "--compacted", compacted)
+    assert spark.read.parquet(compacted).count() == spark.read.parquet(out).count() > 0
+    mail_landing = os.path.join(scratch, "mail")
+    spark.read.parquet(os.path.join(sf0001, "mail_log.parquet")).write.parquet(os.path.join(mail_landing, "part1"))
+    alerts = os.path.join(scratch, "alerts")
+    _run(spark, "stream-log-alerts", "--source", os.path.join(mail_landing, "*"), "--out", alerts,
+         "--checkpoint", os.path.join(scratch, "ckpt2"), "--once")
+    assert os.path.exists(alerts)
