@@ -112,8 +112,6 @@ CLEAN_TXLOG = _struct(
     ("envcode", StringType()), ("event_date", DateType()),
 )
 
-ALERTS = _struct(("message_id", LongType()), ("thread_id", LongType()), ("label", StringType()))
-
 TABLES: dict[str, StructType] = {
     "bibs": BIBS,
     "copies": COPIES,
