@@ -1,18 +1,18 @@
 """Log-monitor checks applied to each monitoring message as it arrives.
 
-The stream itself keeps no state: every message is parsed and checked in
-its micro-batch.  Exactly-once alerts come from the sink: a batch first
-drops repeats inside itself, then drops messages already alerted on by
-earlier batches (an anti-join on ``message_id``), and writes its alerts to
-its own batch folder, so a re-executed batch replaces rather than repeats.
-A repeated message may arrive at any time later and still raise nothing.
+Repeated deliveries are dropped by the stream itself: a ``dropDuplicates``
+on ``message_id`` keeps the ids seen so far in the checkpointed state
+store, so a repeat is dropped whenever it arrives, also after a restart.
+The state grows with the number of distinct monitoring messages, which is
+small (a few runs a day).  Each micro-batch's alerts go to their own batch
+folder with overwrite, so a batch Spark re-executes after a failure
+replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,21 +37,14 @@ def read_mail_stream(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
-def alerts_for_batch(messages: DataFrame, rules: LogRules = RULES) -> DataFrame:
-    """Alerts raised by the monitoring messages of one batch, once per message."""
-    mine = messages.filter(F.col("label") == F.lit(rules.label)).dropDuplicates(["message_id"])
-    return message_alerts(mine, rules)
+def monitoring_messages(messages: DataFrame, rules: LogRules = RULES) -> DataFrame:
+    """Messages under the monitoring label, each ``message_id`` once (stateful on a stream)."""
+    return messages.filter(F.col("label") == F.lit(rules.label)).dropDuplicates(["message_id"])
 
 
-def publish_alerts(alerts: DataFrame, output: str, batch_id: int) -> None:
-    """Write a batch's alerts, skipping messages alerted on by earlier batches."""
-    spark = alerts.sparkSession
-    try:
-        earlier = spark.read.parquet(output).filter(F.col("batch_id") < F.lit(batch_id))
-        alerts = alerts.join(earlier.select("message_id").distinct(), "message_id", "left_anti")
-    except AnalysisException:
-        pass
-    write_batch(alerts.select("message_id", "thread_id", "label"), output, batch_id)
+def publish_alerts(messages: DataFrame, output: str, batch_id: int, rules: LogRules = RULES) -> None:
+    """Check one micro-batch of new messages and write its alerts to the batch's folder."""
+    write_batch(message_alerts(messages, rules).select("message_id", "thread_id", "label"), output, batch_id)
 
 
 def start_log_alert_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -59,10 +52,10 @@ def start_log_alert_stream(spark: SparkSession, source: str, output: str, checkp
                            available_now: bool = False, processing_time: str | None = None,
                            rules: LogRules = RULES) -> StreamingQuery:
     """Start the alert stream; progress lives in ``checkpoint``, alerts in ``output``."""
-    messages = read_mail_stream(spark, source, glob, max_files_per_trigger)
+    messages = monitoring_messages(read_mail_stream(spark, source, glob, max_files_per_trigger), rules)
     writer = (
         messages.writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: publish_alerts(alerts_for_batch(df, rules), output, batch_id))
+        .foreachBatch(lambda df, batch_id: publish_alerts(df, output, batch_id, rules))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
