@@ -30,6 +30,7 @@ def _strs(text: str | None) -> list[str] | None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Arguments of every job."""
     parser = argparse.ArgumentParser(prog="circlens")
     sub = parser.add_subparsers(dest="job", required=True)
 
@@ -85,12 +86,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, start a session and run the job."""
     args = build_parser().parse_args(argv)
     spark = build_session(f"circlens-{args.job}")
     run(spark, args)
 
 
 def run(spark, args) -> None:
+    """Run the parsed job on ``spark``."""
     from circlens.plans import circulation, collection, holds, ingest, isbn, monitoring, notices, transit, vendors
     from circlens.streaming import circ_trends as trends_stream
     from circlens.streaming import log_alerts

@@ -42,6 +42,7 @@ def digits_below(digits: Column, limit: int) -> Column:
 
 
 def contains_ignore_case(body: Column, marker: str) -> Column:
+    """Whether ``body`` contains ``marker``, ignoring case."""
     return F.lower(body).contains(marker.lower())
 
 

@@ -56,6 +56,7 @@ def _sql_window(start, end) -> str:
 
 
 def ts_text(value) -> str:
+    """A date or datetime as SQL timestamp text."""
     if isinstance(value, dt.datetime):
         return value.isoformat(sep=" ")
     return f"{value} 00:00:00"
@@ -94,6 +95,7 @@ def circ_trends(txlog: DataFrame, start: dt.date | None, end: dt.date | None,
 
 
 def circ_trends_sql(start, end) -> str:
+    """Expected-result SQL of ``circ_trends`` for a window (``None`` leaves a side open)."""
     return f"""
 SELECT CAST(systemtimestamp AS DATE) AS date, CAST(dayofweek(systemtimestamp) + 1 AS INTEGER) AS day,
   CAST(hour(systemtimestamp) AS INTEGER) AS hour, envbranch AS branch,
@@ -661,22 +663,26 @@ FROM h WHERE systemtimestamp < high - INTERVAL 1 DAY GROUP BY 1
 # ------------------------------------------------------------- loaders ---
 
 def circ_trends_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``circ_trends`` over the extracts in ``data_dir``, with default parameters."""
     start, end = default_trend_window(as_of)
     return circ_trends(Tables(spark, data_dir).txlog, start, end)
 
 
 def circ_trends_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``circ_trends_backfill`` over the extracts in ``data_dir``, with default parameters."""
     return circ_trends_backfill(Tables(spark, data_dir).txlog)
 
 
 def circ_heat_map_query(spark: SparkSession, data_dir: str, start: dt.date | None = None,
                         end: dt.date | None = None, branch: int | None = None) -> DataFrame:
+    """``circ_heat_map`` over the extracts in ``data_dir``, with default parameters."""
     trends = trends_for_dates(Tables(spark, data_dir).txlog, start, end)
     return circ_heat_map(trends, start, end, branch)
 
 
 def branch_heat_maps_query(spark: SparkSession, data_dir: str, start: dt.date | None = None,
                            end: dt.date | None = None) -> DataFrame:
+    """``branch_heat_maps`` over the extracts in ``data_dir``, with default parameters."""
     trends = trends_for_dates(Tables(spark, data_dir).txlog, start, end)
     return branch_heat_maps(trends, start, end)
 
@@ -684,62 +690,75 @@ def branch_heat_maps_query(spark: SparkSession, data_dir: str, start: dt.date |
 def heat_intensity_midpoint_query(spark: SparkSession, data_dir: str, start: dt.date | None = None,
                                   end: dt.date | None = None, branch: int | None = None,
                                   p: float = 0.5) -> DataFrame:
+    """``heat_intensity_midpoint`` over the extracts in ``data_dir``, with default parameters."""
     return heat_intensity_midpoint(circ_heat_map_query(spark, data_dir, start, end, branch), p)
 
 
 def monthly_branch_circulation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``monthly_branch_circulation`` over the extracts in ``data_dir``, with default parameters."""
     return monthly_branch_circulation(Tables(spark, data_dir).txlog)
 
 
 def approx_patrons_per_branch_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``approx_patrons_per_branch_month`` over the extracts in ``data_dir``, with default parameters."""
     return approx_patrons_per_branch_month(Tables(spark, data_dir).txlog)
 
 
 def daily_checkout_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``daily_checkout_percentiles`` over the extracts in ``data_dir``, with default parameters."""
     return daily_checkout_percentiles(Tables(spark, data_dir).txlog)
 
 
 def checkouts_by_format_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``checkouts_by_format_month`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return checkouts_by_format_month(t.txlog, t.copies, t.bibs, CodeTables(t.codes))
 
 
 def top_titles_by_checkouts_query(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                                   end: dt.datetime | None = None, k: int = 100) -> DataFrame:
+    """``top_titles_by_checkouts`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return top_titles_by_checkouts(t.txlog, t.copies, t.bibs, start, end, k)
 
 
 def patron_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``patron_activity`` over the extracts in ``data_dir``, with default parameters."""
     return patron_activity(Tables(spark, data_dir).txlog)
 
 
 def dormant_patrons_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                           days: int = 180) -> DataFrame:
+    """``dormant_patrons`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return dormant_patrons(t.patrons, t.txlog, as_of, days)
 
 
 def last_checkout_per_copy_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``last_checkout_per_copy`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return last_checkout_per_copy(t.copies, t.txlog)
 
 
 def transit_routes_query(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                          end: dt.datetime | None = None) -> DataFrame:
+    """``transit_routes`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return transit_routes(t.txlog, t.copies, start, end)
 
 
 def hold_pickups_by_branch_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``hold_pickups_by_branch_month`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return hold_pickups_by_branch_month(t.title_holds, t.txlog)
 
 
 def checkout_ownership_flow_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``checkout_ownership_flow`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return checkout_ownership_flow(t.txlog, t.copies)
 
 
 def late_arrival_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``late_arrival_audit`` over the extracts in ``data_dir``, with default parameters."""
     return late_arrival_audit(Tables(spark, data_dir).txlog)

@@ -351,38 +351,45 @@ GROUP BY c.owningbranch, c.status, s.name
 
 
 def publication_years_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``publication_years`` over the extracts in ``data_dir``, with default parameters."""
     return publication_years(Tables(spark, data_dir).bibs)
 
 
 def enrich_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``enrich_copies`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return enrich_copies(t.copies, t.bibs, CodeTables(t.codes))
 
 
 def copies_by_codes_query(spark: SparkSession, data_dir: str, statuses=None, branches=None, locations=None,
                           media=None) -> DataFrame:
+    """``copies_by_codes`` over the extracts in ``data_dir``, with default parameters."""
     return copies_by_codes(Tables(spark, data_dir).copies, statuses, branches, locations, media)
 
 
 def copies_by_dates_query(spark: SparkSession, data_dir: str, creationdate=(None, None), statusdate=(None, None),
                           editdate=(None, None)) -> DataFrame:
+    """``copies_by_dates`` over the extracts in ``data_dir``, with default parameters."""
     return copies_by_dates(Tables(spark, data_dir).copies, creationdate, statusdate, editdate)
 
 
 def weeding_candidates_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                              params: WeedingParams = WeedingParams()) -> DataFrame:
+    """``weeding_candidates`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return weeding_candidates(t.copies, t.bibs, as_of, params)
 
 
 def weeding_flags_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                         params: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
+    """``weeding_flags`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return weeding_flags(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, params)
 
 
 def weeding_flag_summary_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                                params: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
+    """``weeding_flag_summary`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return weeding_flag_summary(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, params)
 
@@ -390,15 +397,18 @@ def weeding_flag_summary_query(spark: SparkSession, data_dir: str, as_of: dt.dat
 def collection_check_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                            dates=None, code_lists=None, weeding: WeedingParams = WeedingParams(),
                            flags: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
+    """``collection_check`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return collection_check(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, dates, code_lists, weeding, flags)
 
 
 def location_turnover_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``location_turnover`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return location_turnover(t.copies, CodeTables(t.codes))
 
 
 def collection_status_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``collection_status_summary`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return collection_status_summary(t.copies, CodeTables(t.codes))

@@ -515,67 +515,81 @@ def run_high_holds(spark: SparkSession, data_dir: str, snapshots_path: str,
 
 
 def active_holds_per_title_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``active_holds_per_title`` over the extracts in ``data_dir``, with default parameters."""
     return active_holds_per_title(Tables(spark, data_dir).title_holds)
 
 
 def orphan_title_holds_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``orphan_title_holds`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return orphan_title_holds(t.title_holds, t.bibs)
 
 
 def holdable_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``holdable_copies`` over the extracts in ``data_dir``, with default parameters."""
     return holdable_copies(Tables(spark, data_dir).copies)
 
 
 def copies_on_order_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``copies_on_order`` over the extracts in ``data_dir``, with default parameters."""
     return copies_on_order(Tables(spark, data_dir).order_lines)
 
 
 def newest_copy_per_title_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``newest_copy_per_title`` over the extracts in ``data_dir``, with default parameters."""
     return newest_copy_per_title(Tables(spark, data_dir).copies)
 
 
 def received_not_catalogued_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``received_not_catalogued`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return received_not_catalogued(t.order_lines, t.copies)
 
 
 def placeholder_pending_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``placeholder_pending`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return placeholder_pending(t.copies, t.order_lines)
 
 
 def stale_placeholders_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                              days: int = 30) -> DataFrame:
+    """``stale_placeholders`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return stale_placeholders(t.copies, t.bibs, as_of, days)
 
 
 def title_supply_demand_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``title_supply_demand`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return title_supply_demand(t.bibs, t.title_holds, t.copies, t.order_lines)
 
 
 def format_thresholds_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``format_thresholds`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return format_thresholds(t.bibs, CodeTables(t.codes))
 
 
 def high_holds_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``high_holds`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return high_holds(t.bibs, t.title_holds, t.copies, t.order_lines, CodeTables(t.codes))
 
 
 def high_holds_placeholder_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``high_holds_placeholder`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return high_holds_placeholder(t.bibs, t.title_holds, t.copies, t.order_lines, CodeTables(t.codes))
 
 
 def hold_queue_age_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``hold_queue_age`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return hold_queue_age(t.title_holds, t.bibs, as_of)
 
 
 def branch_hold_pressure_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``branch_hold_pressure`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return branch_hold_pressure(t.title_holds, t.copies)

@@ -154,8 +154,10 @@ def reporting_view_snapshot_query(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def ingest_txlog_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ingest_txlog`` over the extracts in ``data_dir``, with default parameters."""
     return clean_transactions(Tables(spark, data_dir).txlog)
 
 
 def normalize_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``normalize_copies`` over the extracts in ``data_dir``, with default parameters."""
     return normalize_copies(Tables(spark, data_dir).copies)

@@ -56,6 +56,7 @@ def prefix_matches(probes: DataFrame, tags: DataFrame, probe_col: str = "probe",
 
 
 def identifier_tags(bibs: DataFrame) -> DataFrame:
+    """``(bid, worddata)`` of every ISBN, UPC and publisher-number tag."""
     return catalog_tags(bibs).filter(F.col("tagnumber").isin(*IDENTIFIER_TAGS)).select("bid", "worddata")
 
 
@@ -122,20 +123,24 @@ WHERE isbn IS NOT NULL AND isbn <> '' GROUP BY isbn HAVING COUNT(*) >= 2
 
 
 def catalog_tags_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``catalog_tags`` over the extracts in ``data_dir``, with default parameters."""
     return catalog_tags(Tables(spark, data_dir).bibs)
 
 
 def isbn_tag_matches_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``isbn_tag_matches`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return isbn_tag_matches(t.isbn_checklist, t.bibs)
 
 
 def isbn_check_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``isbn_check`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return isbn_check(t.isbn_checklist, t.bibs)
 
 
 def duplicate_isbn_titles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``duplicate_isbn_titles`` over the extracts in ``data_dir``, with default parameters."""
     return duplicate_isbn_titles(Tables(spark, data_dir).bibs)
 
 

@@ -196,24 +196,30 @@ SELECT message_id, thread_id, label FROM x
 
 
 def read_mail_log_query(spark: SparkSession, data_dir: str, label: str = RULES.label) -> DataFrame:
+    """``read_mail_log`` over the extracts in ``data_dir``, with default parameters."""
     return read_mail_log(Tables(spark, data_dir).mail_log, label)
 
 
 def log_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``log_metrics`` over the extracts in ``data_dir``, with default parameters."""
     return log_metrics(Tables(spark, data_dir).mail_log)
 
 
 def notice_run_checks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``notice_run_checks`` over the extracts in ``data_dir``, with default parameters."""
     return notice_run_checks(Tables(spark, data_dir).mail_log)
 
 
 def bounce_run_checks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``bounce_run_checks`` over the extracts in ``data_dir``, with default parameters."""
     return bounce_run_checks(Tables(spark, data_dir).mail_log)
 
 
 def recent_threads_query(spark: SparkSession, data_dir: str, label: str = RULES.label, k: int = 4) -> DataFrame:
+    """``recent_threads`` over the extracts in ``data_dir``, with default parameters."""
     return recent_threads(Tables(spark, data_dir).mail_log, label, k)
 
 
 def log_monitor_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``log_monitor`` over the extracts in ``data_dir``, with default parameters."""
     return log_monitor(Tables(spark, data_dir).mail_log, as_of)

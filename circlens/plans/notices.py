@@ -197,7 +197,7 @@ def _item_line(section: Column) -> Column:
         ", ",
         F.col("title"),
         F.when(F.col("author").isNotNull(), F.concat(F.lit("by "), F.col("author"))),
-        F.when(blank_free(F.col("cn")).isNotNull(), F.concat(F.lit("call number "), F.col("cn"))),
+        F.when(trimmed_or_null(F.col("cn")).isNotNull(), F.concat(F.lit("call number "), F.col("cn"))),
     )
     due = weekday_date_text(F.col("dueornotneededafterdate"))
     billing = F.concat_ws(", ", base, F.concat(F.lit("barcode "), F.col("item")), F.concat(F.lit("due "), due),
@@ -211,10 +211,6 @@ def _item_line(section: Column) -> Column:
     )
 
 
-def blank_free(col: Column) -> Column:
-    return trimmed_or_null(col)
-
-
 def patron_notices(notices: DataFrame, patrons: DataFrame, copies: DataFrame, bibs: DataFrame, codes: CodeTables,
                    as_of: dt.datetime = DEFAULT_AS_OF, rules: NoticeRules = RULES,
                    addr: ReturnAddress = ReturnAddress()) -> DataFrame:
@@ -306,34 +302,41 @@ FROM notices GROUP BY 1, 2, 3
 
 
 def patron_salutations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``patron_salutations`` over the extracts in ``data_dir``, with default parameters."""
     return patron_salutations(Tables(spark, data_dir).patrons)
 
 
 def billing_amounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``billing_amounts`` over the extracts in ``data_dir``, with default parameters."""
     return billing_amounts(Tables(spark, data_dir).notices)
 
 
 def notice_date_text_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``notice_date_text`` over the extracts in ``data_dir``, with default parameters."""
     return notice_date_text(Tables(spark, data_dir).notices, as_of)
 
 
 def letter_return_addresses_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``letter_return_addresses`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return letter_return_addresses(t.notices, CodeTables(t.codes))
 
 
 def notice_item_groups_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``notice_item_groups`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return notice_item_groups(t.notices, t.patrons, t.copies, t.bibs, CodeTables(t.codes), as_of)
 
 
 def patron_notices_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``patron_notices`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     letters = patron_notices(t.notices, t.patrons, t.copies, t.bibs, CodeTables(t.codes), as_of)
     return letters.select("section", "patronid", "n_items", "letter")
 
 
 def notice_volume_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``notice_volume_daily`` over the extracts in ``data_dir``, with default parameters."""
     return notice_volume_daily(Tables(spark, data_dir).notices)
 
 

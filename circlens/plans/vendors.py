@@ -186,24 +186,29 @@ FROM l GROUP BY 1, 2
 
 
 def order_line_amounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``order_line_amounts`` over the extracts in ``data_dir``, with default parameters."""
     return order_line_amounts(Tables(spark, data_dir).order_lines)
 
 
 def vendor_totals_query(spark: SparkSession, data_dir: str, fund_prefix: str = DEFAULT_FUND_PREFIX) -> DataFrame:
+    """``vendor_totals`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return vendor_totals(t.order_lines, CodeTables(t.codes), fund_prefix)
 
 
 def vendor_family_totals_query(spark: SparkSession, data_dir: str, fund_prefix: str = DEFAULT_FUND_PREFIX) -> DataFrame:
+    """``vendor_family_totals`` over the extracts in ``data_dir``, with default parameters."""
     return vendor_family_totals(vendor_totals_query(spark, data_dir, fund_prefix))
 
 
 def ledger_balance_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ledger_balance`` over the extracts in ``data_dir``, with default parameters."""
     return ledger_balance(Tables(spark, data_dir).budget_ledger)
 
 
 def vendor_spending_query(spark: SparkSession, data_dir: str, fund_prefix: str = DEFAULT_FUND_PREFIX,
                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``vendor_spending`` over the extracts in ``data_dir``, with default parameters."""
     t = Tables(spark, data_dir)
     return vendor_spending(t.order_lines, CodeTables(t.codes), t.budget_ledger, fund_prefix, as_of)
 
@@ -219,4 +224,5 @@ def run_vendor_spending(spark: SparkSession, data_dir: str, ledger_history: str,
 
 
 def open_orders_aging_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``open_orders_aging`` over the extracts in ``data_dir``, with default parameters."""
     return open_orders_aging(Tables(spark, data_dir).order_lines, as_of)

@@ -66,6 +66,7 @@ def start_log_alert_stream(spark: SparkSession, source: str, output: str, checkp
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts the stream has published."""
     return spark.read.parquet(output).select("message_id", "thread_id", "label")
 
 

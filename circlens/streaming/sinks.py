@@ -21,6 +21,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Every batch folder under ``path``, with its ``batch_id``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
