@@ -20,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlens.llm.storage import documents
@@ -140,28 +140,26 @@ def train(docs: DataFrame, ratings: DataFrame, n_grades: int, sample: int = SAMP
     return fit([x.values.to_numpy() for x in rows["features"]], rows["grade"].to_numpy(), n_grades)
 
 
-def grade(docs: DataFrame, model: GradeModel | None, keep_from: int, least_chance: float = 0.5) -> DataFrame:
-    """(doc_id, expected_grade, tail_probability, kept) for each row of ``docs`` (doc_id, text).
+def grade_of(text: Column, model: GradeModel | None, keep_from: int, least_chance: float = 0.5) -> Column:
+    """For a text: expected_grade, tail_probability and kept.
 
     tail_probability is the chance of grade ``keep_from`` or better; a document
     is kept if it is at least ``least_chance``.  Without a model, both numbers
     are null and every document is kept.
     """
-    schema = "doc_id long, expected_grade double, tail_probability double, kept boolean"
     if model is None:
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("double").alias("expected_grade"),
-                           F.lit(None).cast("double").alias("tail_probability"), F.lit(True).alias("kept"))
+        return F.struct(F.lit(None).cast("double").alias("expected_grade"),
+                        F.lit(None).cast("double").alias("tail_probability"), F.lit(True).alias("kept"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = np.array([model.weights[features(text.as_py())].sum(dtype=np.float64) for text in batch.column(1)])
-            tail = tails(scores, model.thresholds)
-            chance = tail[:, keep_from - 1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(tail.sum(axis=1)), pa.array(chance),
-                 pa.array(chance >= least_chance)], ["doc_id", "expected_grade", "tail_probability", "kept"])
+    def score(column: pa.Array) -> pa.Array:
+        scores = np.array([model.weights[features(text.as_py())].sum(dtype=np.float64) for text in column])
+        tail = tails(scores, model.thresholds)
+        chance = tail[:, keep_from - 1]
+        return pa.StructArray.from_arrays([pa.array(tail.sum(axis=1)), pa.array(chance), pa.array(chance >= least_chance)],
+                                          ["expected_grade", "tail_probability", "kept"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, schema)
+    score.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    return F.arrow_udf(score, "expected_grade double, tail_probability double, kept boolean")(text)
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:
@@ -173,4 +171,4 @@ def grades_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade of every document, learnt from those with labels; good ones are kept."""
     docs = documents(spark, data_dir)
     model = train(docs, graded_labels(spark.read.parquet(f"{data_dir}/labels.parquet")), n_grades=3)
-    return grade(docs, model, keep_from=2)
+    return docs.select("doc_id", grade_of(F.col("text"), model, keep_from=2).alias("found")).select("doc_id", "found.*")

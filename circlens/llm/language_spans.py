@@ -180,38 +180,34 @@ def language_spans(texts: list[str | None], model: Model) -> list[list[tuple[str
     return spans
 
 
-SPANS = "array<struct<lang: string, words: int, letters: long>>"
+FOUND = "lang_pred string, score double, spans array<struct<lang: string, words: int, letters: long>>"
+SPANS = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32()), ("letters", pa.int64())]))
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang_pred, score, spans) for each row of ``docs`` (doc_id, text).
+def language_of(text: Column, model: Model) -> Column:
+    """For a text: lang_pred, the language with the most letters, score, its share of them, and all spans.
 
-    lang_pred is the language with the most letters and score its share of
-    them.  A text without letters, or a missing one, is ``und`` with score 0
+    A text without letters, or a missing one, is ``und`` with score 0
     and no spans, and so is every text if the model has no language.
     """
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in in_parts(texts):
-                langs, scores = [], []
-                found = language_spans(texts[part], model) if model.languages else [[] for _ in texts[part]]
-                for spans in found:
-                    letters: dict[str, int] = {}
-                    for lang, _, n in spans:
-                        letters[lang] = letters.get(lang, 0) + n
-                    lang = max(sorted(letters), key=letters.get, default=UNKNOWN)
-                    langs.append(lang)
-                    scores.append(letters[lang] / sum(letters.values()) if letters else 0.0)
-                struct = pa.struct([("lang", pa.string()), ("words", pa.int32()), ("letters", pa.int64())])
-                spans = pa.array([[dict(zip(("lang", "words", "letters"), span)) for span in s] for s in found],
-                                 pa.list_(struct))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part].cast(pa.int64()), pa.array(langs, pa.string()),
-                     pa.array(scores, pa.float64()), spans], ["doc_id", "lang_pred", "score", "spans"])
-
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id long, lang_pred string, score double, spans {SPANS}")
+    def predict(column: pa.Array) -> pa.Array:
+        texts = column.to_pylist()
+        found, langs, scores = [], [], []
+        for part in in_parts(texts):
+            found += language_spans(texts[part], model) if model.languages else [[] for _ in texts[part]]
+        for spans in found:
+            letters: dict[str, int] = {}
+            for lang, _, n in spans:
+                letters[lang] = letters.get(lang, 0) + n
+            langs.append(max(sorted(letters), key=letters.get, default=UNKNOWN))
+            scores.append(letters[langs[-1]] / sum(letters.values()) if letters else 0.0)
+        spans = pa.array([[dict(zip(("lang", "words", "letters"), span)) for span in s] for s in found], SPANS)
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), spans],
+                                          ["lang_pred", "score", "spans"])
+
+    predict.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    return F.arrow_udf(predict, FOUND)(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -222,5 +218,5 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def language_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has learnt from three quarters of them."""
     docs = documents(spark, data_dir)
-    found = identify(docs, train(docs.filter(~held_out())))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+    found = language_of(F.col("text"), train(docs.filter(~held_out())))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", held_out().alias("held_out"), "found.*")

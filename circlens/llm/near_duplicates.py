@@ -214,6 +214,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` that have the smallest doc_id of their group of near duplicates.
+
+    Rows that share a doc_id stay or go together, and those without one stay.
+    """
+    found = near_duplicates(docs, shingle, max_bits)
+    return docs.join(found.filter("doc_id > component_id").select("doc_id"), "doc_id", "left_anti")
+
+
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their fingerprints in hexadecimal and the groups of near duplicates."""
     found = near_duplicates(documents(spark, data_dir))

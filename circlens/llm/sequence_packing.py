@@ -17,7 +17,6 @@ when no plan can beat it or after ``MAX_NODES`` branches.
 from __future__ import annotations
 
 import os
-import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from circlens.llm.encoding import encoder
+from circlens.llm.packed_ids import bits_for, pack, unpack
 from circlens.llm.storage import documents, written
 
 CAPACITY = 4096
@@ -39,7 +39,7 @@ FILL_DEPTH = 3
 #: Parts into which the pieces of one length are dealt for ranking.
 SALTS = 64
 TEXTS = 256
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, packed binary, bits int"
 
 Filling = tuple[int, ...]
 
@@ -165,7 +165,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
 
 def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, keeps_space: bool = False,
                   capacity: int = CAPACITY) -> DataFrame:
-    """The pieces of each document (doc_id, text): doc_id, piece, start, length and ids_crc32.
+    """The pieces of each document (doc_id, text): doc_id, piece, start, length and its ids, packed in ``bits`` bits each.
 
     ``end_id`` ends every document, so a missing or empty text is one piece of
     one token.  Pieces are cut every ``capacity`` tokens.
@@ -173,28 +173,27 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, keeps_space: boo
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer, keeps_space)
+        bits = bits_for(max(words.tokenizer.get_vocab_size(), end_id + 1))
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
                 part, rows = batch.slice(at, TEXTS), []
                 for doc_id, ids in zip(part.column(0).to_pylist(), words.encode(part.column(1).to_pylist())):
-                    ids += end
-                    rows += [(doc_id, k, k * capacity, len(piece) // 4, zlib.crc32(piece))
-                             for k in range(-(-len(ids) // (4 * capacity)))
-                             for piece in [ids[4 * capacity * k:4 * capacity * (k + 1)]]]
+                    ids = np.frombuffer(ids + end, "<u4")
+                    rows += [(doc_id, start // capacity, start, min(capacity, len(ids) - start),
+                              pack(ids[start:start + capacity], bits), bits) for start in range(0, len(ids), capacity)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in
-                     zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+                     zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32()))],
+                    ["doc_id", "piece", "start", "length", "packed", "bits"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Give each row of ``pieces`` (with a ``length`` of 1 to ``capacity``) a place: sequence_id and offset.
+    """The places of ``pieces``: doc_id, piece, start, length, ids, sequence_id and offset.
 
-    The rows keep their columns; names that this function needs (salt, rank,
-    before) must be free.  ``pieces`` is read several times, so it should be a
+    ``ids`` are little-endian unsigned 32-bit integers.  ``pieces`` is read several times, so it should be a
     written table.  Places in a sequence are gapless from 0.  Rows of equal
     length are alike to the plan and take their places in the order of a hash
     of doc_id and piece.  An empty table stays empty.
@@ -229,21 +228,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 low, high = length_at[value], length_at[value + 1]
                 at[rows] = low + np.searchsorted(table[low:high, 1], rank[rows], "right") - 1
             _, first, sequences, per, offsets = table[at].T
-            out = batch.drop_columns(["salt", "rank"])
-            yield (out.append_column("sequence_id", pa.array(sequences + (rank - first) // per))
-                   .append_column("offset", pa.array(offsets + (rank - first) % per * length)))
+            ids = [unpack(packed.as_buffer(), bits, n).tobytes() for packed, bits, n in
+                   zip(batch.column("packed"), batch.column("bits").to_pylist(), length)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in ("doc_id", "piece", "start", "length")), pa.array(ids, pa.binary()),
+                 pa.array(sequences + (rank - first) // per), pa.array(offsets + (rank - first) % per * length)],
+                ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select("length", "salt", F.coalesce(before, F.lit(0)).alias("before"))
     in_salt = Window.partitionBy("length", "salt").orderBy(F.xxhash64("doc_id", "piece"), "doc_id", "piece")
     ranked = (salted.join(starts, ["length", "salt"])
               .select(*pieces.columns, "salt", (F.col("before") + F.row_number().over(in_salt) - 1).alias("rank")))
-    schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    return ranked.mapInArrow(place, schema)
+    return ranked.mapInArrow(place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Every piece of ``docs`` with its checksum and its place in a sequence.
+    """Every piece of ``docs`` (doc_id, text) with its ids and its place in a sequence.
 
     Rows that share a doc_id are packed each for itself.
     """
@@ -251,6 +252,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 
 def packed_sequences_query(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents in sequences of at most 4096 tokens of the lower-case vocabulary."""
+    """All documents in sequences of at most 4096 tokens of the lower-case vocabulary, with checksums of their ids."""
     tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(documents(spark, data_dir), tokenizer, end_id=1)
+    return pack_documents(documents(spark, data_dir), tokenizer, end_id=1).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
