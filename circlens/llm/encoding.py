@@ -11,6 +11,8 @@ import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import compress, filterfalse
+from operator import not_
 
 from tokenizers import Tokenizer
 
@@ -19,10 +21,31 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # A word keeps the one space before it; other white space stands alone.
 WITH_SPACE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 WITHOUT_SPACE = re.compile(f"[^{SPACE}]+")
+# Where these stand, white space must be split with care.
+UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n")
+# Python's str.split takes these for white space, Unicode doesn't.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Words remembered by one worker (some 200 bytes each) before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
 
+def words_with_space(text: str) -> list[str]:
+    """Parts of a text that tokenize alone as they do in it, white space included.
+
+    A part that doesn't begin with white space stands for itself and the space before it; the first one begins with
+    a zero byte instead if no space precedes it.
+    """
+    if any(uneven in text for uneven in UNEVEN_SPACE) or "\0" in text:
+        parts = WITH_SPACE.findall(text)
+        return [part[1:] if part[0] == " " and part[1:2] not in ("", "\0", "\n") else "\0" + part for part in parts]
+    return ("\0" + text.replace("\n", " \n")).split(" ")
+
+
+def words_without_space(text: str) -> list[str]:
+    """The words of a text."""
+    return WITHOUT_SPACE.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
 class WordEncoder:
     """Encodes texts with one tokenizer file; ids come as little-endian unsigned 32-bit integers.
 
@@ -34,19 +57,41 @@ class WordEncoder:
     def __init__(self, path: str, keeps_space: bool):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words = WITH_SPACE if keeps_space else WITHOUT_SPACE
+        self.keeps_space = keeps_space
+        self.split = words_with_space if keeps_space else words_without_space
         self.known: dict[str, bytes] = {}
 
+    def _source(self, word: str) -> str:
+        """The text that a word from ``split`` stands for."""
+        if not self.keeps_space:
+            return word
+        return word[1:] if word[:1] == "\0" else word if word[:1] == "\n" else " " + word
+
+    def _learn(self, words: list[str]) -> None:
+        encodings = self.tokenizer.encode_batch_fast(list(map(self._source, words)), add_special_tokens=False)
+        for word, encoding in zip(words, encodings):
+            self.known[word] = array("I", encoding.ids).tobytes()
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a missing text has none."""
-        parts = [self.words.findall(text) if text else [] for text in texts]
-        distinct = set().union(*parts)
+        parts = [self.split(text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(distinct.difference(self.known))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", encoding.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, part)) for part in parts]
+        found = [list(map(self.known.get, part)) for part in parts]
+        gaps = [list(compress(range(len(ids)), map(not_, ids))) for ids in found]
+        new = {part[at] for part, missing in zip(parts, gaps) for at in missing}.difference(self.known)
+        # A full stop or comma after a letter is a token of its own, so only the word before it is new.
+        ended = {word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
+        stems = {word[:-1] for word in ended}
+        self._learn(list(filterfalse(self.known.__contains__, (new - ended) | stems)))
+        if ended:
+            ends = {end: array("I", self.tokenizer.encode(end, add_special_tokens=False).ids).tobytes() for end in ".,"}
+            for word in ended:
+                self.known[word] = self.known[word[:-1]] + ends[word[-1]]
+        for part, ids, missing in zip(parts, found, gaps):
+            for at in missing:
+                ids[at] = self.known[part[at]]
+        return list(map(b"".join, found))
 
 
 @lru_cache(maxsize=2)
