@@ -22,10 +22,11 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 WITH_SPACE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 WITHOUT_SPACE = re.compile(f"[^{SPACE}]+")
 # Where these stand, white space must be split with care.
-UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n")
+OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c) not in " \n" and re.match(f"[{SPACE}]", chr(c))]
+UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n", *OTHER_SPACE)
 # Python's str.split takes these for white space, Unicode doesn't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-# Words remembered by one worker (some 200 bytes each) before it starts afresh.
+# Words that one worker remembers at most, at some 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -59,7 +60,15 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = keeps_space
         self.split = words_with_space if keeps_space else words_without_space
+        # Words seen lately, and those seen before them, which go next unless they come again.
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.lowers = self.ids("A") == self.ids("a")
+        self.ends = {end: self.ids(end) for end in ".,"}
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text, without looking at words."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _source(self, word: str) -> str:
         """The text that a word from ``split`` stands for."""
@@ -67,27 +76,30 @@ class WordEncoder:
             return word
         return word[1:] if word[:1] == "\0" else word if word[:1] == "\n" else " " + word
 
-    def _learn(self, words: list[str]) -> None:
-        encodings = self.tokenizer.encode_batch_fast(list(map(self._source, words)), add_special_tokens=False)
-        for word, encoding in zip(words, encodings):
+    def _learn(self, words: set[str]) -> None:
+        """Remember ``words``."""
+        again = words & self.before.keys()
+        self.known.update((word, self.before[word]) for word in again)
+        # A full stop or comma after a letter is a token of its own, and case may not matter.
+        plain = {}
+        for word in words - again:
+            stem = word[:-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else word
+            plain[word] = stem.lower() if self.lowers and stem.isascii() else stem
+        new = list(filterfalse(self.known.__contains__, set(plain.values())))
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(list(map(self._source, new)), add_special_tokens=False)):
             self.known[word] = array("I", encoding.ids).tobytes()
+        for word, stem in plain.items():
+            if word not in self.known:
+                self.known[word] = self.known[stem] + (self.ends[word[-1]] if len(stem) < len(word) else b"")
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a missing text has none."""
         parts = [self.split(text) if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.known, self.before = {}, self.known
         found = [list(map(self.known.get, part)) for part in parts]
         gaps = [list(compress(range(len(ids)), map(not_, ids))) for ids in found]
-        new = {part[at] for part, missing in zip(parts, gaps) for at in missing}.difference(self.known)
-        # A full stop or comma after a letter is a token of its own, so only the word before it is new.
-        ended = {word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
-        stems = {word[:-1] for word in ended}
-        self._learn(list(filterfalse(self.known.__contains__, (new - ended) | stems)))
-        if ended:
-            ends = {end: array("I", self.tokenizer.encode(end, add_special_tokens=False).ids).tobytes() for end in ".,"}
-            for word in ended:
-                self.known[word] = self.known[word[:-1]] + ends[word[-1]]
+        self._learn({part[at] for part, missing in zip(parts, gaps) for at in missing})
         for part, ids, missing in zip(parts, found, gaps):
             for at in missing:
                 ids[at] = self.known[part[at]]
