@@ -33,8 +33,8 @@ SAMPLE = 20_000
 LEAST_DOCUMENTS = 3
 STEPS = 300
 RATE = 0.05
-#: Pull of each weight towards zero, for each document of the sample.
-SPARSITY = 2e-4
+#: Pull of each weight towards zero; chance correlations, and with them the pull, shrink with the root of the sample.
+SPARSITY = 0.03
 PIECES = re.compile(r"[^\W\d_]+|[^\w\s]+")
 #: Words whose buckets a worker remembers.
 REMEMBERED_WORDS = 500_000
@@ -110,7 +110,7 @@ def fit(documents_features: list[np.ndarray], grades: np.ndarray, n_grades: int)
         square = 0.99 * square + 0.01 * gradient ** 2
         pace = RATE / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
         parameters = parameters - pace * mean / (1 - 0.9 ** step)
-        pull = SPARSITY * pace[:width]
+        pull = SPARSITY / np.sqrt(n) * pace[:width]
         parameters[:width] = np.sign(parameters[:width]) * np.maximum(np.abs(parameters[:width]) - pull, 0)
     weights = np.zeros(BUCKETS, np.float32)
     weights[frequent] = parameters[:width]

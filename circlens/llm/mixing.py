@@ -120,7 +120,7 @@ def mix(sized: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, source, text and any columns) as the mix takes them, repeated or left out."""
-    rows = with_sizes(docs).select("doc_id", "source", "size", F.struct(*docs.columns).alias("document"))
+    rows = with_sizes(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document"))).drop("text")
     return mix(rows).select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
 
 
