@@ -14,6 +14,10 @@ from circlens.config import DEFAULT_FUND_PREFIX, WeedingParams
 from circlens.session import build_session
 
 
+#: Date options of the weeding list, and the columns that they limit.
+DATE_RANGES = {"created": "creationdate", "status-changed": "statusdate", "edited": "editdate"}
+
+
 def _when(text: str | None) -> dt.datetime:
     if not text:
         today = dt.date.today()
@@ -42,19 +46,27 @@ def build_parser() -> argparse.ArgumentParser:
             p.add_argument("--as-of", help="reporting time, ISO format; default today 00:00")
         return p
 
-    job("circ-trends-daily").add_argument("--history", required=True)
+    p = job("circ-trends-daily", data=False)
+    p.add_argument("--history", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with the Parquet extracts")
+    source.add_argument("--table", help="table kept by ingest-txlog, of which only the day is read")
     job("circ-trends-backfill", as_of=False).add_argument("--history", required=True)
     p = job("high-holds")
     p.add_argument("--snapshots", required=True)
     p = job("high-holds-changes", data=False, as_of=False)
     p.add_argument("--snapshots", required=True)
+    p.add_argument("--out", required=True)
     p = job("long-in-transit")
     p.add_argument("--out", required=True)
     p.add_argument("--days", type=int, default=5)
     p = job("vendor-spending")
     p.add_argument("--ledger-history", required=True)
+    p.add_argument("--ledger", help="budget sheet as CSV, instead of the extract's ledger")
     p.add_argument("--fund", default=DEFAULT_FUND_PREFIX)
-    job("isbn-check").add_argument("--out", required=True)
+    p = job("isbn-check")
+    p.add_argument("--out", required=True)
+    p.add_argument("--list", help="text file with one ISBN a line, instead of the extract's list")
     p = job("collection-check")
     p.add_argument("--out", required=True)
     for opt in ("pub-age", "idle-months", "owned-years", "big-circ", "circ-rate"):
@@ -63,8 +75,16 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--branches")
     p.add_argument("--locations")
     p.add_argument("--media")
+    for opt in DATE_RANGES:
+        p.add_argument(f"--{opt}-from", type=dt.datetime.fromisoformat)
+        p.add_argument(f"--{opt}-before", type=dt.datetime.fromisoformat)
     job("patron-notices").add_argument("--out", required=True)
-    job("log-monitor")
+    job("log-monitor").add_argument("--out", required=True)
+    p = job("heat-maps", data=False, as_of=False)
+    p.add_argument("--history", required=True, help="history kept by circ-trends-daily")
+    p.add_argument("--out", required=True)
+    p.add_argument("--start", type=dt.date.fromisoformat, help="first date")
+    p.add_argument("--end", type=dt.date.fromisoformat, help="last date")
     p = job("ingest-txlog", data=False, as_of=False)
     p.add_argument("--extract", required=True)
     p.add_argument("--table", required=True)
@@ -95,38 +115,47 @@ def main(argv: list[str] | None = None) -> None:
 def run(spark, args) -> None:
     """Run the parsed job on ``spark``."""
     from circlens.plans import circulation, collection, holds, ingest, isbn, monitoring, notices, transit, vendors
+    from circlens.sources.sinks import write_ordered
     from circlens.streaming import circ_trends as trends_stream
     from circlens.streaming import log_alerts
 
     as_of = _when(getattr(args, "as_of", None))
     if args.job == "circ-trends-daily":
-        circulation.run_circ_trends_daily(spark, args.data, args.history, as_of)
+        circulation.run_circ_trends_daily(spark, args.data, args.history, as_of, args.table)
     elif args.job == "circ-trends-backfill":
         circulation.run_circ_trends_backfill(spark, args.data, args.history)
     elif args.job == "high-holds":
         seq = holds.run_high_holds(spark, args.data, args.snapshots, as_of.date())
         print(f"snapshot {as_of.date()} #{seq}")
     elif args.job == "high-holds-changes":
-        holds.high_holds_changes_from_snapshots(spark, args.snapshots).show(1000, truncate=False)
+        write_ordered(holds.high_holds_changes_from_snapshots(spark, args.snapshots), args.out, ["change", "bid"])
     elif args.job == "long-in-transit":
         transit.run_long_in_transit(spark, args.data, args.out, as_of, args.days)
     elif args.job == "vendor-spending":
-        version = vendors.run_vendor_spending(spark, args.data, args.ledger_history, args.fund, as_of)
+        version = vendors.run_vendor_spending(spark, args.data, args.ledger_history, args.fund, as_of, args.ledger)
         print(f"ledger version {version}")
     elif args.job == "isbn-check":
-        isbn.run_isbn_check(spark, args.data, args.out, as_of.date())
+        isbn.run_isbn_check(spark, args.data, args.out, as_of.date(), args.list)
     elif args.job == "collection-check":
         weeding = WeedingParams(pub_age=args.pub_age, idle_months=args.idle_months, owned_years=args.owned_years,
                                 big_circ=args.big_circ, circ_rate=args.circ_rate)
         lists = {"status": _strs(args.statuses), "branch": _ints(args.branches),
                  "location": _ints(args.locations), "media": _ints(args.media)}
-        report = collection.collection_check_query(spark, args.data, as_of, None, lists, weeding)
+        given = vars(args)
+        ranges = {column: (given[f"{opt.replace('-', '_')}_from"], given[f"{opt.replace('-', '_')}_before"])
+                  for opt, column in DATE_RANGES.items()}
+        report = collection.collection_check_query(spark, args.data, as_of, ranges, lists, weeding)
         switched = {k: v for k, v in vars(weeding).items() if k != "pub_age_statuses"}
-        collection.write_report(report, args.out, {**lists, **switched}, as_of)
+        dates = {column: [str(x) if x else None for x in bounds] for column, bounds in ranges.items() if any(bounds)}
+        collection.write_report(report, args.out, {**lists, **switched, **dates}, as_of)
     elif args.job == "patron-notices":
         notices.run_patron_notices(spark, args.data, args.out, as_of)
     elif args.job == "log-monitor":
-        monitoring.log_monitor_query(spark, args.data, as_of).show(1000, truncate=False)
+        alerts = monitoring.log_monitor_query(spark, args.data, as_of)
+        write_ordered(alerts, args.out, alerts.columns)
+    elif args.job == "heat-maps":
+        maps = circulation.branch_heat_maps(circulation.read_history(spark, args.history), args.start, args.end)
+        write_ordered(maps, args.out, maps.columns)
     elif args.job == "ingest-txlog":
         ingest.run_ingest_txlog(spark, args.extract, args.table, args.quarantine)
     elif args.job == "normalize-copies":

@@ -1,12 +1,10 @@
 """Code dimensions: status, branch, location, media, format and vendor lookups.
 
-All code kinds share one small table, ``codes``.  By default the lookups are
+All code kinds share one small table, ``codes``.  The lookups are
 plain joins and Spark's planner decides: it broadcasts a side only when its
 size from the file statistics is under ``spark.sql.autoBroadcastJoinThreshold``
 (and adaptive execution re-checks the real size at run time), otherwise it
-shuffles.  That check needs no extra job.  Callers that want the broadcast
-forced can pass ``max_rows``: the table is then counted once, up to that
-limit, and hinted only if it fits.
+shuffles.
 """
 
 from __future__ import annotations
@@ -16,30 +14,22 @@ from pyspark.sql import functions as F
 
 
 class CodeTables:
-    """Typed lookups carved out of the ``codes`` table.
+    """Typed lookups carved out of the ``codes`` table."""
 
-    ``max_rows`` switches on an explicit broadcast hint behind a row count;
-    without it, Spark's size-based join planning decides.
-    """
-
-    def __init__(self, codes: DataFrame, max_rows: int | None = None):
+    def __init__(self, codes: DataFrame):
         self.codes = codes
-        self.force = max_rows is not None and codes.limit(max_rows + 1).count() <= max_rows
-
-    def _dim(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.force else df
 
     def kind(self, kind: str) -> DataFrame:
         return self.codes.filter(F.col("kind") == F.lit(kind))
 
     def statuses(self) -> DataFrame:
         """status code -> status_name."""
-        return self._dim(self.kind("status").select(F.col("code").alias("status"), F.col("name").alias("status_name")))
+        return self.kind("status").select(F.col("code").alias("status"), F.col("name").alias("status_name"))
 
     def numbered(self, kind: str, key: str, **cols: str) -> DataFrame:
         """``number`` as ``key`` plus renamed columns, for number-keyed kinds."""
         df = self.kind(kind).filter(F.col("number").isNotNull())
-        return self._dim(df.select(F.col("number").alias(key), *[F.col(src).alias(dst) for dst, src in cols.items()]))
+        return df.select(F.col("number").alias(key), *[F.col(src).alias(dst) for dst, src in cols.items()])
 
     def branches(self, key: str = "branch", **cols: str) -> DataFrame:
         return self.numbered("branch", key, **cols)
@@ -55,9 +45,9 @@ class CodeTables:
 
     def vendors(self) -> DataFrame:
         """Registered vendor codes."""
-        return self._dim(self.kind("vendor").filter(F.col("code").isNotNull()).select(F.col("code").alias("vendorcode")).distinct())
+        return self.kind("vendor").filter(F.col("code").isNotNull()).select(F.col("code").alias("vendorcode")).distinct()
 
     def sender_codes(self) -> DataFrame:
         """Two-letter branch abbreviation -> branch code."""
         df = self.kind("branch").filter(F.col("abbrev").isNotNull())
-        return self._dim(df.select(F.col("abbrev").alias("envcode"), F.col("code").alias("transit_from")))
+        return df.select(F.col("abbrev").alias("envcode"), F.col("code").alias("transit_from"))

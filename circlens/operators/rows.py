@@ -31,23 +31,11 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Distinct rows at each key's latest ``ts``, ties included; NULL times are dropped.
 
-    Two aggregations over one scan: the distinct rows of each
-    ``(keys, ts)``, then per key the entry with the largest ``ts``
-    (``max_by``).  Both combine map-side, so a key holding a very large share
-    of the rows is spread over many tasks in the first shuffle and reduced
-    to one candidate per task before the second; rows sharing a time are
-    few, so the sets stay small.
+    Spark keeps only each task's top-ranked rows before the shuffle, so a key
+    with a very large share of the rows arrives as a few candidates.
     """
-    others = [c for c in df.columns if c not in keys and c != ts]
-    at_time = (
-        df.filter(F.col(ts).isNotNull())
-        .groupBy(*keys, ts)
-        .agg(F.collect_set(F.struct(*others)).alias("_rows"))
-    )
-    latest = at_time.groupBy(*keys).agg(F.max_by(F.struct(ts, "_rows"), F.col(ts)).alias("_latest"))
-    return latest.select(*keys, F.col(f"_latest.{ts}").alias(ts), F.explode("_latest._rows").alias("_row")).select(
-        *keys, ts, *[F.col(f"_row.{c}").alias(c) for c in others]
-    )
+    newest = F.rank().over(Window.partitionBy(*keys).orderBy(F.col(ts).desc()))
+    return df.filter(F.col(ts).isNotNull()).withColumn("_rank", newest).filter("_rank = 1").drop("_rank").distinct()
 
 
 def code_list_filter(df: DataFrame, lists: Mapping[str, Sequence | None]) -> DataFrame:

@@ -32,7 +32,7 @@ from circlens.functions.time import (
 )
 from circlens.operators.dimensions import CodeTables
 from circlens.operators.rows import once_per_key
-from circlens.sources.tables import Tables
+from circlens.sources.tables import Tables, read_clean_txlog
 
 TS = "systemtimestamp"
 
@@ -144,15 +144,20 @@ def append_daily(trends: DataFrame, history_path: str) -> None:
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The trend history with the columns of ``circ_trends``."""
-    df = spark.read.parquet(history_path)
-    return df.select(F.col("date").cast("date").alias("date"), "day", "hour", "branch", "transactions")
+    schema = "day int, hour int, branch int, transactions long, year int, date date"
+    return spark.read.schema(schema).parquet(history_path).select("date", "day", "hour", "branch", "transactions")
 
 
 def run_circ_trends_daily(spark: SparkSession, data_dir: str, history_path: str,
-                          as_of: dt.datetime = DEFAULT_AS_OF) -> None:
-    """Daily job: count yesterday's traffic and put it into the history."""
+                          as_of: dt.datetime = DEFAULT_AS_OF, table: str | None = None) -> None:
+    """Daily job: count yesterday's traffic and put it into the history.
+
+    With ``table``, the ingested transaction table, only that day's partition is
+    read; otherwise the whole extract in ``data_dir`` is.
+    """
     start, end = default_trend_window(as_of)
-    append_daily(circ_trends(Tables(spark, data_dir).txlog, start, end), history_path)
+    rows = Tables(spark, data_dir).txlog if table is None else read_clean_txlog(spark, table, start, end)
+    append_daily(circ_trends(rows, start, end), history_path)
 
 
 def run_circ_trends_backfill(spark: SparkSession, data_dir: str, history_path: str) -> None:

@@ -18,7 +18,7 @@ from circlens.config import ACTIVE_HOLD_CODE, DEFAULT_AS_OF, HoldRules
 from circlens.functions.codes import format_min_ratio, is_holdable
 from circlens.functions.time import elapsed_days, ts_lit, whole_days
 from circlens.operators.dimensions import CodeTables
-from circlens.sources.sinks import read_snapshots, write_snapshot
+from circlens.sources.sinks import read_runs, read_snapshots, write_snapshot
 from circlens.sources.tables import Tables
 
 RULES = HoldRules()
@@ -487,7 +487,7 @@ def high_holds_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
 def high_holds_changes_from_snapshots(spark: SparkSession, snapshots_path: str) -> DataFrame:
     """Changes between the two most recent kept snapshots of the high-holds report."""
     snaps = read_snapshots(spark, snapshots_path)
-    runs = snaps.select("run_date", "run_seq").distinct().orderBy(F.col("run_date").desc(), F.col("run_seq").desc()).limit(2).collect()
+    runs = read_runs(spark, snapshots_path).orderBy(F.col("run_date").desc(), F.col("run_seq").desc()).limit(2).collect()
     if len(runs) < 2:
         raise ValueError("need two kept snapshots to compare")
     (cur_date, cur_seq), (prev_date, prev_seq) = runs[0], runs[1]

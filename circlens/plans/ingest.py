@@ -75,17 +75,17 @@ def merge_transactions(clean: DataFrame, table: str) -> None:
     pruning on ``event_date``), and the anti-join shuffles on ``txid``.  The
     batch is checkpointed to the shared checkpoint folder first, so the
     extract is cleaned once and a lost executor does not replay the source.
+    A day with very many rows is written by several tasks.
     """
     spark = clean.sparkSession
     batch = cut_lineage(clean)
     existing = _read_or_none(spark, table, schemas.CLEAN_TXLOG)
     if existing is not None:
-        span = batch.agg(F.min("event_date"), F.max("event_date")).head()
-        if span[0] is None:
-            return
-        touched = existing.filter(F.col("event_date").between(F.lit(span[0]), F.lit(span[1]))).select("txid")
+        # One value for each day in the batch.
+        days = [row["event_date"] for row in batch.select("event_date").distinct().collect()]
+        touched = existing.filter(F.col("event_date").isin(days)).select("txid")
         batch = batch.join(touched, "txid", "left_anti")
-    batch.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(table)
+    batch.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(table)
 
 
 def run_ingest_txlog(spark: SparkSession, extract_path: str, table: str, quarantine: str) -> None:
@@ -124,18 +124,18 @@ def run_normalize_copies(spark: SparkSession, data_dir: str, out_path: str) -> N
 SNAPSHOT_VIEWS: dict[str, str | None] = {"copies": None, "txlog": "txid", "bibs": "bid"}
 
 
-def snapshot_views(spark: SparkSession, read_view: Callable[[str], DataFrame], out_dir: str,
+def snapshot_views(spark: SparkSession, read_view: Callable[[str, str | None], DataFrame], out_dir: str,
                    views: dict[str, str | None] = SNAPSHOT_VIEWS) -> DataFrame:
     """Copy each view into a typed Parquet table under ``out_dir``.
 
-    ``read_view(name)`` returns the view as a DataFrame: ``sources.jdbc.read_view``
-    for a database, or a Parquet reader for extracts.  Returns one row per
+    ``read_view(name, split)`` returns the view as a DataFrame, read in parallel ranges of the column ``split`` if
+    there is one: ``sources.jdbc.read_view`` for a database, or a Parquet reader for extracts.  Returns one row per
     view with the number of rows written, counted by Spark from the output.
     """
     counts = []
-    for name in views:
+    for name, split in views.items():
         path = os.path.join(out_dir, name)
-        read_view(name).write.mode("overwrite").parquet(path)
+        read_view(name, split).write.mode("overwrite").parquet(path)
         counts.append(
             spark.read.schema(schemas.TABLES[name]).parquet(path)
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -150,7 +150,7 @@ def snapshot_views(spark: SparkSession, read_view: Callable[[str], DataFrame], o
 def reporting_view_snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the views from the Parquet extracts in ``data_dir`` into a fresh run folder."""
     t = Tables(spark, data_dir)
-    return snapshot_views(spark, lambda name: getattr(t, name), run_folder(spark, "view_snapshot"))
+    return snapshot_views(spark, lambda name, split: getattr(t, name), run_folder(spark, "view_snapshot"))
 
 
 def ingest_txlog_query(spark: SparkSession, data_dir: str) -> DataFrame:

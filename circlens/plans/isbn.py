@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from circlens.config import IDENTIFIER_TAGS, ISBN_TAG
 from circlens.functions.text import clean_isbn, isbn_lead
+from circlens.sources.sheets import read_isbn_list
 from circlens.sources.sinks import write_ordered
 from circlens.sources.tables import Tables
 
@@ -34,24 +35,27 @@ def checklist_probes(isbn_checklist: DataFrame) -> DataFrame:
     return isbn_checklist.select("row_no", clean_isbn(F.col("isbn")).alias("probe"))
 
 
-def prefix_matches(probes: DataFrame, tags: DataFrame, probe_col: str = "probe", text_col: str = "worddata") -> DataFrame:
-    """Equi-join form of ``text startswith probe`` for probes over the ISBN alphabet.
+def _usable(probes: DataFrame, probe_col: str) -> DataFrame:
+    return probes.filter(F.length(probe_col) > 0)
+
+
+def _with_prefixes(tags: DataFrame, probes: DataFrame, probe_col: str, text_col: str) -> DataFrame:
+    """``tags`` once for each prefix that a probe could equal, as ``_prefix``.
 
-    Only prefixes of the leading 0-9/X run of the text can equal a probe,
-    and only at lengths some probe has.  Those lengths are collected first
-    (a handful of small integers, bounded by the longest identifier), then
-    each tag emits one prefix per length.  Empty probes match nothing.
+    Only prefixes of the leading 0-9/X run of the text can equal a probe, and only at lengths
+    that some probe has.  The lengths are one small array, which Spark computes first as a scalar subquery.
     """
-    usable = probes.filter(F.col(probe_col).isNotNull() & (F.length(probe_col) > 0))
-    lengths = sorted(
-        r[0] for r in usable.select(F.length(probe_col).alias("n")).distinct().collect()
-    )
-    if lengths:
-        lead = isbn_lead(F.col(text_col))
-        prefixes = F.array(*[F.when(F.length(lead) >= n, F.substring(lead, 1, n)) for n in lengths])
-        keyed = tags.withColumn("_prefix", F.explode(F.array_compact(prefixes)))
-    else:
-        keyed = tags.withColumn("_prefix", F.lit(None).cast("string")).limit(0)
+    lengths = _usable(probes, probe_col).select(F.collect_set(F.length(probe_col))).scalar()
+    lead = isbn_lead(F.col(text_col))
+    keyed = tags.withColumns({"_lead": lead, "_lengths": lengths})
+    prefixes = F.transform(F.filter("_lengths", lambda n: n <= F.length("_lead")), lambda n: F.substr("_lead", F.lit(1), n))
+    return keyed.withColumn("_prefix", F.explode(prefixes)).drop("_lead", "_lengths")
+
+
+def prefix_matches(probes: DataFrame, tags: DataFrame, probe_col: str = "probe", text_col: str = "worddata") -> DataFrame:
+    """Equi-join form of ``text startswith probe`` for probes over the ISBN alphabet.  Empty probes match nothing."""
+    keyed = _with_prefixes(tags, probes, probe_col, text_col)
+    usable = _usable(probes, probe_col)
     return usable.join(keyed, usable[probe_col] == keyed["_prefix"]).drop("_prefix")
 
 
@@ -78,9 +82,11 @@ WHERE p.probe IS NOT NULL AND p.probe <> ''
 
 def isbn_check(isbn_checklist: DataFrame, bibs: DataFrame) -> DataFrame:
     """One row per list row: the cleaned ISBN and the lowest matching title, if any."""
-    first = isbn_tag_matches(isbn_checklist, bibs).groupBy("row_no").agg(F.min("bid").alias("bid"))
     probes = checklist_probes(isbn_checklist)
-    return probes.join(first, "row_no", "left").select(
+    # The lowest title of each prefix is found before the join, so a short probe doesn't pair with all that match it.
+    first = (_with_prefixes(identifier_tags(bibs), probes, "probe", "worddata")
+             .groupBy(F.col("_prefix").alias("probe")).agg(F.min("bid").alias("bid")))
+    return probes.join(first, "probe", "left").select(
         "row_no", F.col("probe").alias("isbn"), "bid",
         F.when(F.col("bid").isNotNull(), F.concat(F.lit("BID "), F.col("bid").cast("string"))).otherwise(F.lit("")).alias("result"),
     )
@@ -144,6 +150,11 @@ def duplicate_isbn_titles_query(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicate_isbn_titles(Tables(spark, data_dir).bibs)
 
 
-def run_isbn_check(spark: SparkSession, data_dir: str, out_path: str, run_date) -> None:
-    """Write the check next to the list, in list order, stamped with the run date."""
-    write_ordered(isbn_check_query(spark, data_dir), out_path, ["row_no"], run_date)
+def run_isbn_check(spark: SparkSession, data_dir: str, out_path: str, run_date, list_path: str | None = None) -> None:
+    """Write the check next to the list, in list order, stamped with the run date.
+
+    ``list_path`` is a text file with one ISBN a line; without it the list comes from ``data_dir``.
+    """
+    t = Tables(spark, data_dir)
+    checklist = t.isbn_checklist if list_path is None else read_isbn_list(spark, list_path)
+    write_ordered(isbn_check(checklist, t.bibs), out_path, ["row_no"], run_date)

@@ -202,7 +202,7 @@ def _item_line(section: Column) -> Column:
     due = weekday_date_text(F.col("dueornotneededafterdate"))
     billing = F.concat_ws(", ", base, F.concat(F.lit("barcode "), F.col("item")), F.concat(F.lit("due "), due),
                           F.concat(F.lit("amount "), money_text(F.col("amountdebited"))))
-    hold = F.concat_ws(", ", base, F.concat(F.lit("pick up at "), F.col("holding_name")),
+    hold = F.concat_ws(", ", base, F.concat(F.lit("pick up at "), F.col("b_name")),
                        F.concat(F.lit("by "), due))
     overdue = F.concat_ws(", ", base, F.concat(F.lit("barcode "), F.col("item")), F.concat(F.lit("due "), due))
     return F.concat(

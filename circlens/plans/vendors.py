@@ -18,6 +18,7 @@ from circlens.functions.codes import vendor_family
 from circlens.functions.time import date_lit, ts_lit, whole_days
 from circlens.operators.dimensions import CodeTables
 from circlens.schemas import TOTAL
+from circlens.sources.sheets import read_ledger
 from circlens.sources.sinks import write_version
 from circlens.sources.tables import Tables
 
@@ -214,12 +215,15 @@ def vendor_spending_query(spark: SparkSession, data_dir: str, fund_prefix: str =
 
 
 def run_vendor_spending(spark: SparkSession, data_dir: str, ledger_history: str,
-                        fund_prefix: str = DEFAULT_FUND_PREFIX, as_of: dt.datetime = DEFAULT_AS_OF) -> int:
+                        fund_prefix: str = DEFAULT_FUND_PREFIX, as_of: dt.datetime = DEFAULT_AS_OF,
+                        sheet: str | None = None) -> int:
     """Write the merged ledger as a new version next to earlier ones; returns its number.
 
-    The input ledger is only read; the result goes to ``ledger_history``.
+    The input ledger, a CSV ``sheet`` or else the extract's table, is only read; the result goes to ``ledger_history``.
     """
-    ledger = vendor_spending_query(spark, data_dir, fund_prefix, as_of).orderBy("vendorcode")
+    t = Tables(spark, data_dir)
+    given = t.budget_ledger if sheet is None else read_ledger(spark, sheet)
+    ledger = vendor_spending(t.order_lines, CodeTables(t.codes), given, fund_prefix, as_of).orderBy("vendorcode")
     return write_version(ledger, ledger_history)
 
 

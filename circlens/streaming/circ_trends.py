@@ -118,10 +118,11 @@ def compact_windows(spark: SparkSession, output: str, compacted: str) -> int:
 
 def stream_circ_trends_query(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
     """Run the stream over the transaction extract in ``data_dir`` to completion and return its windows."""
+    # Braces make the path a pattern, which Spark reads whether it is a file or a folder of files.
     folder = run_folder(spark, "stream_circ_trends")
     query = start_circ_trends_stream(
-        spark, data_dir, os.path.join(folder, "windows"), os.path.join(folder, "checkpoint"),
-        delay=delay, glob="txlog.parquet", available_now=True,
+        spark, os.path.join(data_dir, "{txlog.parquet}"), os.path.join(folder, "windows"), os.path.join(folder, "checkpoint"),
+        delay=delay, available_now=True,
     )
     query.awaitTermination()
     return current_windows(spark, os.path.join(folder, "windows"))

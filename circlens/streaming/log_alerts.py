@@ -72,10 +72,11 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_log_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the alert stream over the mailbox export in ``data_dir`` to completion."""
+    # Braces make the path a pattern, which Spark reads whether it is a file or a folder of files.
     folder = run_folder(spark, "stream_log_alerts")
     query = start_log_alert_stream(
-        spark, data_dir, os.path.join(folder, "alerts"), os.path.join(folder, "checkpoint"),
-        glob="mail_log.parquet", available_now=True,
+        spark, os.path.join(data_dir, "{mail_log.parquet}"), os.path.join(folder, "alerts"), os.path.join(folder, "checkpoint"),
+        available_now=True,
     )
     query.awaitTermination()
     return read_alerts(spark, os.path.join(folder, "alerts"))

@@ -88,7 +88,7 @@ def test_letters_render_without_nulls(spark):
     assert "null" not in billing.lower() and "None" not in billing
     assert billing.startswith("Library Administration\n1 Library Plaza")     # branch 13 has no street
     assert "Dear Ada," in billing and "$2.50" in billing and "barcode I1" in billing
-    assert hold.startswith("Alderwood Library\n12 Quarry Lane") and "pick up at Birch Hill Library" in hold
+    assert hold.startswith("Alderwood Library\n12 Quarry Lane") and "pick up at Alderwood Library" in hold
 
 
 def test_return_addresses(spark):

@@ -54,14 +54,10 @@ def test_code_lookups_fall_back_to_shuffles_above_the_size_limit(spark, sf001, c
     try:
         t = Tables(spark, sf001)
         plain = _plan(collection.enrich_copies(t.copies, t.bibs, CodeTables(t.codes)), capsys)
-        forced = _plan(collection.enrich_copies(t.copies, t.bibs, CodeTables(t.codes, max_rows=1000)), capsys)
-        refused = _plan(collection.enrich_copies(t.copies, t.bibs, CodeTables(t.codes, max_rows=10)), capsys)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "BroadcastHashJoin" not in plain and "SortMergeJoin" in plain
-    assert forced.count("BroadcastHashJoin") >= 5
-    assert "BroadcastHashJoin" not in refused
 
 
 def test_approx_patrons_within_bound(spark, sf001):
@@ -94,8 +90,8 @@ def test_daily_percentiles_within_bound(spark, sf001):
 
 
 LARGE_PLAN_EXCHANGES = [
-    ("transit_candidates", transit.transit_candidates_query, 8),
-    ("long_in_transit", transit.long_in_transit_query, 11),
+    ("transit_candidates", transit.transit_candidates_query, 2),
+    ("long_in_transit", transit.long_in_transit_query, 5),
     ("high_holds", holds.high_holds_query, 5),
     ("monthly_branch_circulation", circulation.monthly_branch_circulation_query, 3),
     ("circ_trends", circulation.circ_trends_query, 2),

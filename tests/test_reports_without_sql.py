@@ -48,7 +48,7 @@ def test_collection_check_filters_narrow_the_list(spark, sf001):
 
 def test_view_snapshot_is_an_exact_copy(spark, sf0001, scratch):
     t = Tables(spark, sf0001)
-    summary = {r["view"]: r for r in ingest.snapshot_views(spark, lambda name: getattr(t, name), scratch).collect()}
+    summary = {r["view"]: r for r in ingest.snapshot_views(spark, lambda name, split: getattr(t, name), scratch).collect()}
     assert set(summary) == set(ingest.SNAPSHOT_VIEWS)
     for name, row in summary.items():
         copied = spark.read.parquet(os.path.join(scratch, name))
