@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from functools import lru_cache
 from itertools import compress, filterfalse
 from operator import not_
+from string import punctuation
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
@@ -24,6 +26,11 @@ WITHOUT_SPACE = re.compile(f"[^{SPACE}]+")
 # Where these stand, white space must be split with care.
 OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c) not in " \n" and re.match(f"[{SPACE}]", chr(c))]
 UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n", *OTHER_SPACE)
+# Signs that don't join the word before them; an apostrophe may.
+SIGNS = punctuation.replace("'", "")
+# Byte-level vocabularies write each byte as a character: its own if that can be printed, else the next one from 256 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_SYMBOLS = {byte: chr(256 + k) for k, byte in enumerate(HIDDEN)}
 # Python's str.split takes these for white space, Unicode doesn't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Words that one worker remembers at most, at some 200 bytes each.
@@ -58,13 +65,13 @@ class WordEncoder:
     def __init__(self, path: str, keeps_space: bool):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.keeps_space = keeps_space
         self.split = words_with_space if keeps_space else words_without_space
         # Words seen lately, and those seen before them, which go next unless they come again.
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
         self.lowers = self.ids("A") == self.ids("a")
-        self.ends = {end: self.ids(end) for end in ".,"}
 
     def ids(self, text: str) -> bytes:
         """The ids of a text, without looking at words."""
@@ -80,17 +87,33 @@ class WordEncoder:
         """Remember ``words``."""
         again = words & self.before.keys()
         self.known.update((word, self.before[word]) for word in again)
-        # A full stop or comma after a letter is a token of its own, and case may not matter.
-        plain = {}
+        # Signs after a letter are tokens of their own, and case may not matter.
+        stems, ends = {}, set()
         for word in words - again:
-            stem = word[:-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else word
-            plain[word] = stem.lower() if self.lowers and stem.isascii() else stem
-        new = list(filterfalse(self.known.__contains__, set(plain.values())))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(list(map(self._source, new)), add_special_tokens=False)):
+            stem = word.rstrip(SIGNS)
+            if not stem[-1:].isalpha():
+                stem = word
+            elif stem != word:
+                ends.add(self._alone(word[len(stem):]))
+            stems[word] = stem.lower() if self.lowers and stem.isascii() else stem
+        others = []
+        for word in filterfalse(self.known.__contains__, ends.union(stems.values())):
+            # Letters alone pass the steps before the vocabulary's merges unchanged.
+            if word.isalpha() and is_normalized("NFC", word) and not (self.lowers and word != word.lower()):
+                symbols = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+                tokens = self.model.tokenize(BYTE_SYMBOLS[32] + symbols if self.keeps_space else symbols)
+                self.known[word] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                others.append(word)
+        for word, encoding in zip(others, self.tokenizer.encode_batch_fast(list(map(self._source, others)), add_special_tokens=False)):
             self.known[word] = array("I", encoding.ids).tobytes()
-        for word, stem in plain.items():
+        for word, stem in stems.items():
             if word not in self.known:
-                self.known[word] = self.known[stem] + (self.ends[word[-1]] if len(stem) < len(word) else b"")
+                self.known[word] = self.known[stem] + (self.known[self._alone(word[len(stem):])] if len(stem) < len(word) else b"")
+
+    def _alone(self, word: str) -> str:
+        """What ``split`` would give for a word that no space precedes."""
+        return "\0" + word if self.keeps_space else word
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a missing text has none."""
