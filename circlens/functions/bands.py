@@ -21,8 +21,11 @@ FLAG_CATEGORIES: tuple[tuple[str, str], ...] = (
     (config.FLAG_IDLE, "idle"),
     (config.FLAG_NEVER, "zero_circs"),
 )
-# Words in a status description that mark a copy as not on the shelf for good.
-MISSING_WORDS = ("missing", "lost", "search", "claim", "billed", "found")
+# What a status description says about a copy that can't be taken off the shelf, the first match deciding.
+AVAILABILITY: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("checked out or on hold", ("checked out", "on hold")),
+    ("missing", ("missing", "lost", "search", "claims", "billed", "found")),
+)
 
 
 def turnover_band(turnover: Column) -> Column:
@@ -40,12 +43,18 @@ def stock_band(level: Column) -> Column:
     return F.when(text == "understocked", F.lit("understocked")).when(text == "overstocked", F.lit("overstocked"))
 
 
+def availability(status_name: Column) -> Column:
+    """``checked out or on hold``, ``missing`` or ``other``, from a copy's status description; case is ignored."""
+    expr = F
+    for name, words in AVAILABILITY:
+        for word in words:
+            expr = expr.when(F.lower(status_name).contains(word), F.lit(name))
+    return expr.otherwise(F.lit("other"))
+
+
 def flag_category(flag: Column, status_name: Column) -> Column:
-    """Category of a weeding row: from its flag, else ``missing`` for lost or missing statuses."""
+    """Category of a weeding row: from its flag, else its availability if it can't be on the shelf."""
     expr = None
     for label, category in FLAG_CATEGORIES:
         expr = F.when(flag == label, F.lit(category)) if expr is None else expr.when(flag == label, F.lit(category))
-    missing = F.lit(False)
-    for word in MISSING_WORDS:
-        missing = missing | F.coalesce(F.lower(status_name).contains(word), F.lit(False))
-    return expr.when(missing, F.lit("missing"))
+    return expr.otherwise(F.nullif(availability(status_name), F.lit("other")))

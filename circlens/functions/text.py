@@ -55,6 +55,14 @@ def money_text(cents: Column) -> Column:
     return F.concat(F.lit("$"), dollars.cast("string"))
 
 
+def typed_money(text: Column) -> Column:
+    """Money as staff type it (``$1,250.50``, ``-$12``, ``($12.00)``) as an exact amount; a blank cell is NULL."""
+    bare = F.regexp_replace(text, r"[$,()\s]", "")
+    negative = F.startswith(strip_ws(text), F.lit("("))
+    amount = blank_to_null(bare).cast("decimal(12,2)")
+    return F.when(negative, -amount).otherwise(amount).cast("decimal(12,2)")
+
+
 def long_date_text(ts: Column) -> Column:
     """``July 1, 2024``: calendar year, day without leading zero."""
     return F.date_format(ts, "MMMM d, yyyy")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from circlens import config
 from circlens.config import DEFAULT_AS_OF, WeedingFlagParams, WeedingParams
-from circlens.functions.bands import flag_category, turnover_band
-from circlens.functions.text import strip_ws
+from circlens.functions.bands import availability, flag_category, turnover_band
+from circlens.functions.text import blank_to_null, strip_ws
 from circlens.functions.time import elapsed_days, ts_lit
 from circlens.operators.dimensions import CodeTables
 from circlens.operators.rows import Bound, code_list_filter, date_range_filter
@@ -292,6 +292,36 @@ def collection_check(copies: DataFrame, bibs: DataFrame, txlog: DataFrame, codes
     ).withColumn("flag_category", flag_category(F.col("flag"), F.col("status")))
 
 
+def weeding_pull_list(copies: DataFrame, bibs: DataFrame, txlog: DataFrame, codes: CodeTables,
+                      as_of: dt.datetime = DEFAULT_AS_OF, params: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
+    """Copies to take off the shelves: those with a weeding flag, and whether they can be there at all.
+
+    Copies at an unknown branch or location are listed too.
+    """
+    flagged = _flag_inputs(copies, bibs, txlog, codes, as_of, "title").withColumn("flag", weeding_flag(as_of, params))
+    return (
+        flagged.filter(F.col("flag").isNotNull())
+        .withColumnsRenamed({"branch": "branchnum", "location": "locnum"})
+        .join(codes.branches("branchnum", branch="code"), "branchnum", "left")
+        .join(codes.locations("locnum", location="name"), "locnum", "left")
+        .select("branch", "location", blank_to_null(F.col("cn")).alias("call_number"), "item", "title", "flag",
+                availability(F.col("status_name")).alias("availability"))
+    )
+
+
+WEEDING_PULL_LIST_SQL = f"""
+WITH f AS ({WEEDING_FLAGS_SQL})
+SELECT br.code AS branch, l.name AS location, NULLIF(c.cn, '') AS call_number, c.item, b.title, f.flag,
+  CASE WHEN regexp_matches(s.name, 'checked out|on hold', 'i') THEN 'checked out or on hold'
+       WHEN regexp_matches(s.name, 'missing|lost|search|claims|billed|found', 'i') THEN 'missing' ELSE 'other' END AS availability
+FROM f JOIN copies c ON f.item = c.item JOIN bibs b ON c.bid = b.bid
+LEFT JOIN (SELECT number, code FROM codes WHERE kind = 'branch') br ON c.branch = br.number
+LEFT JOIN (SELECT number, name FROM codes WHERE kind = 'location') l ON c.location = l.number
+LEFT JOIN (SELECT code, name FROM codes WHERE kind = 'status') s ON c.status = s.code
+WHERE f.flag IS NOT NULL
+"""
+
+
 def write_report(report: DataFrame, path: str, params: dict, as_of: dt.datetime) -> None:
     """Replace a report table, stamping each row with the run date and its parameters."""
     stamp = ", ".join(f"{k}={v}" for k, v in sorted(params.items()) if v not in (None, (), []))
@@ -394,6 +424,13 @@ def weeding_flag_summary_query(spark: SparkSession, data_dir: str, as_of: dt.dat
     return weeding_flag_summary(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, params)
 
 
+def weeding_pull_list_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                            params: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
+    """``weeding_pull_list`` over the extracts in ``data_dir``, with default parameters."""
+    t = Tables(spark, data_dir)
+    return weeding_pull_list(t.copies, t.bibs, t.txlog, CodeTables(t.codes), as_of, params)
+
+
 def collection_check_query(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                            dates=None, code_lists=None, weeding: WeedingParams = WeedingParams(),
                            flags: WeedingFlagParams = WeedingFlagParams()) -> DataFrame:
