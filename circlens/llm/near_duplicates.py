@@ -215,12 +215,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` that have the smallest doc_id of their group of near duplicates.
+    """Exactly one row of ``docs`` (doc_id, text and any columns with a hash) for each group of near duplicates.
 
-    Rows that share a doc_id stay or go together, and those without one stay.
+    It is the row with the smallest doc_id; rows without one come last. Among rows that share it, a
+    hash of the row decides, so the choice doesn't depend on their order or partitions.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    return docs.join(found.filter("doc_id > component_id").select("doc_id"), "doc_id", "left_anti")
+    hashed = F.arrow_udf(lambda texts: pa.array([simhash(text.as_py(), shingle) for text in texts], pa.int64()), "long")
+    # Once written, a row keeps its number, which tells equal rows apart.
+    place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64(*docs.columns).alias("hash"),
+                     F.monotonically_increasing_id().alias("row"))
+    rows = written(docs.select(F.struct(*docs.columns).alias("document"), hashed("text").alias("fingerprint"),
+                               place.alias("place")), "fingerprinted")
+    distinct = written(rows.groupBy("fingerprint").agg(F.min("place").alias("place")), "distinct")
+    rooted = components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    kept = (distinct.join(rooted, "fingerprint", "left").groupBy(F.coalesce("root", "fingerprint"))
+            .agg(F.min("place").alias("place")).select("place.row"))
+    # Written, so that Spark knows its size and needn't shuffle the texts if few rows go.
+    gone = written(rows.select("place.row").join(kept, "row", "left_anti"), "gone")
+    return rows.join(gone, F.col("place.row") == F.col("row"), "left_anti").select("document.*")
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

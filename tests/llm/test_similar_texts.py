@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -67,6 +68,17 @@ def test_near_duplicates_of_odd_and_repeated_rows(spark):
     assert near_duplicates(corpus.documents(spark, [])).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    first, second, third = (corpus.text("en", 400, seed) for seed in (6, 7, 8))
+    # Made-up deliveries: one came twice under the same ids, others have no ids, and an id is used for two texts.
+    rows = [(1, first), (1, first), (2, first.upper()), (None, first), (None, second), (None, second), (1, third), (5, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 5):
+        kept = without_near_duplicates(docs.repartition(parts))
+        assert kept.columns == docs.columns
+        assert Counter(map(tuple, kept.collect())) == Counter([(1, first), (None, second), (1, third)])
+
+
 def test_piecewise_hashes_survive_edits(spark):
     texts = [corpus.text("en", n, n) for n in (40, 300, 5000)]
     cases = [(t, t[:len(t) // 2] + " inserted words " + t[len(t) // 2:]) for t in texts]
