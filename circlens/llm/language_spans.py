@@ -46,11 +46,12 @@ UNKNOWN = "und"
 
 
 class Model(NamedTuple):
-    """Log probabilities by trigram and language, and the languages that may use each script."""
+    """Log probabilities by trigram and language, the languages that may use each script, and the scripts that one is written in."""
 
     languages: list[str]
     scores: np.ndarray
     allowed: np.ndarray
+    familiar: np.ndarray = np.ones(len(SCRIPT_NAMES), bool)
 
 
 class Words(NamedTuple):
@@ -130,11 +131,12 @@ def train(examples: DataFrame) -> Model:
     table = np.zeros((TRIGRAMS + len(SCRIPT_NAMES), len(languages)))
     table[counts["feature"], np.searchsorted(languages, counts["lang"])] = counts["n"]
     trigrams, scripts = table[:TRIGRAMS] + 0.5, table[TRIGRAMS:]
-    share = np.maximum(scripts / np.maximum(scripts.sum(axis=0), 1),
-                       scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1))
-    allowed = share >= SCRIPT_SHARE
+    own_share = scripts / np.maximum(scripts.sum(axis=0), 1)
+    allowed = np.maximum(own_share, scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1)) >= SCRIPT_SHARE
     allowed[~allowed.any(axis=1)] = True  # a script never seen leaves all languages open
-    return Model(languages, np.log(trigrams / trigrams.sum(axis=0)).astype(np.float32), allowed)
+    # A few quoted words don't make a script familiar.
+    familiar = (own_share >= SCRIPT_SHARE).any(axis=1)
+    return Model(languages, np.log(trigrams / trigrams.sum(axis=0)).astype(np.float32), allowed, familiar)
 
 
 def label_words(words: Words, model: Model) -> np.ndarray:
@@ -169,23 +171,25 @@ def label_words(words: Words, model: Model) -> np.ndarray:
     return label
 
 
-def language_spans(texts: list[str | None], model: Model) -> list[list[tuple[str, int, int]]]:
+def language_spans(words: Words, n_texts: int, model: Model) -> list[list[tuple[str, int, int]]]:
     """For each text its spans: language, number of words, number of letters."""
-    words = words_of(texts)
     label = label_words(words, model)
-    spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+    spans: list[list[tuple[str, int, int]]] = [[] for _ in range(n_texts)]
     starts = np.flatnonzero(np.r_[True, (np.diff(label) != 0) | (np.diff(words.text) != 0)]) if len(label) else []
     for a, b in zip(starts, [*starts[1:], len(label)]):
         spans[words.text[a]].append((model.languages[label[a]], int(b - a), int(words.letters[a:b].sum())))
     return spans
 
 
-FOUND = "lang_pred string, score double, spans array<struct<lang: string, words: int, letters: long>>"
+FOUND = "lang_pred string, score double, spans array<struct<lang: string, words: int, letters: long>>, familiar double"
 SPANS = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32()), ("letters", pa.int64())]))
 
 
 def language_of(text: Column, model: Model) -> Column:
-    """For a text: lang_pred, the language with the most letters, score, its share of them, and all spans.
+    """For a text: lang_pred, the language with the most letters, score, its share of them, all spans, and familiar.
+
+    ``familiar`` is the share of letters in words of scripts that a language of the model is written in.
+    Elsewhere the languages are only guesses, whatever the score.
 
     A text without letters, or a missing one, is ``und`` with score 0
     and no spans, and so is every text if the model has no language.
@@ -193,9 +197,16 @@ def language_of(text: Column, model: Model) -> Column:
 
     def predict(column: pa.Array) -> pa.Array:
         texts = column.to_pylist()
-        found, langs, scores = [], [], []
+        found, langs, scores, familiar = [], [], [], []
         for part in in_parts(texts):
-            found += language_spans(texts[part], model) if model.languages else [[] for _ in texts[part]]
+            n = len(texts[part])
+            if not model.languages:
+                found, familiar = found + [[] for _ in range(n)], familiar + [0.0] * n
+                continue
+            words = words_of(texts[part])
+            found += language_spans(words, n, model)
+            known = np.bincount(words.text, words.letters * model.familiar[words.script], n)
+            familiar += (known / np.maximum(np.bincount(words.text, words.letters, n), 1)).tolist()
         for spans in found:
             letters: dict[str, int] = {}
             for lang, _, n in spans:
@@ -203,8 +214,8 @@ def language_of(text: Column, model: Model) -> Column:
             langs.append(max(sorted(letters), key=letters.get, default=UNKNOWN))
             scores.append(letters[langs[-1]] / sum(letters.values()) if letters else 0.0)
         spans = pa.array([[dict(zip(("lang", "words", "letters"), span)) for span in s] for s in found], SPANS)
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), spans],
-                                          ["lang_pred", "score", "spans"])
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), spans,
+                                           pa.array(familiar, pa.float64())], ["lang_pred", "score", "spans", "familiar"])
 
     predict.__annotations__ = {"column": pa.Array, "return": pa.Array}
     return F.arrow_udf(predict, FOUND)(text)
@@ -219,4 +230,5 @@ def language_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has learnt from three quarters of them."""
     docs = documents(spark, data_dir)
     found = language_of(F.col("text"), train(docs.filter(~held_out())))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", held_out().alias("held_out"), "found.*")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", held_out().alias("held_out"), "found.lang_pred",
+                                                              "found.score", "found.spans")

@@ -18,15 +18,19 @@ from circlens.llm.near_duplicates import without_near_duplicates
 from circlens.llm.sequence_packing import pack_documents
 from circlens.llm.storage import documents, written
 
-#: Share of its letters that a document's main language must have.
+#: Share of its letters that a document's main language must have, and scripts of known languages too.
 LEAST_SHARE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mostly in one language; those without letters go, and a missing ``lang`` is filled in."""
+    """Documents mostly in one language and in scripts that the labelled ones are written in.
+
+    Those without letters go, and a missing ``lang`` is filled in.
+    """
     model = language_spans.train(docs)
     found = docs.withColumn("found", language_spans.language_of(F.col("text"), model))
-    kept = found.filter((F.col("found.score") >= LEAST_SHARE) & (F.col("found.lang_pred") != language_spans.UNKNOWN))
+    kept = found.filter((F.col("found.score") >= LEAST_SHARE) & (F.col("found.familiar") >= LEAST_SHARE)
+                        & (F.col("found.lang_pred") != language_spans.UNKNOWN))
     return kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(*docs.columns)
 
 

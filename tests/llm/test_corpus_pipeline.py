@@ -22,3 +22,13 @@ def test_stages_keep_good_documents_once(spark, scratch):
     assert sorted(r["doc_id"] for r in docs.select("doc_id").collect()) == list(range(300))
     packed = corpus_pipeline.run(spark, scratch)
     assert packed.count() > 200 and packed.filter("doc_id >= 300").count() == 0
+
+
+def test_texts_in_unknown_scripts_go(spark):
+    texts = [corpus.text("en" if k % 2 else "de", 60, k) for k in range(100)]
+    greek = "η γρήγορη αλεπού πηδά πάνω από το σκυλί"
+    # Made-up texts: one quotes a little Greek, two are Greek, and one of those has some English.
+    texts += [f"{texts[1]} {greek}", greek, f"{greek} {greek} the fox"]
+    docs = corpus.documents(spark, texts, lang=[*(["de", "en"] * 50), "en", None, None])
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == list(range(101))
