@@ -9,8 +9,8 @@ reads the documents again.
 
 Rates become whole copies.  The documents of a source stand in order of size,
 and their fractions add up along that order; a document gets one more copy where
-the sum passes a whole number.  What is then missing from the target, or too much, is about one document, and one
-document of that size makes up for it.
+the sum passes a whole number.  What is then missing from the target, or too much, is about one document.  The
+document whose size is nearest to it makes up for it, and as many short ones as it takes for what still remains.
 """
 
 from __future__ import annotations
@@ -83,6 +83,27 @@ def rates(sized: DataFrame) -> DataFrame:
                         F.when(F.col("target") > 0, found).otherwise(F.lit(1.0)).alias("rate"))
 
 
+def spread(cells: DataFrame) -> DataFrame:
+    """``cells`` (source, size, salt, count, copies, missing) with ``copies`` changed by the words that are ``missing`` from each source.
+
+    Where too many words are taken, ``missing`` is negative.  First each document gives or takes one copy at most, the
+    shortest first, and only then more, between none and ``MOST_COPIES``.  A running sum of the words that cells have
+    room for tells how much is left for each, so what remains is at most half of the last document changed.
+    """
+    source = Window.partitionBy("source")
+    before = source.orderBy("size", "salt").rowsBetween(Window.unboundedPreceding, -1)
+    size, missing = F.col("size"), F.col("missing")
+    room = F.when(size == 0, 0).when(missing > 0, MOST_COPIES * F.col("count") - F.col("copies")).otherwise(F.col("copies"))
+    once = F.least(room, F.col("count"))
+
+    def change(room: Column, left: Column) -> Column:
+        left = left - F.coalesce(F.sum(size * room).over(before), F.lit(0))
+        return F.greatest(F.lit(0), F.least(room, F.round(left / F.greatest(size, F.lit(1))).cast("long")))
+
+    changes = change(once, F.abs(missing)) + change(room - once, F.abs(missing) - F.sum(size * once).over(source))
+    return cells.withColumn("copies", F.col("copies") + F.signum(missing).cast("long") * changes)
+
+
 def mix(sized: DataFrame) -> DataFrame:
     """``sized`` (doc_id, source, size and any columns) with source_size, target and ``copies``, how often the mix takes a row.
 
@@ -107,11 +128,13 @@ def mix(sized: DataFrame) -> DataFrame:
     off = F.abs(F.col("size") - F.abs("missing"))
     cells = cells.withColumn("off", F.when(can & (off < F.abs("missing")), off))
     nearest = F.row_number().over(whole.orderBy(F.col("off").asc_nulls_last(), "size", "salt")) == 1
-    mended = F.col("more") + F.when(nearest & F.col("off").isNotNull(), F.signum("missing")).otherwise(0)
+    cells = cells.withColumn("mend", F.when(nearest & F.col("off").isNotNull(), F.signum("missing")).otherwise(0).cast("long"))
+    cells = cells.withColumn("copies", F.floor("rate") * F.col("count") + F.col("more") + F.col("mend"))
+    cells = spread(cells.withColumn("missing", F.col("missing") - F.sum(F.col("size") * F.col("mend")).over(whole)))
     cells = written(cells.select("cell_source", F.col("size").alias("cell_size"), F.col("salt").alias("cell_salt"),
-                                 "source_size", "target", F.floor("rate").alias("rate"), mended.alias("more")), "cells")
+                                 "source_size", "target", "count", F.col("copies").alias("cell_copies")), "cells")
     in_cell = Window.partitionBy("source", "size", "salt").orderBy(F.xxhash64("doc_id"), "doc_id")
-    copies = F.col("rate") + (F.col("rank") <= F.col("more")).cast("int")
+    copies = F.floor(F.col("cell_copies") / F.col("count")) + (F.col("rank") <= F.col("cell_copies") % F.col("count")).cast("int")
     return (salted.withColumn("rank", F.row_number().over(in_cell))
             .join(cells, F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("size") == F.col("cell_size"))
                   & (F.col("salt") == F.col("cell_salt")))

@@ -61,6 +61,18 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(tuple, again)) == sorted((r["doc_id"], r["copies"]) for r in rows)
 
 
+def test_short_documents_make_up_for_a_long_one(spark):
+    # In each source one document is about as long as all others together.
+    sizes = [2000, *[10] * 150, 3000, *[7] * 400, 1500, *[20] * 100]
+    sources = ["a"] * 151 + ["b"] * 401 + ["c"] * 101
+    rows = mix(with_sizes(corpus.documents(spark, ["w " * n for n in sizes], source=sources))).collect()
+    taken, target = Counter(), {r["source"]: r["target"] for r in rows}
+    for r in rows:
+        taken[r["source"]] += r["copies"] * r["size"]
+        assert 0 <= r["copies"] <= 3
+    assert all(abs(taken[s] - target[s]) <= 10 for s in target)
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = corpus.documents(spark, ["a b", "c", None], source=["x", "y", "y"]).selectExpr("*", "1 AS size", "2 AS target")
     mixed = mixed_documents(docs)
