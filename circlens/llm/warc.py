@@ -185,10 +185,10 @@ def read_records(archives: DataFrame, segmented: bool) -> DataFrame:
 def whole_records(archives: DataFrame) -> DataFrame:
     """(record_id, type, refers_to, payload_digest, total_length, blocks) for each record, segments put together.
 
-    Only segments are shuffled.  If a record was written several times under one id, it comes back as often.
+    Only segments are shuffled.  total_length is null if the last segment, which states it, is missing.  If a record was written several times under one id, it comes back as often.
     """
     whole = read_records(archives, segmented=False).select(
-        "record_id", "type", "refers_to", "payload_digest", F.lit(None).cast("long").alias("total_length"),
+        "record_id", "type", "refers_to", "payload_digest", F.octet_length("block").cast("long").alias("total_length"),
         F.array("block").alias("blocks"))
     first = F.col("segment") == 1
     parts = (read_records(archives, segmented=True).groupBy(F.col("origin").alias("record_id"))
@@ -219,7 +219,7 @@ def page_payloads(records: DataFrame) -> DataFrame:
                 size, found = None, None
                 if kind == "revisit":
                     size, found = int(head.lower().split(b"content-length:")[1].split(b"\r\n")[0]), stated
-                elif total is None or total == len(block):
+                elif total == len(block):
                     payload = unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body
                     size, found = len(payload), digest(payload)
                 rows.append((page_of(name), size, found or stated, kind, page_of(refers_to), found is not None and found == stated))

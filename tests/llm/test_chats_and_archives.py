@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pytest
@@ -81,6 +82,18 @@ def test_a_lost_segment_is_noticed(spark, scratch):
     assert warc.page_payloads(records).first()["intact"] and not warc.page_payloads(damaged).first()["intact"]
 
 
+def test_a_lost_last_segment_is_noticed(spark, scratch):
+    # Made-up damage: the archive ends before the last segment, which states the total length.
+    records = list(warc.page_records(5, "u", "text " * 20_000, None))
+    with gzip.open(f"{scratch}/cut.warc.gz", "wb") as archive:
+        for headers, block in records[:-1]:
+            lines = "".join(f"{k}: {v}\r\n" for k, v in (headers | {"Content-Length": len(block)}).items())
+            archive.write(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block))
+    archives = spark.createDataFrame([(f"{scratch}/cut.warc.gz",)], "path string")
+    found = warc.page_payloads(warc.whole_records(archives)).collect()
+    assert [(r["page_id"], r["payload_bytes"], r["intact"]) for r in found] == [(5, None, False)]
+
+
 def test_small_pages_may_repeat(spark, scratch):
     table, _ = pages(spark)
     records = warc.whole_records(warc.write_archives(table, f"{scratch}/warc", least_bytes=11))
