@@ -7,7 +7,7 @@ plan is made from the number of pieces of each length: a table of at most
 places by their rank among those of equal length.
 
 The plan comes from bin completion.  A branch takes the longest piece left and
-enumerates the fillings of the space beside it, leaving out those that another
+tries some fillings of the space beside it, leaving out those that another
 filling dominates (it holds the same pieces with one of them longer, or more of
 them).  A branch that has already wasted as much as the best plan so far is
 cut.  The first plan, which later ones must beat, is a best fit; the search ends
@@ -34,7 +34,7 @@ CAPACITY = 4096
 MAX_NODES = 20_000
 #: Fillings tried for one longest piece.
 MAX_FILLINGS = 8
-#: Pieces beside the longest one for which fillings are enumerated exhaustively.
+#: Pieces beside the longest one that are chosen by search, among ``MAX_FILLINGS`` lengths each; a best fit adds the rest.
 FILL_DEPTH = 3
 #: Parts into which the pieces of one length are dealt for ranking.
 SALTS = 64
