@@ -65,18 +65,26 @@ class Words(NamedTuple):
 
 
 @cache
-def is_letter() -> np.ndarray:
-    """For each code point, whether it is a letter or a mark that belongs to one."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(sys.maxunicode + 1)), bool)
+def letters_and_marks() -> np.ndarray:
+    """For each code point: 1 for a letter, 2 for a mark that may belong to one, 0 for anything else."""
+    return np.fromiter(("LM".find(unicodedata.category(chr(c))[0]) + 1 for c in range(sys.maxunicode + 1)), np.uint8)
 
 
 def words_of(texts: list[str | None]) -> Words:
-    """Split texts into words: runs of letters, in lower case, each with a blank on both sides for its trigrams."""
+    """Split texts into words: runs of letters and their marks, in lower case, each with a blank on both sides for its trigrams.
+
+    Marks without any letter, as emoji have them, are no word.
+    """
     lower = [(text or "").lower() for text in texts]
     points = np.frombuffer((" ".join(lower) + " ").encode("utf-32-le", "replace"), "<u4")
-    letter = is_letter()[points]
+    kind = letters_and_marks()[points]
+    letter = kind > 0
     edges = np.diff(np.r_[False, letter].astype(np.int8))
     start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    bare = np.array([k for k in np.flatnonzero(kind[start] == 2) if (kind[start[k]:end[k]] == 2).all()], np.int64)
+    for k in bare:
+        letter[start[k]:end[k]] = False
+    start, end = np.delete(start, bare), np.delete(end, bare)
     points = np.where(letter, points, 32).astype(np.uint32)
     before, after = np.r_[np.uint32(32), points[:-1]], np.r_[points[1:], np.uint32(32)]
     mixed = (before * np.uint32(0x9E3779B1) ^ points * np.uint32(0x85EBCA77)) + after * np.uint32(0xC2B2AE3D)
@@ -218,7 +226,8 @@ def language_of(text: Column, model: Model) -> Column:
                                            pa.array(familiar, pa.float64())], ["lang_pred", "score", "spans", "familiar"])
 
     predict.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(predict, FOUND)(text)
+    # Spark would compute a deterministic function again for each filter on its result.
+    return F.arrow_udf(predict, FOUND).asNondeterministic()(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

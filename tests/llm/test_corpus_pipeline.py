@@ -24,6 +24,16 @@ def test_stages_keep_good_documents_once(spark, scratch):
     assert packed.count() > 200 and packed.filter("doc_id >= 300").count() == 0
 
 
+def test_each_text_is_labelled_once(spark):
+    docs = corpus.documents(spark, [corpus.text("en", 60, k) for k in range(20)], lang=["en"] * 20)
+    docs = docs.withColumn("found", F.lit("mine")).withColumn("lang_pred", F.lit("mine")).withColumn("document", F.lit("mine"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert kept.columns == docs.columns and kept.filter("found = 'mine' and lang_pred = 'mine' and document = 'mine'").count() == 20
+    assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0
+
+
 def test_texts_in_unknown_scripts_go(spark):
     texts = [corpus.text("en" if k % 2 else "de", 60, k) for k in range(100)]
     greek = "η γρήγορη αλεπού πηδά πάνω από το σκυλί"

@@ -25,6 +25,18 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_marks_alone_are_no_letters(spark):
+    texts = [corpus.text(lang, 60, k) for k in range(20) for lang in ("en", "de")]
+    model = language_spans.train(corpus.documents(spark, texts, lang=["en", "de"] * 20))
+    long = corpus.text("en", 20_000, 5)
+    odd = ["\u2764\ufe0f 1\ufe0f\u20e3", "\u0301 \u0301\u0302!", "e\u0301tat \u2764\ufe0f", long]
+    rows = corpus.documents(spark, odd).select("doc_id", language_spans.language_of(F.col("text"), model).alias("f")).orderBy("doc_id").collect()
+    assert [r["f"]["lang_pred"] == "und" for r in rows] == [True, True, False, False]
+    assert [(s["words"], s["letters"]) for s in rows[2]["f"]["spans"]] == [(1, 5)]
+    assert rows[3]["f"]["lang_pred"] == "en"
+    assert corpus.documents(spark, []).select(language_spans.language_of(F.col("text"), model)).count() == 0
+
+
 def test_a_model_without_languages_knows_none(spark):
     model = language_spans.train(corpus.documents(spark, ["some text", None]))
     found = corpus.documents(spark, ["some text"]).select(language_spans.language_of(F.col("text"), model)["lang_pred"])
