@@ -28,10 +28,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Those without letters go, and a missing ``lang`` is filled in.
     """
     model = language_spans.train(docs)
-    found = docs.withColumn("found", language_spans.language_of(F.col("text"), model))
+    found = docs.select(F.struct(*docs.columns).alias("document"), language_spans.language_of(F.col("text"), model).alias("found"))
     kept = found.filter((F.col("found.score") >= LEAST_SHARE) & (F.col("found.familiar") >= LEAST_SHARE)
                         & (F.col("found.lang_pred") != language_spans.UNKNOWN))
-    return kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(*docs.columns)
+    filled = F.coalesce("document.lang", "found.lang_pred")
+    return kept.select(*[(filled if column == "lang" else F.col("document")[column]).alias(column) for column in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
