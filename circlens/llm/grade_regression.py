@@ -37,7 +37,7 @@ RATE = 0.05
 SPARSITY = 0.03
 PIECES = re.compile(r"[^\W\d_]+|[^\w\s]+")
 #: Words whose buckets a worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 class Buckets(dict):

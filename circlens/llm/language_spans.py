@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ TRIGRAMS = 1 << 16
 SCRIPT_SHARE = 0.01
 #: Cost, in natural log units, of changing the language between two words.
 SWITCH = 12.0
-#: Characters of texts handled at once; a longer text is handled alone.
-CHARACTERS = 2_000_000
+#: Bytes of texts handled at once; a longer text is handled alone.
+CHARACTERS = 1_000_000
 UNKNOWN = "und"
 
 
@@ -98,15 +99,15 @@ def words_of(texts: list[str | None]) -> Words:
     return Words(trigrams, np.cumsum(letters) - letters, letters, script, text)
 
 
-def in_parts(texts: list[str | None]) -> Iterator[slice]:
-    """Slices of ``texts`` with up to ``CHARACTERS`` characters each."""
+def in_parts(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """``texts`` in lists with up to ``CHARACTERS`` bytes each, and the place where each list begins."""
     at = size = 0
-    for k, text in enumerate(texts):
-        size += len(text or "")
+    for k, length in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
+        size += length
         if size > CHARACTERS and k > at:
-            yield slice(at, k)
-            at, size = k, len(text or "")
-    yield slice(at, len(texts))
+            yield at, texts.slice(at, k - at).to_pylist()
+            at, size = k, length
+    yield at, texts.slice(at).to_pylist()
 
 
 def train(examples: DataFrame) -> Model:
@@ -118,9 +119,9 @@ def train(examples: DataFrame) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams: dict[str, np.ndarray] = {}
         for batch in batches:
-            texts, langs = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), object)
-            for part in in_parts(texts):
-                words, of = words_of(texts[part]), langs[part]
+            langs = np.array(batch.column(1).to_pylist(), object)
+            for at, texts in in_parts(batch.column(0)):
+                words, of = words_of(texts), langs[at:at + len(texts)]
                 for lang in set(of):
                     chosen = (of == lang)[words.text]
                     found = trigrams.setdefault(lang, np.zeros(TRIGRAMS + len(SCRIPT_NAMES), np.int64))
@@ -204,14 +205,13 @@ def language_of(text: Column, model: Model) -> Column:
     """
 
     def predict(column: pa.Array) -> pa.Array:
-        texts = column.to_pylist()
         found, langs, scores, familiar = [], [], [], []
-        for part in in_parts(texts):
-            n = len(texts[part])
+        for _, texts in in_parts(column):
+            n = len(texts)
             if not model.languages:
                 found, familiar = found + [[] for _ in range(n)], familiar + [0.0] * n
                 continue
-            words = words_of(texts[part])
+            words = words_of(texts)
             found += language_spans(words, n, model)
             known = np.bincount(words.text, words.letters * model.familiar[words.script], n)
             familiar += (known / np.maximum(np.bincount(words.text, words.letters, n), 1)).tolist()
