@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
 
 from circlens.config import DEFAULT_FUND_PREFIX, WeedingParams
 from circlens.session import build_session
@@ -57,8 +58,18 @@ def build_parser() -> argparse.ArgumentParser:
     p = job("high-holds-changes", data=False, as_of=False)
     p.add_argument("--snapshots", required=True)
     p.add_argument("--out", required=True)
+    p = job("last-events", data=False)
+    p.add_argument("--table", required=True, help="table kept by ingest-txlog")
+    p.add_argument("--events", required=True, help="latest events of each copy, brought up to date")
+    p.add_argument("--since", type=dt.date.fromisoformat, help="date of the last run; default: read the whole table")
+    p.add_argument("--days", type=int, default=5, help="most days before a report's time that it looks back from")
+    p = job("active-patrons", data=False, as_of=False)
+    p.add_argument("--log", required=True, help="new part of the transaction log")
+    p.add_argument("--history", required=True, help="daily history of borrowers, brought up to date")
+    p.add_argument("--out", required=True, help="borrowers of the 30 days up to each date")
     p = job("long-in-transit")
     p.add_argument("--out", required=True)
+    p.add_argument("--events", help="events kept by last-events, read instead of the log")
     p.add_argument("--days", type=int, default=5)
     p = job("vendor-spending")
     p.add_argument("--ledger-history", required=True)
@@ -90,6 +101,12 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--quarantine", required=True)
     job("normalize-copies", as_of=False).add_argument("--out", required=True)
+    p = job("snapshot-views", data=False, as_of=False)
+    p.add_argument("--url", required=True, help="JDBC address of the database")
+    p.add_argument("--out", required=True)
+    p.add_argument("--connection", help="JSON file with the connection's properties, such as driver, user and password")
+    p.add_argument("--view", action="append", default=[], metavar="NAME=VIEW", help="a view's name in the database, if it differs")
+    p.add_argument("--ranges", type=int, default=64, help="parallel reads of a view")
     p = job("compact-circ-trends", data=False, as_of=False)
     p.add_argument("--out", required=True, help="output folder of stream-circ-trends")
     p.add_argument("--compacted", required=True)
@@ -114,7 +131,10 @@ def main(argv: list[str] | None = None) -> None:
 
 def run(spark, args) -> None:
     """Run the parsed job on ``spark``."""
-    from circlens.plans import circulation, collection, holds, ingest, isbn, monitoring, notices, transit, vendors
+    from circlens.plans import (
+        active_patrons, circulation, collection, holds, ingest, isbn, last_events, monitoring, notices, transit, vendors,
+    )
+    from circlens.schemas import TXLOG
     from circlens.sources.sinks import write_ordered
     from circlens.streaming import circ_trends as trends_stream
     from circlens.streaming import log_alerts
@@ -130,7 +150,13 @@ def run(spark, args) -> None:
     elif args.job == "high-holds-changes":
         write_ordered(holds.high_holds_changes_from_snapshots(spark, args.snapshots), args.out, ["change", "bid"])
     elif args.job == "long-in-transit":
-        transit.run_long_in_transit(spark, args.data, args.out, as_of, args.days)
+        transit.run_long_in_transit(spark, args.data, args.out, as_of, args.days, args.events)
+    elif args.job == "last-events":
+        print(f"events version {last_events.run_add_events(spark, args.table, args.events, as_of, args.days, args.since)}")
+    elif args.job == "active-patrons":
+        active_patrons.add_patrons(spark.read.schema(TXLOG).parquet(args.log), args.history)
+        rolling = active_patrons.rolling_active_patrons(active_patrons.read_patrons(spark, args.history))
+        write_ordered(rolling, args.out, ["date", "branch"])
     elif args.job == "vendor-spending":
         version = vendors.run_vendor_spending(spark, args.data, args.ledger_history, args.fund, as_of, args.ledger)
         print(f"ledger version {version}")
@@ -160,6 +186,15 @@ def run(spark, args) -> None:
         ingest.run_ingest_txlog(spark, args.extract, args.table, args.quarantine)
     elif args.job == "normalize-copies":
         ingest.run_normalize_copies(spark, args.data, args.out)
+    elif args.job == "snapshot-views":
+        properties = None
+        if args.connection:
+            with open(args.connection) as file:
+                properties = json.load(file)
+        names = dict(view.split("=", 1) for view in args.view)
+        counts = ingest.run_database_snapshot(spark, args.url, args.out, names=names, properties=properties,
+                                              num_partitions=args.ranges)
+        counts.show(truncate=False)
     elif args.job == "stream-circ-trends":
         q = trends_stream.start_circ_trends_stream(spark, args.source, args.out, args.checkpoint, args.delay,
                                                    available_now=args.once, processing_time=None if args.once else "1 minute")

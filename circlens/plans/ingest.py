@@ -21,6 +21,7 @@ from circlens import schemas
 from circlens.config import TRANSACTION_TYPES
 from circlens.functions.text import blank_to_null, trimmed_or_null
 from circlens.operators.rows import once_per_key
+from circlens.sources.jdbc import read_view
 from circlens.sources.storage import cut_lineage, run_folder
 from circlens.sources.tables import Tables, read_table
 
@@ -121,21 +122,21 @@ def run_normalize_copies(spark: SparkSession, data_dir: str, out_path: str) -> N
 
 
 # Views copied by the snapshot job: name -> column to split parallel reads on.
-SNAPSHOT_VIEWS: dict[str, str | None] = {"copies": None, "txlog": "txid", "bibs": "bid"}
+SNAPSHOT_VIEWS: dict[str, str | None] = {"copies": "bid", "txlog": "txid", "bibs": "bid"}
 
 
-def snapshot_views(spark: SparkSession, read_view: Callable[[str, str | None], DataFrame], out_dir: str,
+def snapshot_views(spark: SparkSession, read: Callable[[str, str | None], DataFrame], out_dir: str,
                    views: dict[str, str | None] = SNAPSHOT_VIEWS) -> DataFrame:
     """Copy each view into a typed Parquet table under ``out_dir``.
 
-    ``read_view(name, split)`` returns the view as a DataFrame, read in parallel ranges of the column ``split`` if
+    ``read(name, split)`` returns the view as a DataFrame, read in parallel ranges of the column ``split`` if
     there is one: ``sources.jdbc.read_view`` for a database, or a Parquet reader for extracts.  Returns one row per
     view with the number of rows written, counted by Spark from the output.
     """
     counts = []
     for name, split in views.items():
         path = os.path.join(out_dir, name)
-        read_view(name, split).write.mode("overwrite").parquet(path)
+        read(name, split).write.mode("overwrite").parquet(path)
         counts.append(
             spark.read.schema(schemas.TABLES[name]).parquet(path)
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -147,6 +148,22 @@ def snapshot_views(spark: SparkSession, read_view: Callable[[str, str | None], D
     return out
 
 
+def run_database_snapshot(spark: SparkSession, url: str, out_dir: str, views: dict[str, str | None] = SNAPSHOT_VIEWS,
+                          names: dict[str, str] | None = None, properties: dict | None = None, num_partitions: int = 64,
+                          ts_decoder: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Copy the reporting views of the database at ``url`` into typed Parquet tables under ``out_dir``.
+
+    ``names`` gives a view's name in the database where it differs from the extract's; ``properties``
+    are those of the JDBC connection (driver, user, ...).  Returns the rows and path of each table.
+    """
+
+    def read(name: str, split: str | None) -> DataFrame:
+        return read_view(spark, url, (names or {}).get(name, name), schemas.TABLES[name], split, num_partitions,
+                         properties=properties, ts_decoder=ts_decoder)
+
+    return snapshot_views(spark, read, out_dir, views)
+
+
 def reporting_view_snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the views from the Parquet extracts in ``data_dir`` into a fresh run folder."""
     t = Tables(spark, data_dir)

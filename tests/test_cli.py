@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from circlens.cli import build_parser, run
+from circlens.plans import transit
+from circlens.sources.sinks import read_snapshots
 
 
 def _run(spark, *argv):
@@ -18,7 +20,7 @@ def test_jobs_write_their_outputs(spark, scratch, sf0001):
     snaps = os.path.join(scratch, "snaps")
     _run(spark, "high-holds", "--data", sf0001, "--snapshots", snaps, "--as-of", "2024-07-01")
     _run(spark, "high-holds", "--data", sf0001, "--snapshots", snaps, "--as-of", "2024-07-01")
-    assert {r["run_seq"] for r in spark.read.parquet(snaps).select("run_seq").distinct().collect()} == {1, 2}
+    assert {r["run_seq"] for r in read_snapshots(spark, snaps).select("run_seq").distinct().collect()} == {1, 2}
     tabs = os.path.join(scratch, "tabs")
     _run(spark, "long-in-transit", "--data", sf0001, "--out", tabs, "--as-of", "2024-07-01")
     assert os.path.exists(tabs)
@@ -34,6 +36,12 @@ def test_ingest_stream_and_compaction_commands(spark, scratch, sf0001):
     _run(spark, "ingest-txlog", "--extract", os.path.join(sf0001, "txlog.parquet"), "--table", table,
          "--quarantine", bad)
     assert spark.read.parquet(table).count() > 0
+    events, tabs, patrons = (os.path.join(scratch, n) for n in ("events", "tabs", "patrons"))
+    _run(spark, "last-events", "--table", table, "--events", events, "--as-of", "2024-07-01")
+    _run(spark, "long-in-transit", "--data", sf0001, "--out", tabs, "--as-of", "2024-07-01", "--events", events)
+    assert spark.read.parquet(tabs).count() == transit.long_in_transit_query(spark, sf0001).count() > 0
+    _run(spark, "active-patrons", "--log", os.path.join(sf0001, "txlog.parquet"), "--history", patrons, "--out", f"{patrons}_30")
+    assert spark.read.parquet(f"{patrons}_30").count() > 0
     landing = os.path.join(scratch, "landing")
     spark.read.parquet(os.path.join(sf0001, "txlog.parquet")).write.parquet(os.path.join(landing, "part1"))
     out, ckpt, compacted = (os.path.join(scratch, n) for n in ("hourly", "ckpt", "compacted"))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from circlens.plans import circulation, ingest, notices, vendors
+from circlens.sources import published
 from circlens.sources.jdbc import conform
-from circlens.sources.sinks import read_latest_version, write_snapshot, write_version
+from circlens.sources.sinks import read_latest_version, read_snapshots, write_snapshot, write_version
 from circlens.sources.tables import read_table
 from circlens import schemas
 from helpers import spark_rows
@@ -52,10 +55,35 @@ def test_snapshots_number_runs_per_day(spark, scratch):
     assert write_snapshot(df, path, dt.date(2024, 7, 1)) == 2
     assert write_snapshot(df, path, dt.date(2024, 7, 1)) == 3
     assert write_snapshot(df, path, dt.date(2024, 7, 2)) == 1
-    runs = spark.read.parquet(path).groupBy("run_date", "run_seq").count().collect()
+    runs = read_snapshots(spark, path).groupBy("run_date", "run_seq").count().collect()
     assert len(runs) == 4 and {r["count"] for r in runs} == {3}
 
 
+def test_a_failed_run_can_be_repeated(spark, scratch):
+    path, day = os.path.join(scratch, "snaps"), dt.date(2024, 7, 1)
+    assert write_snapshot(spark.range(3), path, day) == 1
+    # Made up for the test: the third of four tasks fails, after others have written their rows.
+    broken = spark.range(0, 40, 1, 4).withColumn("id", F.when(F.col("id") < 25, F.col("id")).otherwise(
+        F.raise_error(F.lit("out of luck")).cast("long")))
+    for write in (lambda: write_snapshot(broken, path, day), lambda: write_version(broken, path)):
+        with pytest.raises(Exception, match="out of luck"):
+            write()
+    # A run that dies after its rows are written, but before they are published.
+    spark.range(7).write.parquet(published.attempt_path(path, "run-lost"))
+    assert read_snapshots(spark, path).count() == 3
+    assert write_snapshot(spark.range(5), path, day) == 2
+    assert {(r["run_seq"], r["count"]) for r in read_snapshots(spark, path).groupBy("run_seq").count().collect()} == {(1, 3), (2, 5)}
+
+
+def test_runs_at_once_get_different_numbers(spark, scratch):
+    path = os.path.join(scratch, "versions")
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(lambda n: write_version(spark.range(n), path), range(1, 9))) == list(range(1, 9))
+    sizes = {r["number"]: spark.read.parquet(published.attempt_path(path, r["attempt"])).count()
+             for r in published.records(spark, path).collect()}
+    assert sorted(sizes.values()) == list(range(1, 9)) and read_latest_version(spark, path).count() == sizes[8]
+
+
 def test_ledger_versions_leave_input_unchanged(spark, scratch, sf0001):
     path = os.path.join(scratch, "ledger")
     before = spark_rows(read_table(spark, sf0001, "budget_ledger"))
