@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circlens.llm.storage import documents
+from circlens.llm.storage import documents, release_memory
 
 #: Hash buckets, each with a weight.
 BUCKETS = 1 << 20
@@ -152,6 +152,7 @@ def grade_of(text: Column, model: GradeModel | None, keep_from: int, least_chanc
                         F.lit(None).cast("double").alias("tail_probability"), F.lit(True).alias("kept"))
 
     def score(column: pa.Array) -> pa.Array:
+        release_memory()
         scores = np.array([model.weights[features(text.as_py())].sum(dtype=np.float64) for text in column])
         tail = tails(scores, model.thresholds)
         chance = tail[:, keep_from - 1]

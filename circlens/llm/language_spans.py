@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circlens.llm.storage import documents
+from circlens.llm.storage import documents, release_memory
 
 #: First code points of the scripts that are told apart, and the number of each script; 0 is any other.
 SCRIPTS = [
@@ -205,6 +205,7 @@ def language_of(text: Column, model: Model) -> Column:
     """
 
     def predict(column: pa.Array) -> pa.Array:
+        release_memory()
         found, langs, scores, familiar = [], [], [], []
         for _, texts in in_parts(column):
             n = len(texts)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from circlens.llm.encoding import encoder
 from circlens.llm.packed_ids import bits_for, pack, unpack
-from circlens.llm.storage import documents, written
+from circlens.llm.storage import documents, release_memory, written
 
 CAPACITY = 4096
 #: Branches that the search may open; the plan so far is used after them.
@@ -186,6 +186,8 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, keeps_space: boo
                     [pa.array(values, kind) for values, kind in
                      zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32()))],
                     ["doc_id", "piece", "start", "length", "packed", "bits"])
+            part = batch = None
+            release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(encode, PIECES)
 
@@ -234,6 +236,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 [*(batch.column(name) for name in ("doc_id", "piece", "start", "length")), pa.array(ids, pa.binary()),
                  pa.array(sequences + (rank - first) // per), pa.array(offsets + (rank - first) % per * length)],
                 ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
+            del batch, ids
+            release_memory()
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select("length", "salt", F.coalesce(before, F.lit(0)).alias("before"))

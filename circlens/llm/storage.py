@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,3 +33,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table of a data folder."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def release_memory() -> None:
+    """Give memory that Arrow has freed back to the system.
+
+    Python workers live on between tasks, and would keep the room of their largest batches.
+    """
+    pa.default_memory_pool().release_unused()
