@@ -9,6 +9,7 @@ record: readers never see it, and the run can simply be repeated.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -40,6 +41,16 @@ def _created(spark: SparkSession, path: str, text: str) -> bool:
     """Create a file with ``text`` unless it exists; tells whether it did."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getUri().getScheme() == "file":
+        # Hadoop looks for a local file before it creates one, so two writers could both succeed.
+        local = target.toUri().getPath()
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            with open(local, "x") as file:
+                file.write(text)
+        except FileExistsError:
+            return False
+        return True
     try:
         stream = files.create(target, False)
     except Py4JJavaError as error:
