@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +32,6 @@ from circlens.functions.time import (
 )
 from circlens.operators.dimensions import CodeTables
 from circlens.operators.rows import once_per_key
-from circlens.sources.storage import cut_lineage
 from circlens.sources.tables import Tables, read_clean_txlog
 
 TS = "systemtimestamp"
@@ -167,42 +165,6 @@ def run_circ_trends_backfill(spark: SparkSession, data_dir: str, history_path: s
     append_daily(circ_trends_backfill(Tables(spark, data_dir).txlog), history_path)
 
 
-def add_visits(txlog: DataFrame, visits_path: str, excluded_branches: tuple[int, ...] = TREND_EXCLUDED_BRANCHES) -> None:
-    """Add a delivery of log rows to the kept visits: who borrowed where, per date and hour.
-
-    Counts can't take in late rows, as they don't tell whether a patron has been counted; the visits can.  Only
-    the dates in the delivery are read back, and what is there already isn't added again, so
-    a delivery may come late, overlap others or be taken twice.
-    """
-    spark = txlog.sparkSession
-    rows = txlog.filter((F.col("transactiontype") == F.lit(CHECKOUT)) & F.col(TS).isNotNull()
-                        & F.col("envbranch").isNotNull() & ~F.col("envbranch").isin(*excluded_branches))
-    new = cut_lineage(rows.select(F.to_date(TS).alias("date"), F.hour(TS).alias("hour"), F.col("envbranch").alias("branch"),
-                                  "patronid").distinct())
-    try:
-        kept = read_visits(spark, visits_path)
-    except AnalysisException:  # the first delivery
-        kept = None
-    if kept is not None:
-        # One value for each date in the delivery.
-        dates = [row["date"] for row in new.select("date").distinct().collect()]
-        old = kept.filter(F.col("date").isin(dates)).withColumnRenamed("patronid", "known")
-        same = [new[name] == old[name] for name in ("date", "hour", "branch")]
-        new = new.join(old, [*same, F.col("patronid").eqNullSafe(F.col("known"))], "left_anti")
-    new.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(visits_path)
-
-
-def read_visits(spark: SparkSession, visits_path: str) -> DataFrame:
-    """The visits kept by ``add_visits``."""
-    return spark.read.schema("hour int, branch int, patronid string, date date").parquet(visits_path)
-
-
-def trends_of_visits(visits: DataFrame) -> DataFrame:
-    """Kept visits as rows of ``circ_trends``; each patron stands once per date, hour and branch."""
-    return visits.groupBy("date", "hour", "branch").agg(F.count("patronid").alias("transactions")).select(
-        "date", weekday(F.col("date")).alias("day"), "hour", "branch", "transactions")
-
-
 # -------------------------------------------------------------- heat maps ---
 
 def _trend_rows(trends: DataFrame, start: dt.date | None, end: dt.date | None, branch: int | None) -> DataFrame:

@@ -37,7 +37,7 @@ def attempt_path(path: str, attempt: str) -> str:
     return f"{path.rstrip('/')}/attempt={attempt}"
 
 
-def _created(spark: SparkSession, path: str, text: str) -> bool:
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create a file with ``text`` unless it exists; tells whether it did."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = target.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -70,7 +70,7 @@ def publish(df: DataFrame, path: str, series: str = "version") -> int:
     df.write.parquet(attempt_path(path, attempt))
     last = records(spark, path).filter(F.col("series") == series).agg(F.max("number")).first()[0]
     number = (last or 0) + 1
-    while not _created(spark, f"{_records_path(path)}/{series}-{number:08d}.json",
+    while not create_once(spark, f"{_records_path(path)}/{series}-{number:08d}.json",
                        json.dumps({"series": series, "number": number, "attempt": attempt})):
         number += 1
     return number

@@ -1,15 +1,14 @@
 """Hourly checkout traffic kept current from the transaction log as a stream.
 
-The stream counts distinct patrons per one-hour window and branch.  Rows
-may arrive late; a watermark of ``delay`` bounds the state, so rows more than
-``delay`` behind the newest event seen may be dropped, and re-running the
-batch report for that day repairs them.  Distinct counts are not available
-on streams, so the state keeps the set of patrons per window; its size is
-bounded by the patrons of one branch in one hour.
+The stream counts distinct patrons per one-hour window and branch.  Its state
+holds one small entry for each patron seen at a branch in an hour, spread over all
+tasks, so a busy branch never makes a large state value.  Only a patron's first visit in a window passes on;
+every micro-batch writes how many there were in its own batch folder, and
+readers add the batches up.
 
-Output runs in update mode through ``foreachBatch``: every micro-batch
-writes the windows it changed into its own batch folder, and the current
-value of a window is the one from its newest batch.
+Rows may arrive late; a watermark of ``delay`` bounds the state, so rows more than
+``delay`` behind the newest event seen may be dropped, and re-running the
+batch report for that day repairs them.
 """
 
 from __future__ import annotations
@@ -24,34 +23,41 @@ from circlens import schemas
 from circlens.config import CHECKOUT, TREND_EXCLUDED_BRANCHES
 from circlens.functions.time import instant_to_ntz, ntz_to_instant
 from circlens.sources.storage import run_folder
-from circlens.streaming.sinks import latest_per_key_by_batch, read_batches, write_batch
+from circlens.streaming.sinks import read_batches, write_batch
 
 TS = "systemtimestamp"
-WINDOW_KEYS = ["window_start", "branch"]
+WINDOW_KEYS = ["window_start", "window_end", "branch"]
 
 
-def hourly_patron_windows(events: DataFrame, delay: str = "1 day",
-                          excluded_branches: tuple[int, ...] = TREND_EXCLUDED_BRANCHES) -> DataFrame:
-    """Streaming (or batch) aggregate: distinct patrons per hour window and branch."""
+def first_visits(events: DataFrame, delay: str = "1 day",
+                 excluded_branches: tuple[int, ...] = TREND_EXCLUDED_BRANCHES) -> DataFrame:
+    """Streaming (or batch) rows ``w``, ``branch``, ``patronid``: each patron's first visit in an hour window."""
     rows = events.filter(
         (F.col("transactiontype") == F.lit(CHECKOUT))
         & F.col(TS).isNotNull()
         & F.col("envbranch").isNotNull()
         & ~F.col("envbranch").isin(*excluded_branches)
-    ).select(ntz_to_instant(F.col(TS)).alias("event_time"), "envbranch", "patronid")
+    ).select(ntz_to_instant(F.col(TS)).alias("event_time"), F.col("envbranch").alias("branch"), "patronid")
     if events.isStreaming:
         rows = rows.withWatermark("event_time", delay)
-    windows = rows.groupBy(F.window("event_time", "1 hour").alias("w"), F.col("envbranch").alias("branch")).agg(
-        F.collect_set("patronid").alias("patrons")
-    )
-    return windows.select(
+    # The window carries the watermark, so Spark forgets a window's patrons once it is closed.
+    return rows.select(F.window("event_time", "1 hour").alias("w"), "branch", "patronid").dropDuplicates(["w", "branch", "patronid"])
+
+
+def count_visits(visits: DataFrame) -> DataFrame:
+    """Visits per window and branch; visits without a patron open a window but don't count."""
+    return visits.groupBy("w", "branch").agg(F.count("patronid").alias("transactions")).select(
         instant_to_ntz(F.col("w.start")).alias("window_start"),
         instant_to_ntz(F.col("w.end")).alias("window_end"),
-        "branch",
-        F.size("patrons").cast("bigint").alias("transactions"),
+        "branch", "transactions",
     )
 
 
+def hourly_patron_windows(events: DataFrame, excluded_branches: tuple[int, ...] = TREND_EXCLUDED_BRANCHES) -> DataFrame:
+    """Distinct patrons per hour window and branch, of a log that is read at once."""
+    return count_visits(first_visits(events, excluded_branches=excluded_branches))
+
+
 def read_txlog_stream(spark: SparkSession, source: str, glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The transaction log as a stream of Parquet files, read with the declared schema.
@@ -71,11 +77,11 @@ def start_circ_trends_stream(spark: SparkSession, source: str, output: str, chec
                              delay: str = "1 day", glob: str | None = None,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream; progress lives in ``checkpoint``, window updates in ``output``."""
-    windows = hourly_patron_windows(read_txlog_stream(spark, source, glob, max_files_per_trigger), delay)
+    """Start the stream; progress lives in ``checkpoint``, each batch's new visits in ``output``."""
+    visits = first_visits(read_txlog_stream(spark, source, glob, max_files_per_trigger), delay)
     writer = (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id))
+        visits.writeStream.outputMode("append")
+        .foreachBatch(lambda df, batch_id: write_batch(count_visits(df), output, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -85,8 +91,12 @@ def start_circ_trends_stream(spark: SparkSession, source: str, output: str, chec
     return writer.start()
 
 
+def _added_up(batches: DataFrame) -> DataFrame:
+    return batches.groupBy(*WINDOW_KEYS).agg(F.sum("transactions").alias("transactions"))
+
+
 def current_windows(spark: SparkSession, output: str, compacted: str | None = None) -> DataFrame:
-    """The latest published value of every window.
+    """The current count of every window.
 
     With ``compacted`` (written by :func:`compact_windows`), only batches newer
     than the compaction are read on top of it, so readers do not slow down
@@ -99,19 +109,17 @@ def current_windows(spark: SparkSession, output: str, compacted: str | None = No
         upto = base.agg(F.max("batch_id")).head()[0]
         if upto is not None:
             batches = base.unionByName(batches.filter(F.col("batch_id") > F.lit(upto)))
-    return latest_per_key_by_batch(batches, WINDOW_KEYS).select(
-        "window_start", "window_end", "branch", "transactions"
-    )
+    return _added_up(batches).select("window_start", "window_end", "branch", "transactions")
 
 
 def compact_windows(spark: SparkSession, output: str, compacted: str) -> int:
-    """Write the current value of every window, tagged with the newest batch id, to ``compacted``.
+    """Write the current count of every window, tagged with the newest batch id, to ``compacted``.
 
     Returns that batch id.  The stream's own folders are left as they are.
     """
     batches = read_batches(spark, output)
     upto = batches.agg(F.max("batch_id")).head()[0]
-    current = latest_per_key_by_batch(batches.filter(F.col("batch_id") <= F.lit(upto)), WINDOW_KEYS)
+    current = _added_up(batches.filter(F.col("batch_id") <= F.lit(upto)))
     current.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(compacted)
     return int(upto)
 

@@ -9,10 +9,8 @@ from the batch folders.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -26,9 +24,3 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def latest_per_key_by_batch(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For an update log, the row from the newest batch of each key."""
-    newest = df.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return df.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")

@@ -110,15 +110,6 @@ def test_audit_names_every_link(spark):
     assert found["txlog.item"] == (1, 0, 1, 1) and found["txlog.patronid"] == (1, 1, 0, 0)
 
 
-def test_visits_take_late_and_repeated_deliveries(spark, scratch):
-    rows = [(k, "CH", "a", f"p{k % 5}" if k % 7 else None, f"2024-01-{1 + k % 3:02d} {k % 2:02d}:00", 1 + 2 * (k % 2)) for k in range(60)]
-    for part in (rows[:40], rows[20:50], rows[20:50], rows[50:], [(99, "CI", "a", "p", "2024-01-01", 1)]):
-        circulation.add_visits(_log(spark, *part), f"{scratch}/visits")
-    kept = circulation.trends_of_visits(circulation.read_visits(spark, f"{scratch}/visits"))
-    whole = circulation.circ_trends(_log(spark, *rows), None, None)
-    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, whole.collect()))
-
-
 def test_pull_list_keeps_copies_at_unknown_places(spark):
     copies = table(spark, "copies", [
         {"item": item, "bid": 1, "status": status, "branch": branch, "location": 1, "cn": "", "cumulativehistory": 500}

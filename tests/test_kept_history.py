@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from circlens.operators.dimensions import CodeTables
-from circlens.plans import active_patrons, circulation, ingest, last_events, transit
+from circlens.plans import active_patrons, circulation, ingest, last_events, transit, visits
+from circlens.sources import dated
 from circlens.sources.published import records
 from circlens.sources.tables import Tables, read_clean_txlog
 from helpers import spark_rows
@@ -98,3 +99,59 @@ def test_rolling_periods_and_bounded_files(spark, scratch):
             assert got[f"2024-01-{1 + day:02}", branch] == len({p for b, p in known if branch in (b, None)}), (day, branch)
     assert got["2024-02-19", None] == got["2024-02-20", 3] == 0 and got["2024-02-21", 3] == 1
     assert records(spark, path).count() == 6 and len(history.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def _visits(*keys):
+    return [_checkout(k, f"2024-01-{1 + k % 3:02d} {k % 2:02d}:00:00", f"p{k % 5}" if k % 7 else None, 1 + 2 * (k % 2)) for k in keys]
+
+
+def test_visits_take_late_and_repeated_deliveries(spark, scratch):
+    path = os.path.join(scratch, "visits")
+    assert visits.read_trends(spark, path).count() == 0
+    for part in (_visits(*range(40)), _visits(*range(20, 50)), _visits(*range(20, 50)), _visits(*range(50, 60)),
+                 [_checkout(99, "2024-01-01 00:00:00", "p") | {"transactiontype": "CI"}]):
+        visits.add_visits(table(spark, "txlog", part), path)
+    whole = table(spark, "txlog", _visits(*range(60)))
+    assert spark_rows(visits.read_trends(spark, path)) == spark_rows(circulation.circ_trends(whole, None, None))
+    assert visits.read_visits(spark, path).count() == visits.visits_of(whole).count()
+
+
+def test_parts_of_a_date_stay_few_and_other_dates_are_not_touched(spark, scratch, monkeypatch):
+    monkeypatch.setattr(dated, "MOST_PARTS", 3)
+    path = os.path.join(scratch, "visits")
+    rows = [_checkout(k, f"2024-01-{1 + k // 8:02d} 10:00:00", f"p{k}") for k in range(24)]
+    for k, row in enumerate(rows):
+        assert visits.add_visits(table(spark, "txlog", [row]), path) == [f"2024-01-{1 + k // 8:02d}"]
+        parts = dated.current_parts(spark, path)
+        assert parts.number == k + 1 and max(map(len, parts.current.values())) <= 3
+    assert {r["transactions"] for r in visits.read_trends(spark, path).collect()} == {8}
+    replaced = dated.replaced_parts(spark, path, "visits")
+    assert len(replaced) + sum(map(len, parts.current.values())) == 24 and all(os.path.isdir(folder) for folder in replaced)
+
+
+def test_a_delivery_counts_once_after_a_failure_or_beside_another(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "visits")
+    first, second = (table(spark, "txlog", [_checkout(k, "2024-01-01 10:00:00", p) for k, p in enumerate(names)])
+                     for names in ("ab", "bc"))
+    record = visits.record_delivery
+
+    def fails(*args):
+        raise OSError("the store is away")
+
+    monkeypatch.setattr(visits, "record_delivery", fails)
+    try:
+        visits.add_visits(first, path)
+    except OSError:
+        pass
+    assert visits.read_trends(spark, path).count() == 0
+
+    def meanwhile(*args):
+        """Another delivery is recorded just before this one."""
+        monkeypatch.setattr(visits, "record_delivery", record)
+        visits.add_visits(second, path)
+        return record(*args)
+
+    monkeypatch.setattr(visits, "record_delivery", meanwhile)
+    visits.add_visits(first, path)
+    [row] = visits.read_trends(spark, path).collect()
+    assert row["transactions"] == 3 and dated.current_parts(spark, path).number == 2
