@@ -67,6 +67,19 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--log", required=True, help="new part of the transaction log")
     p.add_argument("--history", required=True, help="daily history of borrowers, brought up to date")
     p.add_argument("--out", required=True, help="borrowers of the 30 days up to each date")
+    p = job("nightly-heat-maps", data=False, as_of=False)
+    p.add_argument("--visits", required=True, help="visits and counts kept by date, brought up to date")
+    p.add_argument("--out", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with the Parquet extracts")
+    source.add_argument("--table", help="table kept by ingest-txlog")
+    p.add_argument("--since", type=dt.date.fromisoformat, help="first date to read from --table")
+    for name in ("hold-pull-list", "holds-purchase-plan", "record-merge-plan", "copy-status-conflicts"):
+        job(name, as_of=False).add_argument("--out", required=True)
+    job("weeding-pull-list").add_argument("--out", required=True)
+    p = job("anonymise-txlog")
+    p.add_argument("--out", required=True)
+    p.add_argument("--days", type=int, default=30, help="days for which every patron id is kept")
     p = job("long-in-transit")
     p.add_argument("--out", required=True)
     p.add_argument("--events", help="events kept by last-events, read instead of the log")
@@ -110,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     p = job("compact-circ-trends", data=False, as_of=False)
     p.add_argument("--out", required=True, help="output folder of stream-circ-trends")
     p.add_argument("--compacted", required=True)
-    for name in ("stream-circ-trends", "stream-log-alerts"):
+    for name in ("stream-circ-trends", "stream-log-alerts", "stream-wanted-returns"):
         p = job(name, data=False, as_of=False)
         p.add_argument("--source", required=True, help="landing folder of arriving files")
         p.add_argument("--out", required=True)
@@ -118,6 +131,8 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--once", action="store_true", help="process what is there, then stop")
         if name == "stream-circ-trends":
             p.add_argument("--delay", default="1 day")
+        if name == "stream-wanted-returns":
+            p.add_argument("--data", required=True, help="folder with the extracts of holds and copies")
 
     return parser
 
@@ -132,12 +147,13 @@ def main(argv: list[str] | None = None) -> None:
 def run(spark, args) -> None:
     """Run the parsed job on ``spark``."""
     from circlens.plans import (
-        active_patrons, circulation, collection, holds, ingest, isbn, last_events, monitoring, notices, transit, vendors,
+        active_patrons, circulation, collection, fulfilment, holds, ingest, isbn, last_events, monitoring, notices, transit, upkeep,
+        vendors, visits,
     )
     from circlens.schemas import TXLOG
-    from circlens.sources.sinks import write_ordered
+    from circlens.sources.sinks import write_lists, write_ordered, write_version
     from circlens.streaming import circ_trends as trends_stream
-    from circlens.streaming import log_alerts
+    from circlens.streaming import log_alerts, wanted_returns
 
     as_of = _when(getattr(args, "as_of", None))
     if args.job == "circ-trends-daily":
@@ -182,6 +198,22 @@ def run(spark, args) -> None:
     elif args.job == "heat-maps":
         maps = circulation.branch_heat_maps(circulation.read_history(spark, args.history), args.start, args.end)
         write_ordered(maps, args.out, maps.columns)
+    elif args.job == "nightly-heat-maps":
+        visits.run_add_visits(spark, args.visits, args.data, args.table, args.since)
+        maps = circulation.branch_heat_maps(visits.read_trends(spark, args.visits))
+        write_ordered(maps, args.out, ["branch", "hour", "day"])
+    elif args.job == "hold-pull-list":
+        write_lists(fulfilment.hold_pull_list_query(spark, args.data), args.out, "branch", ["location", "call_number", "holdid"])
+    elif args.job == "weeding-pull-list":
+        write_lists(collection.weeding_pull_list_query(spark, args.data, as_of), args.out, "branch", ["location", "call_number"])
+    elif args.job == "holds-purchase-plan":
+        write_ordered(fulfilment.holds_purchase_plan_query(spark, args.data), args.out, ["rank"])
+    elif args.job == "record-merge-plan":
+        write_ordered(upkeep.record_merge_plan_query(spark, args.data), args.out, ["keep_bid", "bid"])
+    elif args.job == "copy-status-conflicts":
+        write_ordered(upkeep.copy_status_conflicts_query(spark, args.data), args.out, ["status", "item"])
+    elif args.job == "anonymise-txlog":
+        print(f"log version {write_version(upkeep.anonymised_txlog_query(spark, args.data, as_of, args.days), args.out)}")
     elif args.job == "ingest-txlog":
         ingest.run_ingest_txlog(spark, args.extract, args.table, args.quarantine)
     elif args.job == "normalize-copies":
@@ -205,6 +237,10 @@ def run(spark, args) -> None:
         q = log_alerts.start_log_alert_stream(spark, args.source, args.out, args.checkpoint, available_now=args.once,
                                               processing_time=None if args.once else "5 minutes")
         q.awaitTermination()
+    elif args.job == "stream-wanted-returns":
+        q = wanted_returns.start_wanted_returns_stream(spark, args.source, args.data, args.out, args.checkpoint, available_now=args.once,
+                                                       processing_time=None if args.once else "1 minute")
+        q.awaitTermination()
     else:
         raise SystemExit(f"unknown job {args.job}")
 

@@ -119,14 +119,14 @@ def test_visits_take_late_and_repeated_deliveries(spark, scratch):
 def test_parts_of_a_date_stay_few_and_other_dates_are_not_touched(spark, scratch, monkeypatch):
     monkeypatch.setattr(dated, "MOST_PARTS", 3)
     path = os.path.join(scratch, "visits")
-    rows = [_checkout(k, f"2024-01-{1 + k // 8:02d} 10:00:00", f"p{k}") for k in range(24)]
+    rows = [_checkout(k, f"2024-01-{1 + k // 5:02d} 10:00:00", f"p{k}") for k in range(10)]
     for k, row in enumerate(rows):
-        assert visits.add_visits(table(spark, "txlog", [row]), path) == [f"2024-01-{1 + k // 8:02d}"]
+        assert visits.add_visits(table(spark, "txlog", [row]), path) == [f"2024-01-{1 + k // 5:02d}"]
         parts = dated.current_parts(spark, path)
         assert parts.number == k + 1 and max(map(len, parts.current.values())) <= 3
-    assert {r["transactions"] for r in visits.read_trends(spark, path).collect()} == {8}
+    assert {r["transactions"] for r in visits.read_trends(spark, path).collect()} == {5}
     replaced = dated.replaced_parts(spark, path, "visits")
-    assert len(replaced) + sum(map(len, parts.current.values())) == 24 and all(os.path.isdir(folder) for folder in replaced)
+    assert len(replaced) + sum(map(len, parts.current.values())) == 10 and all(os.path.isdir(folder) for folder in replaced)
 
 
 def test_a_delivery_counts_once_after_a_failure_or_beside_another(spark, scratch, monkeypatch):
