@@ -114,6 +114,10 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--quarantine", required=True)
     job("normalize-copies", as_of=False).add_argument("--out", required=True)
+    p = job("bucket-tables", as_of=False)
+    p.add_argument("--out", required=True)
+    p.add_argument("--key", choices=("bid", "item"), default="bid", help="column that reports join on")
+    p.add_argument("--buckets", type=int, default=512)
     p = job("snapshot-views", data=False, as_of=False)
     p.add_argument("--url", required=True, help="JDBC address of the database")
     p.add_argument("--out", required=True)
@@ -151,6 +155,7 @@ def run(spark, args) -> None:
         vendors, visits,
     )
     from circlens.schemas import TXLOG
+    from circlens.sources.bucketed import keep_bucketed
     from circlens.sources.sinks import write_lists, write_ordered, write_version
     from circlens.streaming import circ_trends as trends_stream
     from circlens.streaming import log_alerts, wanted_returns
@@ -218,6 +223,8 @@ def run(spark, args) -> None:
         ingest.run_ingest_txlog(spark, args.extract, args.table, args.quarantine)
     elif args.job == "normalize-copies":
         ingest.run_normalize_copies(spark, args.data, args.out)
+    elif args.job == "bucket-tables":
+        keep_bucketed(spark, args.data, args.out, args.key, args.buckets)
     elif args.job == "snapshot-views":
         properties = None
         if args.connection:
