@@ -2,8 +2,8 @@
 
 The checklist match is a prefix join (stored tag text starts with the
 cleaned ISBN).  A bare ``startswith`` join condition would be planned as a
-nested loop; instead every eligible tag emits its prefixes of each length a
-probe can have, and the match becomes an equi-join on the prefix string.
+nested loop.  Instead both sides meet in ranges of the catalogue's order: all text
+with the same first characters, few enough in number that only the rest is compared.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from circlens.sources.sheets import read_isbn_list
 from circlens.sources.sinks import write_ordered
 from circlens.sources.tables import Tables
 
+#: Leading characters that make up one range.  At most a thousand 13-digit ISBNs share that many, and whole ISBNs have no fewer.
+RANGE_CHARS = 10
+
 
 def catalog_tags(bibs: DataFrame) -> DataFrame:
     """One row per catalogue tag element, with its title's ``bid``."""
@@ -39,24 +42,31 @@ def _usable(probes: DataFrame, probe_col: str) -> DataFrame:
     return probes.filter(F.length(probe_col) > 0)
 
 
-def _with_prefixes(tags: DataFrame, probes: DataFrame, probe_col: str, text_col: str) -> DataFrame:
-    """``tags`` once for each prefix that a probe could equal, as ``_prefix``.
+def _in_ranges(tags: DataFrame, probes: DataFrame, probe_col: str, text_col: str) -> DataFrame:
+    """``tags`` with ``_range``, the range in which a probe would look for them, and ``_rest``, what follows it.
 
-    Only prefixes of the leading 0-9/X run of the text can equal a probe, and only at lengths
-    that some probe has.  The lengths are one small array, which Spark computes first as a scalar subquery.
+    A list of whole ISBNs needs each tag once.  Entries shorter than a range are ranges of their own, so each
+    of their lengths adds a row for a tag.  The lengths are one small array, which Spark computes first as a scalar subquery.
     """
-    lengths = _usable(probes, probe_col).select(F.collect_set(F.length(probe_col))).scalar()
-    lead = isbn_lead(F.col(text_col))
-    keyed = tags.withColumns({"_lead": lead, "_lengths": lengths})
-    prefixes = F.transform(F.filter("_lengths", lambda n: n <= F.length("_lead")), lambda n: F.substr("_lead", F.lit(1), n))
-    return keyed.withColumn("_prefix", F.explode(prefixes)).drop("_lead", "_lengths")
+    lengths = _usable(probes, probe_col).select(F.collect_set(F.least(F.length(probe_col), F.lit(RANGE_CHARS)))).scalar()
+    keyed = tags.withColumns({"_lead": isbn_lead(F.col(text_col)), "_lengths": lengths})
+    ranges = F.transform(F.filter("_lengths", lambda n: n <= F.length("_lead")), lambda n: F.substr("_lead", F.lit(1), n))
+    rest = F.when(F.length("_range") == RANGE_CHARS, F.substr("_lead", F.lit(RANGE_CHARS + 1))).otherwise(F.lit(""))
+    return keyed.withColumn("_range", F.explode(ranges)).withColumn("_rest", rest).drop("_lead", "_lengths")
 
 
-def prefix_matches(probes: DataFrame, tags: DataFrame, probe_col: str = "probe", text_col: str = "worddata") -> DataFrame:
-    """Equi-join form of ``text startswith probe`` for probes over the ISBN alphabet.  Empty probes match nothing."""
-    keyed = _with_prefixes(tags, probes, probe_col, text_col)
+def _found(probes: DataFrame, ranged: DataFrame, probe_col: str) -> DataFrame:
+    """Each usable probe with the rows of its range that go on as it does."""
     usable = _usable(probes, probe_col)
-    return usable.join(keyed, usable[probe_col] == keyed["_prefix"]).drop("_prefix")
+    probe = usable[probe_col]
+    same_range = F.substr(probe, F.lit(1), F.lit(RANGE_CHARS)) == ranged["_range"]
+    goes_on = ranged["_rest"].startswith(F.substr(probe, F.lit(RANGE_CHARS + 1)))
+    return usable.join(ranged, same_range & goes_on).drop("_range", "_rest")
+
+
+def prefix_matches(probes: DataFrame, tags: DataFrame, probe_col: str = "probe", text_col: str = "worddata") -> DataFrame:
+    """Pairs with ``text startswith probe``, for probes over the ISBN alphabet.  Empty probes match nothing."""
+    return _found(probes, _in_ranges(tags, probes, probe_col, text_col), probe_col)
 
 
 def identifier_tags(bibs: DataFrame) -> DataFrame:
@@ -83,9 +93,10 @@ WHERE p.probe IS NOT NULL AND p.probe <> ''
 def isbn_check(isbn_checklist: DataFrame, bibs: DataFrame) -> DataFrame:
     """One row per list row: the cleaned ISBN and the lowest matching title, if any."""
     probes = checklist_probes(isbn_checklist)
-    # The lowest title of each prefix is found before the join, so a short probe doesn't pair with all that match it.
-    first = (_with_prefixes(identifier_tags(bibs), probes, "probe", "worddata")
-             .groupBy(F.col("_prefix").alias("probe")).agg(F.min("bid").alias("bid")))
+    # The lowest title of each text is found before the join, so a short probe doesn't pair with all that match it.
+    lowest = (_in_ranges(identifier_tags(bibs), probes, "probe", "worddata")
+              .groupBy("_range", "_rest").agg(F.min("bid").alias("bid")))
+    first = _found(probes.select("probe").distinct(), lowest, "probe").groupBy("probe").agg(F.min("bid").alias("bid"))
     return probes.join(first, "probe", "left").select(
         "row_no", F.col("probe").alias("isbn"), "bid",
         F.when(F.col("bid").isNotNull(), F.concat(F.lit("BID "), F.col("bid").cast("string"))).otherwise(F.lit("")).alias("result"),

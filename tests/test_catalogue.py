@@ -59,6 +59,28 @@ def test_prefix_join_equals_naive_join(spark, raw_probes, raw_tags):
     assert isbn.isbn_check(checklist, bibs).count() == len(raw_probes)
 
 
+def test_identifiers_match_within_their_range(spark):
+    """Probes just shorter and longer than a range, and tags that share a range but go on differently."""
+    stored = ["97800000", "978000000", "9780000000", "97800000000", "9780000000002 (pbk.)", "9780000000019", "978000000X",
+              "9780000000002", "x9780000000", "", None]
+    tags = [("020", text) for text in stored]
+    bibs = table(spark, "bibs", [_bib(i, [tag]) for i, tag in enumerate(tags)] + [_bib(99, tags)])
+    probes = ["9", "978000000", "9780000000", "97800000000", "9780000000002", "978000000000", "97800000000021", "978000000X1"]
+    checklist = table(spark, "isbn_checklist", [{"row_no": i, "isbn": probe} for i, probe in enumerate(probes)])
+    expected = _naive_prefix(enumerate(probes), [(i, *tag) for i, tag in enumerate(tags)] + [(99, *tag) for tag in tags])
+    assert {tuple(r) for r in isbn.isbn_tag_matches(checklist, bibs).collect()} == expected
+    lowest = {i: min((bid for row, bid in expected if row == i), default=None) for i in range(len(probes))}
+    assert {r["row_no"]: r["bid"] for r in isbn.isbn_check(checklist, bibs).collect()} == lowest
+
+
+def test_a_list_of_whole_isbns_takes_each_tag_once(spark):
+    tags = spark.createDataFrame([(k, f"978{k:010d}") for k in range(50)] + [(50, "0000000001")], "bid long, worddata string")
+    probes = spark.createDataFrame([("9780000000001",), ("0000000001",), ("",), (None,)], "probe string")
+    ranged = isbn._in_ranges(tags, probes, "probe", "worddata")
+    assert ranged.count() == tags.count()
+    assert {r["bid"] for r in isbn.prefix_matches(probes, tags).collect()} == {1, 50}
+
+
 def test_duplicate_isbns_ignore_formatting(spark):
     bibs = table(spark, "bibs", [
         _bib(1, [("020", "978-1-23 (pbk.)")]), _bib(2, [("020", "97812 3")]), _bib(3, [("020", "97812")]),
