@@ -2,7 +2,8 @@
 
 Each message body is parsed once with built-in regex and string functions
 into counts and markers; checks and alert labels are boolean columns over
-those.  Repeated deliveries of a message are dropped on ``message_id``.
+those.  Repeated deliveries of a message are dropped on ``message_id``, after
+parsing where no text is asked for, so that bodies aren't shuffled.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ SELECT DISTINCT message_id, thread_id, subject, body, ts FROM mail_log WHERE lab
 
 def log_metrics(mail_log: DataFrame, rules: LogRules = RULES) -> DataFrame:
     """Kind, counts and completion markers of every message (all labels)."""
-    return _parsed(once_per_key(mail_log.select("message_id", "thread_id", "subject", "body"), "message_id"), rules).select(
+    return once_per_key(_parsed(mail_log, rules).select(
         "message_id", "thread_id", "kind", "sent", "total", "bounces", "relay", "shutdown", "done"
-    )
+    ), "message_id")
 
 
 def _parsed(messages: DataFrame, rules: LogRules) -> DataFrame:
@@ -70,10 +71,9 @@ FROM m
 
 def notice_run_checks(mail_log: DataFrame, rules: LogRules = RULES) -> DataFrame:
     """Failure and volume checks for every notice-run message."""
-    msgs = once_per_key(mail_log.select("message_id", "thread_id", "subject", "body"), "message_id")
-    m = _parsed(msgs, rules).filter(F.col("kind") == "notice")
+    m = _parsed(mail_log, rules).filter(F.col("kind") == "notice")
     checks = notice_checks(F.col("sent_digits"), F.col("total_digits"), F.col("relay"), rules)
-    return m.select("message_id", *[c.alias(n) for n, c in checks.items()])
+    return once_per_key(m.select("message_id", *[c.alias(n) for n, c in checks.items()]), "message_id")
 
 
 NOTICE_RUN_CHECKS_SQL = f"""
@@ -87,10 +87,9 @@ FROM a
 
 def bounce_run_checks(mail_log: DataFrame, rules: LogRules = RULES) -> DataFrame:
     """Completeness and volume checks for every bounce-run message."""
-    msgs = once_per_key(mail_log.select("message_id", "thread_id", "subject", "body"), "message_id")
-    m = _parsed(msgs, rules).filter(F.col("kind") == "bounce")
+    m = _parsed(mail_log, rules).filter(F.col("kind") == "bounce")
     checks = bounce_checks(F.col("bounce_digits"), F.col("shutdown"), F.col("done"), rules)
-    return m.select("message_id", *[c.alias(n) for n, c in checks.items()])
+    return once_per_key(m.select("message_id", *[c.alias(n) for n, c in checks.items()]), "message_id")
 
 
 BOUNCE_RUN_CHECKS_SQL = f"""
