@@ -1,8 +1,8 @@
 """Chats formatted for training, in windows that fit a token budget.
 
-A running sum of tokens places every turn in a window, so windows end where turns
-do.  Each window begins with the conversation's system turn and repeats as much
-of the turns just before it as its budget leaves room for, up to a limit.  A
+Prefix sums of tokens place every turn in a window, so windows end where turns
+do.  Each window begins with the conversation's system turn, repeats the turns just before
+it up to a limit, and then takes new turns until the next one has no room.  A
 turn is a training target only in its own window; where it is repeated, the loss
 mask leaves it out.
 
@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from circlens.llm.storage import written
+
 #: Tokens in one window.
 BUDGET = 2048
 #: Tokens of earlier turns that a window repeats at most.
@@ -44,6 +46,30 @@ def unescape(text: Column) -> Column:
     return F.replace(single, F.lit("\\\\"), F.lit("\\"))
 
 
+def window_starts(turns: DataFrame, history: int) -> DataFrame:
+    """The places at which each chat's second and later windows begin, for ``turns`` (chat, place, room, own, before).
+
+    ``own`` is a turn's number of tokens, ``before`` their sum over the turns before it, and ``room`` what a window has for them.
+    Only these numbers are gathered for each chat, not its texts.
+    """
+    # The turns from `recent` on are at most `history` tokens; a window repeats them if its first new turn leaves room.
+    recent = F.min("before").over(Window.partitionBy("chat").orderBy("before").rangeBetween(-history, 0))
+    chats = turns.withColumn("recent", recent).groupBy("chat").agg(
+        F.first("room").alias("room"), F.sort_array(F.collect_list(F.struct("place", "own", "before", "recent"))).alias("turns"))
+    start = F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).cast("long").alias("begins"),
+                     F.col("room").alias("free"))
+
+    def take(window: Column, turn: Column) -> Column:
+        full = (turn["before"] > window["begins"]) & (turn["before"] + turn["own"] - window["begins"] > window["free"])
+        repeated = turn["before"] - F.greatest(turn["recent"], window["begins"])
+        free = F.col("room") - F.when(turn["own"] + repeated <= F.col("room"), repeated).otherwise(0)
+        opened = F.struct(F.array_append(window["starts"], turn["place"]).alias("starts"), turn["before"].alias("begins"),
+                          free.alias("free"))
+        return F.when(full, opened).otherwise(window)
+
+    return chats.select("chat", F.aggregate("turns", start, take)["starts"].alias("starts"))
+
+
 def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Windows of each conversation in ``conversations`` (conv_id, turn, role, text): conv_id, window
     (from 0), n_tokens, formatted, and turns.
@@ -60,39 +86,36 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                                 F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + FRAME)
-    conversation = Window.partitionBy("conv_id")
+    # As a struct, a missing conv_id equals another one in joins too.
+    rows = rows.withColumn("chat", F.struct("conv_id")).drop("conv_id")
+    conversation = Window.partitionBy("chat")
     in_order = conversation.orderBy("turn", "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("place", F.row_number().over(in_order))
-    system = (F.col("place") == 1) & (F.col("role") == "system")
-    rows = rows.withColumn("system", system)
+    rows = rows.withColumn("system", (F.col("place") == 1) & (F.col("role") == "system"))
     # The system turn stands in every window, so it takes its share of the budget first.
-    rows = (rows.withColumn("room", F.greatest(budget - F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0))
-                                               .over(conversation), F.lit(1)))
-            .withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("tokens"))))
-    rows = rows.withColumn("before", F.sum("own").over(so_far) - F.col("own"))
-    # Turns that begin in the same half of a window's room fit it together, if none is longer than
-    # half of it; a longer one stands alone.
-    half = F.greatest(F.floor(F.col("room") / 2), F.lit(1))
-    long = (F.col("own") > half).cast("int")
-    rows = rows.withColumn("slot", 2 * F.floor(F.col("before") / half) + long)
-    opens = F.coalesce(F.col("slot") != F.lag("slot").over(in_order), F.lit(False))
-    # A system turn opens no window, nor does the turn after it.
-    opens = opens & ~F.coalesce(F.lag("system").over(in_order), F.lit(False))
-    rows = rows.withColumn("opens", opens.cast("int"))
+    taken = F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(conversation)
+    rows = (rows.withColumn("room", F.greatest(budget - taken, F.lit(1)).cast("long"))
+            .withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("tokens")).cast("long")))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = written(rows.withColumn("before", F.sum("own").over(earlier) - F.col("own")).drop("turn"), "turns")
+    starts = window_starts(rows.filter(~F.col("system")).select("chat", "place", "room", "own", "before"), history)
+    opens = F.coalesce(F.array_contains("starts", F.col("place")), F.lit(False)).cast("int")
+    rows = rows.join(starts, "chat", "left").withColumn("opens", opens).drop("starts")
+    so_far = conversation.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("window", F.sum("opens").over(so_far).cast("int"))
     rows = rows.withColumn("last", F.max("window").over(conversation))
     # A turn goes to its own window and, as history, to the next; the system turn to all.
     until = F.when(F.col("system"), F.col("last")).otherwise(F.least(F.col("window") + 1, F.col("last")))
     placed = rows.select(
-        "conv_id", "room", F.explode(F.sequence("window", until)).alias("window"),
+        "chat", "room", F.explode(F.sequence("window", until)).alias("window"),
         F.struct("place", turn.alias("formatted"), "system", "own", "tokens", "before", F.col("window").alias("home"),
                  (F.col("role") == "assistant").alias("target")).alias("item"))
-    windows = placed.groupBy("conv_id", "window").agg(F.first("room").alias("room"),
-                                                      F.sort_array(F.collect_list("item")).alias("items"))
+    windows = placed.groupBy("chat", "window").agg(F.first("room").alias("room"),
+                                                   F.sort_array(F.collect_list("item")).alias("items"))
     fresh = F.filter("items", lambda x: (x["home"] == F.col("window")) & ~x["system"])
     new = F.aggregate(fresh, F.lit(0).cast("long"), lambda total, x: total + x["own"])
-    windows = windows.withColumn("begins", fresh[0]["before"]).withColumn("spare", F.least(F.col("room") - new, F.lit(history)))
+    windows = (windows.withColumn("begins", F.get(fresh, F.lit(0))["before"])
+               .withColumn("spare", F.least(F.col("room") - new, F.lit(history))))
     kept = F.filter("items", lambda x: x["system"] | (x["home"] == F.col("window"))
                     | (F.col("begins") - x["before"] <= F.col("spare")))
     windows = windows.withColumn("items", kept)
@@ -105,7 +128,7 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
             (x["home"] != F.col("window")).alias("repeated"),
             (x["target"] & (x["home"] == F.col("window"))).alias("loss")))).alias("turns")))["turns"]
     return windows.select(
-        "conv_id", "window",
+        "chat.conv_id", "window",
         F.aggregate("items", F.lit(0).cast("long"), lambda total, x: total + x["tokens"]).alias("n_tokens"),
         F.array_join(F.transform("items", lambda x: x["formatted"]), "").alias("formatted"), turns.alias("turns"))
 

@@ -53,6 +53,26 @@ def test_windows_keep_to_the_budget_and_repeat_history(spark):
     assert turns[0]["role"] == turns[1]["text"] and not turns[0]["loss"] and turns[1]["loss"]
 
 
+@pytest.mark.parametrize("budget,history", [(200, 50), (200, 0), (64, 30)])
+def test_windows_have_no_room_for_the_next_turn(spark, budget, history):
+    """Made-up chats of short turns, one with a system turn, and one of a system turn alone."""
+    rows = [(1, k, "user" if k % 2 else "assistant", "ok " * (k * k % 11)) for k in range(300)]
+    rows += [(2, 0, "system", "be brief"), (3, 0, "system", "be brief")]
+    rows += [(2, k, "user" if k % 2 else "assistant", "ok " * (k * k % 7)) for k in range(1, 200)]
+    found = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget, history)
+    windows = {(w["conv_id"], w["window"]): w for w in found.collect()}
+    assert windows[3, 0]["formatted"].count("<|end|>") == 1 and (3, 1) not in windows
+    for (chat, at), window in windows.items():
+        assert window["n_tokens"] <= budget
+        if (chat, at + 1) in windows:
+            after = windows[chat, at + 1]
+            turn = next(t for t in after["turns"] if not t["repeated"])
+            words = after["formatted"][turn["start"]:turn["start"] + turn["length"]].count("ok")
+            assert window["n_tokens"] + words + 4 > budget
+            repeated = [t for t in after["turns"] if t["repeated"] and not after["formatted"][t["start"]:].startswith("<|system")]
+            assert bool(repeated) == (history > 0)
+
+
 def pages(spark):
     long = "é<p>" * 40_000
     rows = [(1, "http://a.example/", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "u", None), (4, "u", ""), (5, "u", long),
