@@ -47,14 +47,14 @@ def unescape(text: Column) -> Column:
 
 
 def window_starts(turns: DataFrame, history: int) -> DataFrame:
-    """The places at which each chat's second and later windows begin, for ``turns`` (chat, place, room, own, before).
+    """A row (conv_id, place) where each second or later window begins, for ``turns`` (conv_id, place, room, own, before).
 
     ``own`` is a turn's number of tokens, ``before`` their sum over the turns before it, and ``room`` what a window has for them.
-    Only these numbers are gathered for each chat, not its texts.
+    Only these numbers are gathered for each conversation, not its texts.
     """
     # The turns from `recent` on are at most `history` tokens; a window repeats them if its first new turn leaves room.
-    recent = F.min("before").over(Window.partitionBy("chat").orderBy("before").rangeBetween(-history, 0))
-    chats = turns.withColumn("recent", recent).groupBy("chat").agg(
+    recent = F.min("before").over(Window.partitionBy("conv_id").orderBy("before").rangeBetween(-history, 0))
+    chats = turns.withColumn("recent", recent).groupBy("conv_id").agg(
         F.first("room").alias("room"), F.sort_array(F.collect_list(F.struct("place", "own", "before", "recent"))).alias("turns"))
     start = F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).cast("long").alias("begins"),
                      F.col("room").alias("free"))
@@ -67,7 +67,7 @@ def window_starts(turns: DataFrame, history: int) -> DataFrame:
                           free.alias("free"))
         return F.when(full, opened).otherwise(window)
 
-    return chats.select("chat", F.aggregate("turns", start, take)["starts"].alias("starts"))
+    return chats.select("conv_id", F.explode(F.aggregate("turns", start, take)["starts"]).alias("place"))
 
 
 def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -86,9 +86,7 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                                 F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + FRAME)
-    # As a struct, a missing conv_id equals another one in joins too.
-    rows = rows.withColumn("chat", F.struct("conv_id")).drop("conv_id")
-    conversation = Window.partitionBy("chat")
+    conversation = Window.partitionBy("conv_id")
     in_order = conversation.orderBy("turn", "role", "text")
     rows = rows.withColumn("place", F.row_number().over(in_order))
     rows = rows.withColumn("system", (F.col("place") == 1) & (F.col("role") == "system"))
@@ -98,20 +96,20 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
             .withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("tokens")).cast("long")))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = written(rows.withColumn("before", F.sum("own").over(earlier) - F.col("own")).drop("turn"), "turns")
-    starts = window_starts(rows.filter(~F.col("system")).select("chat", "place", "room", "own", "before"), history)
-    opens = F.coalesce(F.array_contains("starts", F.col("place")), F.lit(False)).cast("int")
-    rows = rows.join(starts, "chat", "left").withColumn("opens", opens).drop("starts")
-    so_far = conversation.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("window", F.sum("opens").over(so_far).cast("int"))
+    starts = window_starts(rows.filter(~F.col("system")).select("conv_id", "place", "room", "own", "before"), history)
+    # Each start goes in just before its turn, so that a running sum numbers the windows; a join would lose missing ids.
+    marked = rows.withColumn("opens", F.lit(0)).unionByName(starts.withColumn("opens", F.lit(1)), allowMissingColumns=True)
+    so_far = conversation.orderBy("place", F.desc("opens")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = marked.withColumn("window", F.sum("opens").over(so_far).cast("int")).filter(F.col("opens") == 0)
     rows = rows.withColumn("last", F.max("window").over(conversation))
     # A turn goes to its own window and, as history, to the next; the system turn to all.
     until = F.when(F.col("system"), F.col("last")).otherwise(F.least(F.col("window") + 1, F.col("last")))
     placed = rows.select(
-        "chat", "room", F.explode(F.sequence("window", until)).alias("window"),
+        "conv_id", "room", F.explode(F.sequence("window", until)).alias("window"),
         F.struct("place", turn.alias("formatted"), "system", "own", "tokens", "before", F.col("window").alias("home"),
                  (F.col("role") == "assistant").alias("target")).alias("item"))
-    windows = placed.groupBy("chat", "window").agg(F.first("room").alias("room"),
-                                                   F.sort_array(F.collect_list("item")).alias("items"))
+    windows = placed.groupBy("conv_id", "window").agg(F.first("room").alias("room"),
+                                                      F.sort_array(F.collect_list("item")).alias("items"))
     fresh = F.filter("items", lambda x: (x["home"] == F.col("window")) & ~x["system"])
     new = F.aggregate(fresh, F.lit(0).cast("long"), lambda total, x: total + x["own"])
     windows = (windows.withColumn("begins", F.get(fresh, F.lit(0))["before"])
@@ -128,7 +126,7 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
             (x["home"] != F.col("window")).alias("repeated"),
             (x["target"] & (x["home"] == F.col("window"))).alias("loss")))).alias("turns")))["turns"]
     return windows.select(
-        "chat.conv_id", "window",
+        "conv_id", "window",
         F.aggregate("items", F.lit(0).cast("long"), lambda total, x: total + x["tokens"]).alias("n_tokens"),
         F.array_join(F.transform("items", lambda x: x["formatted"]), "").alias("formatted"), turns.alias("turns"))
 
