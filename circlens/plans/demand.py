@@ -17,18 +17,21 @@ TS = "systemtimestamp"
 #: Patron types that are no single reader: in-house use and the like.
 SHARED_CARD_TYPES = (12, 14)
 SUBJECT_TAG = "650"
+#: Titles of one reader that a task pairs with as many others.
+TITLES_PAIRED = 1000
 #: Weeks that a forecast looks back on, and days that it covers.
 FORECAST_WEEKS = 8
 FORECAST_DAYS = 28
 
 
 def also_borrowed(txlog: DataFrame, copies: DataFrame, bibs: DataFrame, patrons: DataFrame, k: int = 10,
-                  least_shared: int = 2) -> DataFrame:
+                  least_shared: int = 2, titles_paired: int = TITLES_PAIRED) -> DataFrame:
     """For each title, the ``k`` others that most of its borrowers have borrowed too.
 
     Pairs with fewer than ``least_shared`` common patrons don't count, so no single reader's history
     shows.  Titles with fewer patrons than that can't be in such a pair and go before titles are paired, and
     each pair is built once, not in both directions.  Shared cards, the only ones with a large part of the log, are left out.
+    The titles of a reader with very many fall into blocks, and each two blocks are paired by themselves.
     """
     readers = patrons.filter(~F.col("bty").isin(*SHARED_CARD_TYPES)).select("patronid")
     read = (
@@ -41,8 +44,13 @@ def also_borrowed(txlog: DataFrame, copies: DataFrame, bibs: DataFrame, patrons:
     )
     popular = read.groupBy("bid").count().filter(F.col("count") >= least_shared)
     read = read.join(popular, "bid", "left_semi")
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("patronid")) / titles_paired).cast("int")
+    read = read.withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("bid"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ones = read.select("patronid", "bid", F.col("block").alias("one"), every.alias("other"))
+    others = read.select("patronid", F.col("bid").alias("other_bid"), every.alias("one"), F.col("block").alias("other"))
     pairs = (
-        read.join(read.select("patronid", F.col("bid").alias("other_bid")), "patronid")
+        ones.join(others, ["patronid", "one", "other"])
         .filter(F.col("bid") < F.col("other_bid"))
         .groupBy("bid", "other_bid").agg(F.count(F.lit(1)).alias("shared"))
         .filter(F.col("shared") >= least_shared)

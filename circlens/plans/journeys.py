@@ -86,7 +86,7 @@ def transit_times(txlog: DataFrame, slow_days: int = 5) -> DataFrame:
     """Trips between branches per route: number, median hours, and the share longer than ``slow_days``.
 
     A trip is a transit discharge whose copy is next seen at another branch.
-    Lengths are counted first, so the exact median needs one row per length, not per trip.
+    Trips are counted for each hour of length first, so only those in the hour that holds a route's median are put in order.
     """
     rows = once_per_key(
         txlog.filter(F.col("item").isNotNull() & F.col(TS).isNotNull() & F.col("envbranch").isNotNull())
@@ -97,18 +97,27 @@ def transit_times(txlog: DataFrame, slow_days: int = 5) -> DataFrame:
         F.col("envbranch").alias("from_branch"), F.col("next.envbranch").alias("to_branch"),
         elapsed_micros(F.col(TS), F.col(f"next.{TS}")).alias("length"),
     ).agg(F.count(F.lit(1)).alias("n"))
+    lengths = lengths.withColumn("hour", F.floor(F.col("length") / MICROS_PER_HOUR))
+    slow = F.sum(F.when(F.col("length") > slow_days * 24 * MICROS_PER_HOUR, F.col("n")).otherwise(0))
+    hours = lengths.groupBy("from_branch", "to_branch", "hour").agg(F.sum("n").alias("in_hour"), slow.alias("slow"))
     route = Window.partitionBy("from_branch", "to_branch")
-    placed = lengths.withColumns({
-        "upto": F.sum("n").over(route.orderBy("length").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "trips": F.sum("n").over(route)})
+    upto = F.sum("in_hour").over(route.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hours = hours.withColumns({"before": upto - F.col("in_hour"), "trips": F.sum("in_hour").over(route),
+                               "slow_share": F.sum("slow").over(route) / F.sum("in_hour").over(route)})
+    # With an even number of trips, the median lies halfway between two, which may be in different hours.
+    lower, upper = F.floor((F.col("trips") + 1) / 2), F.floor(F.col("trips") / 2) + 1
+    middle = hours.filter((F.col("before") < upper) & (F.col("before") + F.col("in_hour") >= lower)).drop("in_hour", "slow")
+    in_hour = Window.partitionBy("from_branch", "to_branch", "hour").orderBy("length").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = (lengths.join(middle, ["from_branch", "to_branch", "hour"])
+              .withColumn("upto", F.col("before") + F.sum("n").over(in_hour)))
 
     def at(place: Column) -> Column:
         return F.max(F.when((F.col("upto") >= place) & (F.col("upto") - F.col("n") < place), F.col("length")))
 
-    middle = (at(F.floor((F.col("trips") + 1) / 2)) + at(F.floor(F.col("trips") / 2) + 1)) / 2
-    slow = F.sum(F.when(F.col("length") > slow_days * 24 * MICROS_PER_HOUR, F.col("n")).otherwise(0))
-    return placed.groupBy("from_branch", "to_branch").agg(
-        F.sum("n").alias("trips"), (middle / MICROS_PER_HOUR).alias("median_hours"), (slow / F.sum("n")).alias("slow_share"))
+    return placed.groupBy("from_branch", "to_branch", "trips", "slow_share").agg(
+        ((at(lower) + at(upper)) / 2 / MICROS_PER_HOUR).alias("median_hours")
+    ).select("from_branch", "to_branch", "trips", "median_hours", "slow_share")
 
 
 TRANSIT_TIMES_SQL = """

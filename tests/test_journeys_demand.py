@@ -52,6 +52,13 @@ def test_a_trip_ends_at_another_branch(spark):
     assert [tuple(r) for r in journeys.transit_times(log).collect()] == [(1, 2, 4, (24 + 120) / 2, 0.25)]
 
 
+def test_the_median_of_a_route_may_lie_between_two_hours(spark):
+    minutes = [5, 5, 50, 130, 190, 7300]
+    trips = [(2 * k + end, "CI" if end else "DC", f"i{k}", None, dt.datetime(2024, 1, 1) + end * dt.timedelta(minutes=m), 1 + end)
+             for k, m in enumerate(minutes) for end in (0, 1)]
+    assert [tuple(r) for r in journeys.transit_times(_log(spark, *trips)).collect()] == [(1, 2, 6, 1.5, 1 / 6)]
+
+
 def test_titles_borrowed_together(spark):
     readers = [{"patronid": p, "bty": 1} for p in "pqr"] + [{"patronid": "shared", "bty": 12}]
     copies = table(spark, "copies", [{"item": f"{bid}{c}", "bid": bid} for bid in (1, 2, 3, 4) for c in "ab"])
@@ -64,6 +71,9 @@ def test_titles_borrowed_together(spark):
     assert sorted((r["bid"], r["rank"], r["other_bid"], r["other_title"], r["shared"]) for r in found) == [
         (1, 1, 2, "t2", 3), (1, 2, 3, "t3", 2), (2, 1, 1, "t1", 3), (2, 2, 3, "t3", 2),
         (3, 1, 1, "t1", 2), (3, 2, 2, "t2", 2), (4, 1, 1, "t1", 2), (4, 2, 2, "t2", 2)]
+    # Blocks of single titles, as a reader with very many would have them, change nothing.
+    split = demand.also_borrowed(log, copies, bibs, table(spark, "patrons", readers), k=2, titles_paired=1).collect()
+    assert sorted(split) == sorted(found)
 
 
 def test_subjects_count_each_title_once(spark):
