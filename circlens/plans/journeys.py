@@ -97,7 +97,8 @@ def transit_times(txlog: DataFrame, slow_days: int = 5) -> DataFrame:
         F.col("envbranch").alias("from_branch"), F.col("next.envbranch").alias("to_branch"),
         elapsed_micros(F.col(TS), F.col(f"next.{TS}")).alias("length"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    lengths = lengths.withColumn("hour", F.floor(F.col("length") / MICROS_PER_HOUR))
+    # The join below drops missing hours on one side; doing so first keeps both sides alike, so that Spark computes them once.
+    lengths = lengths.withColumn("hour", F.floor(F.col("length") / MICROS_PER_HOUR)).filter(F.col("hour").isNotNull())
     slow = F.sum(F.when(F.col("length") > slow_days * 24 * MICROS_PER_HOUR, F.col("n")).otherwise(0))
     hours = lengths.groupBy("from_branch", "to_branch", "hour").agg(F.sum("n").alias("in_hour"), slow.alias("slow"))
     route = Window.partitionBy("from_branch", "to_branch")
