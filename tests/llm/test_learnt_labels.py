@@ -77,6 +77,29 @@ def test_grades_of_unseen_texts(spark):
     assert all(0 <= r["f"]["expected_grade"] <= 2 for r in odd)
 
 
+def test_no_small_change_improves_fitted_grades():
+    """The fitted weights and thresholds lie at the minimum of the penalised loss, written out here for each document."""
+    rng = np.random.default_rng(5)
+    documents = [np.flatnonzero(rng.random(6) < 0.4).astype(np.int32) for _ in range(600)]
+    effect = np.array([1.5, -1.5, 0.8, 0, 0, -0.5])
+    grades = np.digitize([effect[x].sum() + rng.logistic() for x in documents], [-1, 0.5, 2])
+    model = grade_regression.fit(documents, grades, 4)
+
+    def loss(weights, thresholds):
+        total = 0.0
+        for words, grade in zip(documents, grades):
+            at_least = [1, *(1 / (1 + np.exp(thresholds - weights[words].sum()))), 0]
+            total -= np.log(at_least[grade] - at_least[grade + 1])
+        return total / len(grades) + grade_regression.SPARSITY / np.sqrt(len(grades)) * np.abs(weights).sum()
+
+    weights, thresholds = model.weights[:6].astype(float), model.thresholds
+    assert not model.weights[6:].any() and (np.diff(thresholds) > 0).all()
+    best = loss(weights, thresholds)
+    for change in (-0.1, 0.1):
+        assert all(loss(weights + change * one, thresholds) > best for one in np.eye(6))
+        assert all(loss(weights, thresholds + change * one) > best for one in np.eye(3))
+
+
 def test_without_ratings_everything_is_kept(spark):
     docs = corpus.documents(spark, ["a", None])
     ratings = spark.createDataFrame([(0, None), (99, 1)], "doc_id long, grade int")
