@@ -19,25 +19,36 @@ SHARED_CARD_TYPES = (12, 14)
 SUBJECT_TAG = "650"
 #: Titles of one reader that a task pairs with as many others.
 TITLES_PAIRED = 1000
+#: Pairs of titles, one for each reader, that a task builds or counts.
+PAIRS_COUNTED = 4_000_000
 #: Weeks that a forecast looks back on, and days that it covers.
 FORECAST_WEEKS = 8
 FORECAST_DAYS = 28
 
 
 def also_borrowed(txlog: DataFrame, copies: DataFrame, bibs: DataFrame, patrons: DataFrame, k: int = 10,
-                  least_shared: int = 2, titles_paired: int = TITLES_PAIRED) -> DataFrame:
+                  least_shared: int = 2, titles_paired: int = TITLES_PAIRED, pairs_counted: int = PAIRS_COUNTED) -> DataFrame:
     """For each title, the ``k`` others that most of its borrowers have borrowed too.
 
     Pairs with fewer than ``least_shared`` common patrons don't count, so no single reader's history
     shows.  Titles with fewer patrons than that can't be in such a pair and go before titles are paired, and
     each pair is built once, not in both directions.  Shared cards, the only ones with a large part of the log, are left out.
     The titles of a reader with very many fall into blocks, and each two blocks are paired by themselves.
+
+    Hardly any pair comes twice in one task, so pairs are numbered once they are shuffled, not counted before, and those with too few
+    patrons go at once.  There are far more pairs than loans, and they grow faster: a first pass over the loans finds how many
+    there can be, and with them grows the number of tasks, not the memory of each.
     """
     readers = patrons.filter(~F.col("bty").isin(*SHARED_CARD_TYPES)).select("patronid")
-    read = (
+    loans = (
         txlog.filter((F.col("transactiontype") == F.lit(CHECKOUT)) & F.col("item").isNotNull() & F.col("patronid").isNotNull())
         .select("patronid", "item").distinct()
-        .join(readers, "patronid", "left_semi")
+    )
+    items = loans.groupBy("patronid").agg(F.count(F.lit(1)).cast("double").alias("n")).join(readers, "patronid", "left_semi")
+    most_pairs = items.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    tasks = int(most_pairs // pairs_counted) + 1
+    read = (
+        loans.join(readers, "patronid", "left_semi")
         .join(copies.select("item", "bid"), "item")
         .join(bibs.select("bid"), "bid", "left_semi")
         .select("patronid", "bid").distinct()
@@ -49,11 +60,14 @@ def also_borrowed(txlog: DataFrame, copies: DataFrame, bibs: DataFrame, patrons:
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     ones = read.select("patronid", "bid", F.col("block").alias("one"), every.alias("other"))
     others = read.select("patronid", F.col("bid").alias("other_bid"), every.alias("one"), F.col("block").alias("other"))
+    keys = ["patronid", "one", "other"]
+    nth = F.row_number().over(Window.partitionBy("bid", "other_bid").orderBy(F.lit(1)))
     pairs = (
-        ones.join(others, ["patronid", "one", "other"])
-        .filter(F.col("bid") < F.col("other_bid"))
-        .groupBy("bid", "other_bid").agg(F.count(F.lit(1)).alias("shared"))
-        .filter(F.col("shared") >= least_shared)
+        ones.repartition(tasks, *keys).join(others.repartition(tasks, *keys), keys)
+        .filter(F.col("bid") < F.col("other_bid")).select("bid", "other_bid")
+        .repartition(tasks, "bid", "other_bid").withColumn("nth", nth)
+        .filter(F.col("nth") >= least_shared)
+        .groupBy("bid", "other_bid").agg(F.max("nth").cast("bigint").alias("shared"))
     )
     both = pairs.select("shared", F.explode(F.array(
         F.struct("bid", "other_bid"), F.struct(F.col("other_bid").alias("bid"), F.col("bid").alias("other_bid")))).alias("pair"))

@@ -76,6 +76,20 @@ def test_titles_borrowed_together(spark):
     assert sorted(split) == sorted(found)
 
 
+def test_more_pairs_of_titles_take_more_tasks(spark):
+    bids = range(1, 9)
+    copies, bibs = table(spark, "copies", [{"item": f"i{b}", "bid": b} for b in bids]), table(spark, "bibs", [{"bid": b} for b in bids])
+    readers = table(spark, "patrons", [{"patronid": p, "bty": 1} for p in "pq"])
+    log = _log(spark, *[(k, "CH", f"i{b}", p, None, 1) for k, (p, b) in enumerate((p, b) for p in "pq" for b in bids)])
+    found = demand.also_borrowed(log, copies, bibs, readers, pairs_counted=4)
+    # Two readers make 28 pairs each, and none is added up before all are dealt out.
+    lines = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = [k for k, line in enumerate(lines) if "RepartitionByExpression" in line and line.rstrip().endswith(", 15")]
+    assert len(dealt) == 3 and "Aggregate" not in "".join(lines[dealt[0]:dealt[1]])
+    assert sorted(found.collect()) == sorted(demand.also_borrowed(log, copies, bibs, readers).collect())
+    assert found.count() == 56 and {r["shared"] for r in found.collect()} == {2}
+
+
 def test_subjects_count_each_title_once(spark):
     tags = [{"tagid": k, "tagnumber": "650", "worddata": word} for k, word in enumerate([" Élan ", "éLAN", "", None])]
     bibs = table(spark, "bibs", [{"bid": 1, "tags": tags}, {"bid": 2, "tags": tags[:1]},
